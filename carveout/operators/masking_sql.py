@@ -7,7 +7,7 @@ them.
 
 from carveout.operators.selection_sql import SELECTION_CTES
 
-_REPS_BY_KEY = ", r AS (SELECT upper(person_id) AS rk, * EXCLUDE (person_id) FROM reps)\n"
+REPS_BY_KEY_CTE = ", r AS (SELECT upper(person_id) AS rk, * EXCLUDE (person_id) FROM reps)\n"
 
 MASKED_PERSON_CTE = """
 , masked_person AS (
@@ -41,7 +41,7 @@ FLAGGED_PERSON_CTE = """
 )
 """.format(flag=_FLAG.format(t="masked_person"))
 
-MASK_PERSON_SQL = SELECTION_CTES + _REPS_BY_KEY + MASKED_PERSON_CTE + "SELECT * EXCLUDE (masked) FROM masked_person"
+MASK_PERSON_SQL = SELECTION_CTES + REPS_BY_KEY_CTE + MASKED_PERSON_CTE + "SELECT * EXCLUDE (masked) FROM masked_person"
 
 MASKED_APPOINTMENTS_CTE = """
 , masked_appointments AS (
@@ -59,7 +59,7 @@ MASKED_APPOINTMENTS_CTE = """
 """
 
 MASK_APPOINTMENTS_SQL = (
-    SELECTION_CTES + _REPS_BY_KEY + MASKED_APPOINTMENTS_CTE + "SELECT * EXCLUDE (masked) FROM masked_appointments"
+    SELECTION_CTES + REPS_BY_KEY_CTE + MASKED_APPOINTMENTS_CTE + "SELECT * EXCLUDE (masked) FROM masked_appointments"
 )
 
 MASKED_CLAIMS_CTE = """
@@ -80,7 +80,7 @@ MASKED_CLAIMS_CTE = """
 )
 """
 
-MASK_CLAIMS_SQL = SELECTION_CTES + _REPS_BY_KEY + MASKED_CLAIMS_CTE + "SELECT * EXCLUDE (masked) FROM masked_claims"
+MASK_CLAIMS_SQL = SELECTION_CTES + REPS_BY_KEY_CTE + MASKED_CLAIMS_CTE + "SELECT * EXCLUDE (masked) FROM masked_claims"
 
 FLAG_UNKEPT_SQL = SELECTION_CTES + """
 SELECT person_id, person_nbr, practice_id, last_name, first_name, date_of_birth, sex, ssn, address_line_1,
@@ -93,7 +93,7 @@ FROM (SELECT *, {flag} AS f FROM person)
 
 NULL_COLUMNS_SQL = "SELECT * REPLACE (CAST(NULL AS VARCHAR) AS image_id) FROM person"
 
-MASK_DATABASE_SQL = SELECTION_CTES + _REPS_BY_KEY + MASKED_PERSON_CTE + FLAGGED_PERSON_CTE + """
+MASK_DATABASE_SQL = SELECTION_CTES + REPS_BY_KEY_CTE + MASKED_PERSON_CTE + FLAGGED_PERSON_CTE + """
 SELECT person_id, person_nbr, practice_id, last_name, first_name, date_of_birth, sex, ssn, address_line_1,
   home_phone, day_phone, alt_phone, email_address,
   CASE WHEN flag THEN 'Y' ELSE expired_ind END AS expired_ind,
@@ -104,7 +104,7 @@ FROM flagged
 
 STRIP_REPORT_SQL = (
     SELECTION_CTES
-    + _REPS_BY_KEY
+    + REPS_BY_KEY_CTE
     + MASKED_PERSON_CTE
     + FLAGGED_PERSON_CTE
     + MASKED_APPOINTMENTS_CTE
@@ -120,7 +120,7 @@ SELECT 'claims', count(*), count(*), count(*) FILTER (WHERE masked), 0 FROM mask
 """
 )
 
-MASK_CONSISTENCY_SQL = SELECTION_CTES + _REPS_BY_KEY + """
+MASK_CONSISTENCY_SQL = SELECTION_CTES + REPS_BY_KEY_CTE + """
 SELECT 'person' AS table_name, count(*) AS rows_masked, 0 AS rows_wrong
 FROM person x JOIN r ON upper(x.person_id) = r.rk
 UNION ALL
