@@ -43,9 +43,7 @@ def fitting_slots(policy: Policy, birth_date: str | Column, sex: str | Column) -
     The birth date is ``yyyyMMdd`` text; any other form is treated as
     unknown and fits no slot. Sex compares ignoring case and trailing blanks.
     """
-    dob = strict_yyyymmdd(birth_date)
-    sexn = F.upper(code_norm(sex))
-    return F.array_compact(F.array(*[F.when(cohort_condition(c, dob, sexn), F.lit(c.slot)) for c in policy.cohorts]))
+    return slots_of(policy, strict_yyyymmdd(birth_date), F.upper(code_norm(sex)))
 
 
 def listed_persons(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFrame:
@@ -54,15 +52,26 @@ def listed_persons(person: DataFrame, practice: DataFrame, policy: Policy) -> Da
     return person.join(listed, code_norm(person[policy.tenant_key]) == listed["_pk"], "left_semi")
 
 
+def slots_of(policy: Policy, dob: Column, sexn: Column) -> Column:
+    """Array of fitting slots from an already parsed date and normalized sex."""
+    return F.array_compact(F.array(*[F.when(cohort_condition(c, dob, sexn), F.lit(c.slot)) for c in policy.cohorts]))
+
+
 def _fitting(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFrame:
+    # The date is parsed and the sex normalized once per row; the slot tests
+    # then compare plain values.
     p = listed_persons(person, practice, policy).select(
         F.col(policy.root_key).alias("person_id"),
         F.col(policy.tenant_key).alias("practice_id"),
         code_norm(policy.tenant_key).alias("_pk"),
         key_norm(policy.root_key).alias("_k"),
-        fitting_slots(policy, policy.birth_date, policy.sex).alias("_slots"),
+        strict_yyyymmdd(policy.birth_date).alias("_dob"),
+        F.upper(code_norm(policy.sex)).alias("_sx"),
     )
-    return p.where(F.size("_slots") > 0)
+    # Rows fitting no slot keep an empty array: an explode drops them, and
+    # filtering here would make the optimizer inline the parse into the scan
+    # filter and evaluate it twice.
+    return p.select("person_id", "practice_id", "_pk", "_k", slots_of(policy, F.col("_dob"), F.col("_sx")).alias("_slots"))
 
 
 def filter_cohort(person: DataFrame, practice: DataFrame, policy: Policy, practice_id: str, slot: int) -> DataFrame:
@@ -93,7 +102,8 @@ def activity_counts(activity: DataFrame, policy: Policy) -> DataFrame:
 def count_activity(person: DataFrame, practice: DataFrame, activity: DataFrame, policy: Policy) -> DataFrame:
     """Activity count per candidate person; candidates with none have no row."""
     counts = activity_counts(activity, policy)
-    return _fitting(person, practice, policy).join(counts, "_k").select("person_id", "encounters")
+    fitting = _fitting(person, practice, policy).where(F.size("_slots") > 0)
+    return fitting.join(counts, "_k").select("person_id", "encounters")
 
 
 def scored_candidates(person: DataFrame, practice: DataFrame, activity: DataFrame, policy: Policy) -> DataFrame:

@@ -11,6 +11,7 @@ keep set keeps their real details (they are only flagged as expired).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -20,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from carveout.operators import masking as mk
 from carveout.plans.extract import Selection, run_selection
 from carveout.policy import Policy
-from carveout.sources.database import Database, refuse_overlap, table_sizes
+from carveout.sources.database import Database, refuse_overlap, run_concurrently, table_sizes
 from carveout.sources.scratch import Scratch
 
 MASK_REPORT_SCHEMA = StructType(
@@ -86,7 +87,7 @@ def write_counted(df: DataFrame, path: str, name: str) -> dict:
     Rows out, masked and flagged are observed during the write job itself,
     so the written table is never scanned again to count it.
     """
-    obs_out = Observation(f"out_{name}")
+    obs_out = Observation(f"out_{name}_{uuid.uuid4().hex[:8]}")
     counted = df.observe(
         obs_out,
         F.count(F.lit(1)).alias("rows_out"),
@@ -117,12 +118,13 @@ def mask_database(db: Database, policy: Policy, target: str, scratch: Scratch |
     selection = run_selection(db, policy, scratch)
     masked = mask_tables(db, policy, selection)
     rows_in = {name: r["n"] for name, r in db_counts(db, list(masked.tables)).items()}
-    report = []
-    for name, df in masked.tables.items():
-        stats = write_counted(df, f"{target.rstrip('/')}/{name}", name)
-        stats["rows_in"] = rows_in[name]
-        report.append(stats)
-    selection.keep.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/_keep_set")
+    def write(name: str, df: DataFrame):
+        return lambda: write_counted(df, f"{target.rstrip('/')}/{name}", name)
+
+    tasks = {name: write(name, df) for name, df in masked.tables.items()}
+    tasks["_keep_set"] = lambda: selection.keep.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/_keep_set")
+    results = run_concurrently(tasks)
+    report = [dict(results[name], rows_in=rows_in[name]) for name in masked.tables]
     rep = spark.createDataFrame(
         [(r["table_name"], r["rows_in"], r["rows_out"], r["rows_masked"], r["rows_flagged"]) for r in report],
         MASK_REPORT_SCHEMA,

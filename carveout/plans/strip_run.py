@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from carveout.plans.extract import run_selection
 from carveout.plans.mask_run import mask_tables
 from carveout.policy import KeyRule, Policy
 from carveout.sources import fs
-from carveout.sources.database import Database, list_tables, refuse_overlap, table_sizes
+from carveout.sources.database import Database, list_tables, refuse_overlap, run_concurrently, table_sizes
 from carveout.sources.scratch import Scratch
 
 REPORT = "_strip_report"
@@ -66,41 +67,76 @@ class StripPlan:
     keep: DataFrame
 
 
-def _catalog_tests(db: Database, policy: Policy) -> tuple[set[str], dict[str, list[tuple[KeyRule, str]]]] | None:
-    """Tables the inventory describes, and the tests it assigns to them."""
+@dataclass
+class Inventory:
+    """What the column inventory says, read in one Spark job.
+
+    Names are normalized (lower case, no trailing blanks).
+    """
+
+    described: set[str]
+    tests: dict[str, list[tuple[KeyRule, str]]]
+    computed: dict[str, set[str]]
+    backups: set[str]
+
+
+def read_inventory(db: Database, policy: Policy, as_of: dt.datetime | None = None) -> Inventory | None:
+    """Described tables, key tests, computed columns and backup copies.
+
+    The four facts are one union of small aggregations over the inventory,
+    collected once; only inventory metadata reaches the driver.
+    """
     if policy.catalog_table not in db:
         return None
     catalog = db[policy.catalog_table]
-    described = {r["t"] for r in catalog.select(name_norm("table_name").alias("t")).distinct().collect()}
-    rows = (
+    none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+    parts = [
+        catalog.select(F.lit("table").alias("fact"), name_norm("table_name").alias("t"), none_s.alias("c"), none_i.alias("p")),
         sb.classify_key_columns(catalog, policy)
         .where(F.col("reason").isNull())
-        .select("pass", name_norm("table_name").alias("t"), "column_name")
-        .distinct()
-        .collect()
-    )
+        .select(F.lit("key").alias("fact"), name_norm("table_name").alias("t"), F.col("column_name").alias("c"), F.col("pass").alias("p")),
+        catalog.where(F.coalesce(F.col("is_computed"), F.lit(False))).select(
+            F.lit("computed").alias("fact"), name_norm("table_name").alias("t"), name_norm("column_name").alias("c"), none_i.alias("p")
+        ),
+    ]
+    rule = policy.backup_rule
+    if rule is not None and as_of is not None and rule.registry_table in db:
+        backups = cl.find_backup_tables(catalog, db[rule.registry_table], rule, as_of)
+        parts.append(backups.select(F.lit("backup").alias("fact"), name_norm("table_name").alias("t"), none_s.alias("c"), none_i.alias("p")))
+    rows = reduce(DataFrame.unionByName, parts).collect()
     rules = {r.pass_no: r for r in policy.key_rules}
-    tests: dict[str, list[tuple[KeyRule, str]]] = {}
+    inv = Inventory(set(), {}, {}, set())
     for r in rows:
-        tests.setdefault(r["t"], []).append((rules[r["pass"]], r["column_name"]))
-    return described, tests
+        if r["fact"] == "table":
+            inv.described.add(r["t"])
+        elif r["fact"] == "key":
+            listed = inv.tests.setdefault(r["t"], [])
+            if (rules[r["p"]], r["c"]) not in listed:
+                listed.append((rules[r["p"]], r["c"]))
+        elif r["fact"] == "computed":
+            inv.computed.setdefault(r["t"], set()).add(r["c"])
+        else:
+            inv.backups.add(r["t"])
+    return inv
 
 
-def key_tests(db: Database, names: list[str], policy: Policy) -> dict[str, list[tuple[KeyRule, str]]]:
+def key_tests(
+    db: Database, names: list[str], policy: Policy, inventory: Inventory | None = None
+) -> dict[str, list[tuple[KeyRule, str]]]:
     """The (pass, column) tests each table gets.
 
     Tables the inventory describes follow it; others follow their schema
     (:func:`subset.schema_key_plan`). Column names resolve to the table's own
     spelling; a column the table lacks is not tested.
     """
-    inventory = _catalog_tests(db, policy)
+    inv = inventory if inventory is not None else read_inventory(db, policy)
     out = {}
     for name in names:
         df = db[name]
         cols = {c.lower(): c for c in df.columns}
         norm = name.lower().rstrip()
-        if inventory is not None and norm in inventory[0]:
-            listed = inventory[1].get(norm, [])
+        if inv is not None and norm in inv.described:
+            listed = inv.tests.get(norm, [])
             tests = [(rule, cols[c.lower().rstrip()]) for rule, c in listed if c.lower().rstrip() in cols]
         else:
             tests = sb.schema_key_plan(name, df, policy)
@@ -110,14 +146,9 @@ def key_tests(db: Database, names: list[str], policy: Policy) -> dict[str, list[
 
 def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratch) -> StripPlan:
     """Build every output table's plan; writes only the selection and key sets."""
-    spark = db.spark
     policy = policy.restricted_to(set(db))
-    omitted: list[str] = []
-    if policy.backup_rule and policy.catalog_table in db and policy.backup_rule.registry_table in db:
-        rule = policy.backup_rule
-        backups = cl.find_backup_tables(db[policy.catalog_table], db[rule.registry_table], rule, as_of)
-        names = {r["t"] for r in backups.select(name_norm("table_name").alias("t")).collect()}
-        omitted = [n for n in db if n.lower().rstrip() in names]
+    inv = read_inventory(db, policy, as_of)
+    omitted = [n for n in db if inv is not None and n.lower().rstrip() in inv.backups]
     names = [n for n in db if n.lower() != policy.catalog_table.lower() and n not in omitted]
 
     selection = run_selection(db, policy, scratch)
@@ -139,12 +170,50 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
                 state[n] = cl.purge_rows(state[n], purge)
                 actions[n] = "purged"
 
-    tests = key_tests(db, names, policy)
+    tests = key_tests(db, names, policy, inv)
     cut_tables = [n for n in names if tests[n] and n not in actions]
+    keep_keys = sb.parent_keys(selection.keep, "person_id")
+    # Parent key sets in pass order, each over its parent as cut by the
+    # earlier passes; then all are written at once and the cuts re-applied
+    # against the written sets.
+    lazy = _apply_passes(dict(state), cut_tables, tests, policy, names, lambda rule, st: _parent_keys(rule, st, keep_keys, policy))
+    frozen = run_concurrently(
+        {
+            str(no): (lambda df=df, no=no: scratch.materialize(df, f"keys_pass{no}"))
+            for no, df in lazy["keys"].items()
+            if no not in lazy["from_keep"]
+        }
+    )
+    sets = {no: (keep_keys if no in lazy["from_keep"] else frozen[str(no)]) for no in lazy["keys"]}
+    state = _apply_passes(state, cut_tables, tests, policy, names, lambda rule, st: sets[rule.pass_no])["state"]
+    for n in cut_tables:
+        actions[n] = "subset"
+
+    generated = {g.lower() for g in policy.generated_columns}
+    tables = {}
+    for n in names:
+        computed = inv.computed.get(n.lower().rstrip(), set()) if inv is not None else set()
+        dropped = [c for c in state[n].columns if c.lower() in generated or c.lower().rstrip() in computed]
+        tables[n] = TablePlan(
+            n,
+            actions.get(n, "unfiltered"),
+            sb.stored_columns(state[n], dropped),
+            [(r.pass_no, c) for r, c in tests[n]] if n in cut_tables else [],
+        )
+    return StripPlan(db, as_of, tables, omitted, selection.keep)
+
+
+def _apply_passes(state: dict, cut_tables: list[str], tests: dict, policy: Policy, names: list[str], keys_for) -> dict:
+    """Run the passes in order over ``state``; ``keys_for(rule, state)`` gives
+    each pass's parent key set as the parent stands when the pass starts."""
+    used, from_keep = {}, set()
     for rule in policy.key_rules:
         children = [(n, col) for n in cut_tables for r, col in tests[n] if r.pass_no == rule.pass_no]
         if children:
-            keys = _frozen_keys(rule, state, selection.keep, policy, scratch)
+            keys = keys_for(rule, state)
+            used[rule.pass_no] = keys
+            if rule.parent_table.lower() == policy.keep_set_table.lower():
+                from_keep.add(rule.pass_no)
             for n, col in children:
                 state[n] = sb.semi_join(state[n], col, keys)
         if rule.pass_no == policy.key_rules[0].pass_no:
@@ -152,45 +221,17 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
                 for n in names:
                     if n.lower() == table.lower():
                         state[n] = mk.null_columns(state[n], [column])
-    for n in cut_tables:
-        actions[n] = "subset"
-
-    stored = _stored_columns(db, names, state, policy)
-    tables = {
-        n: TablePlan(
-            n,
-            actions.get(n, "unfiltered"),
-            sb.stored_columns(state[n], stored[n]),
-            [(r.pass_no, c) for r, c in tests[n]] if n in cut_tables else [],
-        )
-        for n in names
-    }
-    return StripPlan(db, as_of, tables, omitted, selection.keep)
+    return {"state": state, "keys": used, "from_keep": from_keep}
 
 
-def _frozen_keys(rule: KeyRule, state: dict, keep: DataFrame, policy: Policy, scratch: Scratch) -> DataFrame:
-    """Parent keys as they stand when the pass starts, written once."""
+def _parent_keys(rule: KeyRule, state: dict, keep_keys: DataFrame, policy: Policy) -> DataFrame:
+    """Parent keys as they stand when the pass starts (a lazy plan)."""
     if rule.parent_table.lower() == policy.keep_set_table.lower():
-        return sb.parent_keys(keep, "person_id")
+        return keep_keys
     parent = next((n for n in state if n.lower() == rule.parent_table.lower()), None)
     if parent is None:
         raise KeyError(f"parent table {rule.parent_table!r} of the {rule.name} pass is missing")
-    return scratch.materialize(sb.parent_keys(state[parent], rule.parent_key), f"keys_pass{rule.pass_no}")
-
-
-def _stored_columns(db: Database, names: list[str], state: dict, policy: Policy) -> dict[str, list[str]]:
-    dropped = {n: [c for c in state[n].columns if c.lower() in {g.lower() for g in policy.generated_columns}] for n in names}
-    if policy.catalog_table in db:
-        rows = (
-            sb.project_stored_columns({n: state[n] for n in names}, db[policy.catalog_table], policy)
-            .where(~F.col("kept"))
-            .select("table_name", "column_name")
-            .collect()
-        )
-        for r in rows:
-            if r["column_name"] not in dropped[r["table_name"]]:
-                dropped[r["table_name"]].append(r["column_name"])
-    return dropped
+    return sb.parent_keys(state[parent], rule.parent_key)
 
 
 # Execution.
@@ -250,10 +291,12 @@ def execute_strip(
     _check_marker(spark, target, plan.as_of)
     done = finished_tables(spark, target)
     run_stage = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
-    for name, tp in plan.tables.items():
-        if name in done or (only is not None and name not in only):
-            continue
-        done[name] = _write_table(spark, tp.df, f"{run_stage}/{name}", f"{target}/{name}")
+    todo = [n for n in plan.tables if n not in done and (only is None or n in only)]
+
+    def write(name: str):
+        return lambda: _write_table(spark, plan.tables[name].df, f"{run_stage}/{name}", f"{target}/{name}")
+
+    done.update(run_concurrently({n: write(n) for n in todo}))
     if fs.exists(spark, run_stage):
         fs.delete_own(spark, run_stage)
     if not write_report or any(n not in done for n in plan.tables):

@@ -8,8 +8,10 @@ Parquet footers; rows move when a job writes or counts.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,25 @@ from carveout.sources import fs
 
 TABLE_SUFFIXES = (".parquet",)
 
+T = TypeVar("T")
+
+# Independent table writes submitted at once. Each write is its own Spark
+# job; running several lets small tables fill the executors while the driver
+# commits another table's files.
+CONCURRENT_WRITES = 8
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = CONCURRENT_WRITES) -> dict[str, T]:
+    """Run independent Spark actions from a thread pool; results by name.
+
+    The first failure is raised after the other submitted actions finish.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return {name: task() for name, task in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
 
 class SchemaMismatch(ValueError):
     """A stored table does not match its declared schema."""
@@ -179,11 +200,16 @@ def write_database(
     src = source or db.location
     if src is not None:
         refuse_overlap(spark, src, target)
-    out = {}
-    for name in names if names is not None else list(db):
-        path = f"{target.rstrip('/')}/{name}"
-        db[name].write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
+
+    def write(name: str) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            path = f"{target.rstrip('/')}/{name}"
+            db[name].write.mode("errorifexists").parquet(path)
+            return spark.read.parquet(path)
+
+        return run
+
+    out = run_concurrently({name: write(name) for name in (names if names is not None else list(db))})
     return Database(spark, out, target)
 
 
