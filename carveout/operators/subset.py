@@ -28,6 +28,7 @@ from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField,
 
 from carveout.functions.columns import key_norm, name_norm
 from carveout.policy import KeyRule, Policy
+from carveout.sources.database import run_concurrently
 
 PKEY = "_pkey"
 
@@ -88,14 +89,13 @@ def classify_key_columns(catalog: DataFrame, policy: Policy) -> DataFrame:
         cols = [c.lower() for c in rule.child_columns]
         rows = cat.where(F.col("_c").isin(cols))
         if rule.blocked_by:
-            blockers = (
-                cat.where(F.col("_c") == rule.blocked_by.lower())
-                .select(F.col("object_id").alias("_bo"))
-                .distinct()
-                .withColumn("_blocked", F.lit(True))
+            # Semi and anti joins never repeat a row, so no distinct is needed.
+            blockers = cat.where(F.col("_c") == rule.blocked_by.lower()).select(F.col("object_id").alias("_bo"))
+            on = rows["object_id"] == blockers["_bo"]
+            rows = rows.join(blockers, on, "left_semi").withColumn("_blocked", F.lit(True)).unionByName(
+                rows.join(blockers, on, "left_anti").withColumn("_blocked", F.lit(False))
             )
-            rows = rows.join(blockers, rows["object_id"] == blockers["_bo"], "left").drop("_bo")
-            blocked = F.col("_blocked").isNotNull()
+            blocked = F.col("_blocked")
         else:
             blocked = F.lit(False)
         exempt = [t.lower() for t in rule.exempt if t.lower() != rule.parent_table.lower()]
@@ -255,25 +255,37 @@ def cut_round(
     materialize: Callable[[DataFrame, str], DataFrame] | None = None,
     tag: str = "",
 ) -> dict[str, DataFrame]:
-    """One round of passes over ``tables``, in their given order.
+    """One round of passes: every table cut by all its edges.
 
-    A table is cut by all its edges. A parent already cut in this round is
-    used as cut (frozen when the child's pass starts), so listing parents
-    before children finishes in one round; ``roots`` are fixed parents (such
-    as the keep set). With ``materialize``, each cut table is written before
-    its children read it.
+    A parent cut earlier in the same round is used as cut (frozen when the
+    child's pass starts), so a round over a tree of relationships reaches the
+    fixed point; ``roots`` are fixed parents (such as the keep set). With
+    ``materialize``, tables are written level by level: all tables whose
+    parents are done are written concurrently, then their children.
     """
     out: dict[str, DataFrame] = {}
-    for name, df in tables.items():
-        tests = []
-        for e in edges:
-            if e.child != name:
-                continue
-            parent = roots[e.parent] if e.parent in roots else out.get(e.parent, tables[e.parent])
-            tests.append((e.column, parent_keys(parent, e.parent_key)))
-        result = cut(df, tests)
-        out[name] = materialize(result, f"{tag}{name}") if materialize else result
-    return out
+    pending = list(tables)
+    while pending:
+        ready = [
+            n
+            for n in pending
+            if all(e.parent in roots or e.parent not in pending or e.parent == n for e in edges if e.child == n)
+        ] or pending[:1]
+        plans = {}
+        for name in ready:
+            tests = []
+            for e in edges:
+                if e.child != name:
+                    continue
+                parent = roots[e.parent] if e.parent in roots else out.get(e.parent, tables[e.parent])
+                tests.append((e.column, parent_keys(parent, e.parent_key)))
+            plans[name] = cut(tables[name], tests)
+        if materialize is None:
+            out.update(plans)
+        else:
+            out.update(run_concurrently({n: (lambda n=n: materialize(plans[n], f"{tag}{n}")) for n in ready}))
+        pending = [n for n in pending if n not in ready]
+    return {n: out[n] for n in tables}
 
 
 def cut_to_fixed_point(

@@ -16,7 +16,7 @@ from carveout.operators import subset as sb
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.strip_run import key_tests
-from carveout.sources.database import table_sizes
+from carveout.sources.database import run_concurrently, table_sizes
 from carveout.sources.scratch import Scratch
 
 SELECTION_TABLES = ("practice", "person", "patient_encounter")
@@ -96,11 +96,14 @@ def subset_by_person(spark: SparkSession, location: str) -> DataFrame:
     db, policy, keys, scratch = _keep(spark, location, PERSON_KEYED + ("catalog_columns",))
     tests = key_tests(db, list(PERSON_KEYED), policy)
     first = policy.key_rules[0].pass_no
-    kept, key_cols = {}, {}
-    for name in PERSON_KEYED:
-        cols = [c for r, c in tests[name] if r.pass_no == first]
-        kept[name] = scratch.materialize(sb.cut(db[name], [(c, keys) for c in cols]), f"person_pass_{name}")
-        key_cols[name] = ",".join(cols)
+    cols = {n: [c for r, c in tests[n] if r.pass_no == first] for n in PERSON_KEYED}
+    key_cols = {n: ",".join(c) for n, c in cols.items()}
+    kept = run_concurrently(
+        {
+            n: (lambda n=n: scratch.materialize(sb.cut(db[n], [(c, keys) for c in cols[n]]), f"person_pass_{n}"))
+            for n in PERSON_KEYED
+        }
+    )
     rows_in = table_sizes(db, list(PERSON_KEYED)).select("table_name", F.col("row_count").alias("rows_in"))
     out_parts = [
         df.agg(F.count(F.lit(1)).alias("rows_out")).select(

@@ -132,16 +132,22 @@ def scan_database(
     by_lower = {n.lower(): n for n in found}
     wanted = [by_lower[t.lower()] for t in tables if t.lower() in by_lower] if tables is not None else list(found)
     decl = {k.lower(): v for k, v in (declared or {}).items()}
-    frames = {}
-    for name in wanted:
-        df = spark.read.format(fmt).load(found[name])
-        schema = decl.get(name.lower())
-        if schema is not None and not _same_shape(df.schema, schema):
-            raise SchemaMismatch(
-                f"table {name!r} at {found[name]} has schema {df.schema.simpleString()}, "
-                f"declared {schema.simpleString()}"
-            )
-        frames[name] = df
+
+    def read(name: str) -> Callable[[], DataFrame]:
+        def run() -> DataFrame:
+            df = spark.read.format(fmt).load(found[name])
+            schema = decl.get(name.lower())
+            if schema is not None and not _same_shape(df.schema, schema):
+                raise SchemaMismatch(
+                    f"table {name!r} at {found[name]} has schema {df.schema.simpleString()}, "
+                    f"declared {schema.simpleString()}"
+                )
+            return df
+
+        return run
+
+    # Reading a footer is a small job per table; the tables are opened at once.
+    frames = run_concurrently({name: read(name) for name in wanted})
     return Database(spark, frames, location)
 
 
