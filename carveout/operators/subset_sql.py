@@ -33,6 +33,12 @@ CASCADE_TRANSACTIONS_SQL = (
     KEPT_CTES + _KEPT_PARENTS + "SELECT * FROM trans_detail WHERE upper(trans_id) IN (SELECT t FROM kt)"
 )
 
+CASCADE_ENCOUNTERS_SQL = KEPT_CTES + _KEPT_PARENTS + "SELECT * FROM chart_notes WHERE upper(encid) IN (SELECT e FROM ke)"
+
+SUBSET_CHART_NOTES_SQL = KEPT_CTES + _KEPT_PARENTS + """
+SELECT * FROM chart_notes WHERE upper(pt_id) IN (SELECT k FROM kk) AND upper(encid) IN (SELECT e FROM ke)
+"""
+
 SUBSET_TRANS_DETAIL_SQL = KEPT_CTES + _KEPT_PARENTS + """
 SELECT * FROM trans_detail
 WHERE upper(claim_id) IN (SELECT c FROM kc) AND upper(trans_id) IN (SELECT t FROM kt)

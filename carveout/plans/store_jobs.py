@@ -16,6 +16,7 @@ from carveout.plans.catalog_jobs import DEFAULT_AS_OF
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.strip_run import key_tests, strip_database as run_strip
+from carveout.plans.subset_jobs import CLINIC_EDGES
 from carveout.sources import database as dbs
 from carveout.sources.schemas import CLINIC_TABLES
 from carveout.sources.scratch import Scratch
@@ -56,6 +57,21 @@ def strip_database(spark: SparkSession, location: str, as_of: dt.datetime = DEFA
     return run_strip(db, clinic_policy(), scratch.table_path("stripped"), as_of, scratch)
 
 
+def strip_target_orphans(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Strip into a fresh target, then count NULL and dangling keys there.
+
+    Relationships the passes test come out clean; the others (such as the
+    encounter keys of tables the encounter pass skips because they carry a
+    person key) show what a test copy still points at.
+    """
+    db = open_extract(spark, location)
+    scratch = Scratch(spark)
+    target = scratch.table_path("stripped")
+    run_strip(db, clinic_policy(), target, as_of, scratch).collect()
+    written = dbs.scan_database(spark, target, {e.child for e in CLINIC_EDGES} | {e.parent for e in CLINIC_EDGES})
+    return sb.referential_orphans({n: written[n] for n in written}, CLINIC_EDGES)
+
+
 SUBSET_TABLES = ("person", "patient_encounter", "appointments", "claims", "transactions", "chart_notes", "trans_detail")
 
 

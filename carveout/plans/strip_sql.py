@@ -32,6 +32,42 @@ UNION ALL SELECT 'index_registry', 'unfiltered', (SELECT count(*) FROM index_reg
        (SELECT count(*) FROM index_registry), 4
 """
 
+_TARGET_TABLES = """
+, t_person AS (SELECT * FROM k_person)
+, t_enc AS (SELECT * FROM k_enc)
+, t_appt AS (SELECT * FROM appointments WHERE upper(person_id) IN (SELECT k FROM kk))
+, t_claims AS (SELECT * FROM claims WHERE upper(person_id) IN (SELECT k FROM kk))
+, t_trans AS (SELECT * FROM transactions WHERE upper(person_id) IN (SELECT k FROM kk))
+, t_notes AS (SELECT * FROM chart_notes WHERE upper(pt_id) IN (SELECT k FROM kk) AND upper(encid) IN (SELECT e FROM ke))
+, t_detail AS (SELECT * FROM trans_detail
+    WHERE upper(claim_id) IN (SELECT c FROM kc) AND upper(trans_id) IN (SELECT t FROM kt))
+"""
+
+_TARGET_ORPHAN_ROW = """
+SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table,
+  count(*) FILTER (WHERE {col} IS NULL) AS null_rows,
+  count(*) FILTER (WHERE {col} IS NOT NULL AND upper({col}) NOT IN
+    (SELECT upper({pk}) FROM {tp} WHERE {pk} IS NOT NULL)) AS orphan_rows
+FROM {tc}
+"""
+
+STRIP_TARGET_ORPHANS_SQL = _KEPT + _TARGET_TABLES + "\nUNION ALL\n".join(
+    _TARGET_ORPHAN_ROW.format(c=c, tc=tc, col=col, p=p, tp=tp, pk=pk)
+    for c, tc, col, p, tp, pk in [
+        ("patient_encounter", "t_enc", "person_id", "person", "t_person", "person_id"),
+        ("appointments", "t_appt", "person_id", "person", "t_person", "person_id"),
+        ("claims", "t_claims", "person_id", "person", "t_person", "person_id"),
+        ("transactions", "t_trans", "person_id", "person", "t_person", "person_id"),
+        ("chart_notes", "t_notes", "pt_id", "person", "t_person", "person_id"),
+        ("appointments", "t_appt", "enc_id", "patient_encounter", "t_enc", "enc_id"),
+        ("claims", "t_claims", "enc_id", "patient_encounter", "t_enc", "enc_id"),
+        ("transactions", "t_trans", "enc_id", "patient_encounter", "t_enc", "enc_id"),
+        ("chart_notes", "t_notes", "encid", "patient_encounter", "t_enc", "enc_id"),
+        ("trans_detail", "t_detail", "claim_id", "claims", "t_claims", "claim_id"),
+        ("trans_detail", "t_detail", "trans_id", "transactions", "t_trans", "trans_id"),
+    ]
+)
+
 _SIZE_ROW = "SELECT '{t}' AS table_name, count(*) AS row_count, {n} AS column_count FROM {t}"
 
 EXTRACT_COLUMNS = {

@@ -143,6 +143,24 @@ def subset_trans_detail(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def cascade_encounters(spark: SparkSession, location: str) -> DataFrame:
+    """Chart notes whose encounter survived the person pass.
+
+    The encounter pass cuts tables without a person key by any of the
+    encounter key spellings; in the extract that is chart_notes by encid.
+    The person pass (pt_id) is not applied here.
+    """
+    db, enc = _cut_parent(spark, location, "patient_encounter", "chart_notes")
+    return sb.semi_join(db["chart_notes"], "encid", sb.parent_keys(enc, "enc_id"))
+
+
+def subset_chart_notes(spark: SparkSession, location: str) -> DataFrame:
+    """Chart notes cut by the person pass (pt_id) and the encounter pass (encid)."""
+    db, _, keys, _ = _keep(spark, location, ("chart_notes",))
+    enc = sb.semi_join(db["patient_encounter"], "person_id", keys)
+    return sb.cut(db["chart_notes"], [("pt_id", keys), ("encid", sb.parent_keys(enc, "enc_id"))])
+
+
 def referential_orphans(spark: SparkSession, location: str) -> DataFrame:
     """NULL and dangling keys per relationship of the extract."""
     names = ("person", "patient_encounter", "appointments", "claims", "transactions", "trans_detail", "chart_notes")

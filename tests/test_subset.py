@@ -18,6 +18,8 @@ CASES = [
     (J.cascade_claims, S.CASCADE_CLAIMS_SQL),
     (J.cascade_transactions, S.CASCADE_TRANSACTIONS_SQL),
     (J.subset_trans_detail, S.SUBSET_TRANS_DETAIL_SQL),
+    (J.cascade_encounters, S.CASCADE_ENCOUNTERS_SQL),
+    (J.subset_chart_notes, S.SUBSET_CHART_NOTES_SQL),
     (J.subset_by_person, S.SUBSET_BY_PERSON_SQL),
     (J.referential_orphans, S.REFERENTIAL_ORPHANS_SQL),
     (J.cascade_to_fixed_point, S.CASCADE_TO_FIXED_POINT_SQL),
