@@ -12,7 +12,7 @@ and hashed without a running Spark session.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -149,7 +149,6 @@ class Policy:
     # Largest row count of the representatives that is broadcast to every
     # task when masking; larger sets are shuffled instead.
     broadcast_max_rows: int = 2_000_000
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     def mask_targets(self) -> tuple[str, ...]:
         return tuple(m.table for m in self.masks)
