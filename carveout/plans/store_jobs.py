@@ -15,7 +15,8 @@ from carveout.operators import subset as sb
 from carveout.plans.catalog_jobs import DEFAULT_AS_OF
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
-from carveout.plans.strip_run import key_tests, strip_database as run_strip
+from carveout.plans.strip_run import strip_database as run_strip
+from carveout.plans.strip_run import subset_table_tests
 from carveout.plans.subset_jobs import CLINIC_EDGES
 from carveout.sources import database as dbs
 from carveout.sources.schemas import CLINIC_TABLES
@@ -72,17 +73,14 @@ def strip_target_orphans(spark: SparkSession, location: str, as_of: dt.datetime
     return sb.referential_orphans({n: written[n] for n in written}, CLINIC_EDGES)
 
 
-SUBSET_TABLES = ("person", "patient_encounter", "appointments", "claims", "transactions", "chart_notes", "trans_detail")
-
-
 def estimate_kept_rows(spark: SparkSession, location: str, fraction: float = 0.1) -> DataFrame:
-    """Rough surviving rows per keyed table, from sampled keys."""
+    """Rough surviving rows per table a strip run cuts, from sampled keys."""
     policy = clinic_policy()
-    db = open_extract(spark, location, ("practice", "catalog_columns") + SUBSET_TABLES)
+    db = open_extract(spark, location)
+    tests = subset_table_tests(db, policy)
     keep = run_selection(db, policy, Scratch(spark)).keep
-    tests = key_tests(db, list(SUBSET_TABLES), policy)
     return est.estimate_kept_rows(
-        {n: db[n] for n in SUBSET_TABLES},
+        {n: db[n] for n in tests},
         tests,
         sb.parent_keys(keep, "person_id"),
         policy,

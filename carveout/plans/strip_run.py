@@ -144,6 +144,13 @@ def key_tests(
     return out
 
 
+def subset_table_tests(db: Database, policy: Policy, inventory: Inventory | None = None) -> dict[str, list[tuple[KeyRule, str]]]:
+    """Key tests of the tables a strip run cuts (not emptied, purged or inventory)."""
+    skip = {t.lower() for t in policy.emptied_tables} | {p.table.lower() for p in policy.purges}
+    names = [n for n in db if n.lower() != policy.catalog_table.lower() and n.lower() not in skip]
+    return {n: t for n, t in key_tests(db, names, policy, inventory).items() if t}
+
+
 def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratch) -> StripPlan:
     """Build every output table's plan; writes only the selection and key sets."""
     policy = policy.restricted_to(set(db))
@@ -290,7 +297,9 @@ def execute_strip(
         fs.mkdirs(spark, target)
     _check_marker(spark, target, plan.as_of)
     done = finished_tables(spark, target)
-    run_stage = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
+    staging = f"{target}/_staging"
+    staging_is_ours = not fs.exists(spark, staging)
+    run_stage = f"{staging}/{uuid.uuid4().hex[:12]}"
     todo = [n for n in plan.tables if n not in done and (only is None or n in only)]
 
     def write(name: str):
@@ -305,10 +314,12 @@ def execute_strip(
     rows = [
         (n, tp.action, rows_in[n], done[n], len(tp.df.columns)) for n, tp in plan.tables.items()
     ]
-    stage = f"{target}/_staging/{uuid.uuid4().hex[:12]}"
+    stage = f"{staging}/{uuid.uuid4().hex[:12]}"
     spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(f"{stage}/{REPORT}")
     fs.rename(spark, f"{stage}/{REPORT}", f"{target}/{REPORT}")
-    fs.delete_own(spark, stage)
+    # Only folders this call created are removed; leftovers of a run that
+    # died stay where they are.
+    fs.delete_own(spark, staging if staging_is_ours else stage)
     return spark.read.parquet(f"{target}/{REPORT}")
 
 
@@ -324,8 +335,15 @@ def strip_database(
         refuse_overlap(db.spark, db.location, target)
     if fs.exists(db.spark, f"{target.rstrip('/')}/{REPORT}"):
         return db.spark.read.parquet(f"{target.rstrip('/')}/{REPORT}")
-    plan = plan_strip(db, policy, as_of, scratch or Scratch(db.spark))
-    return execute_strip(plan, target)
+    own = scratch is None
+    scratch = scratch or Scratch(db.spark)
+    try:
+        return execute_strip(plan_strip(db, policy, as_of, scratch), target)
+    finally:
+        # The report and tables read from the target, so the run's own
+        # scratch folder (selection and key sets) can go.
+        if own:
+            scratch.cleanup()
 
 
 def resume_strip_run(

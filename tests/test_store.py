@@ -128,3 +128,28 @@ def test_estimate_is_close_to_exact(spark, sf001):
     for name, n in exact.items():
         bound = 0.1 * n if n >= 10_000 else 1000
         assert abs(est[name] - n) <= bound, (name, est[name], n)
+
+
+def _listing(folder):
+    out = {}
+    for root, _, files in os.walk(folder):
+        for f in files:
+            st = os.stat(os.path.join(root, f))
+            out[os.path.join(root, f)] = (st.st_size, st.st_mtime_ns)
+    return out
+
+
+def test_source_is_unchanged_by_a_run(spark, sf001):
+    before = _listing(sf001)
+    J.strip_database(spark, sf001).collect()
+    J.mask_database(spark, sf001).collect()
+    assert _listing(sf001) == before
+
+
+def test_command_line_strip(spark, sf001, tmp_path):
+    from carveout.__main__ import main
+
+    main(["strip", "--source", sf001, "--target", str(tmp_path / "out"), "--as-of", "2024-01-01T10:00:00"])
+    report = spark.read.parquet(str(tmp_path / "out" / REPORT))
+    assert report.count() == 11
+    assert not os.path.exists(tmp_path / "out" / "_staging")
