@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from carveout.operators import selection_sql
 from carveout.operators import subset_sql
+from carveout.plans import mask_jobs
 from carveout.plans import store_jobs as J
 from carveout.plans import strip_sql as S
 from carveout.plans.clinic import clinic_policy
@@ -142,7 +143,7 @@ def _listing(folder):
 def test_source_is_unchanged_by_a_run(spark, sf001):
     before = _listing(sf001)
     J.strip_database(spark, sf001).collect()
-    J.mask_database(spark, sf001).collect()
+    mask_jobs.mask_database(spark, sf001).collect()
     assert _listing(sf001) == before
 
 
