@@ -57,6 +57,29 @@ def slots_of(policy: Policy, dob: Column, sexn: Column) -> Column:
     return F.array_compact(F.array(*[F.when(cohort_condition(c, dob, sexn), F.lit(c.slot)) for c in policy.cohorts]))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def slots_sql(policy: Policy, dob: str, sexn: str) -> str:
+    """:func:`slots_of` as one SQL expression over two column names.
+
+    Built as text so that the driver makes one call to the JVM instead of one
+    per literal and comparison; the plan is the same.
+    """
+    cases = []
+    for c in policy.cohorts:
+        cond = [f"{sexn} = {_sql_text(c.sex)}"]
+        if c.born_after is not None:
+            cond.append(f"{dob} > DATE '{c.born_after.isoformat()}'")
+        if c.born_from is not None:
+            cond.append(f"{dob} >= DATE '{c.born_from.isoformat()}'")
+        if c.born_to is not None:
+            cond.append(f"{dob} <= DATE '{c.born_to.isoformat()}'")
+        cases.append(f"CASE WHEN {' AND '.join(cond)} THEN {int(c.slot)} END")
+    return f"array_compact(array({', '.join(cases)}))"
+
+
 def _fitting(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFrame:
     # The date is parsed and the sex normalized once per row; the slot tests
     # then compare plain values.
@@ -71,7 +94,7 @@ def _fitting(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFram
     # Rows fitting no slot keep an empty array: an explode drops them, and
     # filtering here would make the optimizer inline the parse into the scan
     # filter and evaluate it twice.
-    return p.select("person_id", "practice_id", "_pk", "_k", slots_of(policy, F.col("_dob"), F.col("_sx")).alias("_slots"))
+    return p.select("person_id", "practice_id", "_pk", "_k", F.expr(slots_sql(policy, "_dob", "_sx")).alias("_slots"))
 
 
 def filter_cohort(person: DataFrame, practice: DataFrame, policy: Policy, practice_id: str, slot: int) -> DataFrame:
@@ -191,15 +214,10 @@ def match_test_records(person: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def build_keep_set(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFrame:
-    """Representatives plus the pinned records that are not representatives.
-
-    Pinned records keep their own names, get empty identity fields and a
-    count of 0. Keys compare ignoring case; a NULL key is never pinned.
-    """
-    rep_rows = reps.select(*KEEP_SET_COLUMNS)
+def _pinned_extra(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFrame:
+    """Pinned records that are not representatives, shaped like keep-set rows."""
     rep_keys = reps.select(key_norm("person_id").alias("_rk"))
-    extra = (
+    return (
         pinned.where(F.col(policy.root_key).isNotNull())
         .join(rep_keys, key_norm(pinned[policy.root_key]) == rep_keys["_rk"], "left_anti")
         .select(
@@ -213,7 +231,31 @@ def build_keep_set(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFr
             F.lit(0).cast("bigint").alias("encounters"),
         )
     )
-    return rep_rows.unionByName(extra)
+
+
+def build_keep_set(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFrame:
+    """Representatives plus the pinned records that are not representatives.
+
+    Pinned records keep their own names, get empty identity fields and a
+    count of 0. Keys compare ignoring case; a NULL key is never pinned.
+    """
+    return reps.select(*KEEP_SET_COLUMNS).unionByName(_pinned_extra(reps, pinned, policy))
+
+
+def selection_table(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFrame:
+    """Representatives and pinned records in one table.
+
+    Representatives keep their practice and slot; pinned records that are not
+    representatives have NULL there. Selecting the rows with a slot gives the
+    representatives, dropping the two columns gives the keep set, so a run
+    writes both with one job.
+    """
+    extra = _pinned_extra(reps, pinned, policy)
+    return reps.select("practice_id", "slot", *KEEP_SET_COLUMNS).unionByName(
+        extra.select(
+            F.lit(None).cast("string").alias("practice_id"), F.lit(None).cast("int").alias("slot"), *KEEP_SET_COLUMNS
+        )
+    )
 
 
 # Reports on the selection.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from carveout.operators import selection as sel
 from carveout.plans.clinic import clinic_policy
@@ -23,16 +25,18 @@ def open_extract(spark: SparkSession, location: str, tables: Iterable[str] = CLI
 
 @dataclass
 class Selection:
-    """Representatives and keep set of one run, each written once.
+    """Representatives and keep set of one run, written once together.
 
-    Every later mask, flag and person pass reads the written copies, so the
-    counting and ranking plans run exactly once however many tables use them.
+    Every later mask, flag and person pass reads the written copy, so the
+    counting and ranking plans run exactly once however many tables use
+    them. ``rep_count`` was counted while writing.
     """
 
     scored: DataFrame
     top: DataFrame
     reps: DataFrame
     keep: DataFrame
+    rep_count: int
 
 
 def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
@@ -40,13 +44,16 @@ def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
     scored = sel.scored_candidates(person, practice, db[policy.activity_table], policy)
     top = sel.top_per_cohort(scored)
     winners = sel.enforce_unique_key(top)
-    reps = scratch.materialize(
-        sel.assign_pseudonyms(winners, sel.cohort_identities(db.spark, policy)), "representatives"
+    reps = sel.assign_pseudonyms(winners, sel.cohort_identities(db.spark, policy))
+    both = sel.selection_table(reps, sel.match_test_records(person, policy), policy)
+    obs = Observation(f"selection_{uuid.uuid4().hex[:8]}")
+    written = scratch.materialize(both.observe(obs, F.count_if(F.col("slot").isNotNull()).alias("reps")), "selection")
+    rep_count = int(obs.get["reps"])
+    reps_out = written.where(F.col("slot").isNotNull()).select(
+        "practice_id", "slot", "person_id", *sel.IDENTITY_FIELDS, "encounters"
     )
-    keep = scratch.materialize(
-        sel.build_keep_set(reps, sel.match_test_records(person, policy), policy), "keep_set"
-    )
-    return Selection(scored, top, reps, keep)
+    keep_out = written.select(*sel.KEEP_SET_COLUMNS)
+    return Selection(scored, top, reps_out, keep_out, rep_count)
 
 
 def default_policy() -> Policy:

@@ -51,11 +51,10 @@ class MaskedDatabase:
 def representative_ids(selection: Selection, policy: Policy) -> tuple[DataFrame, bool]:
     """Mask ids and whether they may be broadcast.
 
-    The representatives are already written, so counting them is a metadata
-    read; above ``policy.broadcast_max_rows`` the mask joins shuffle instead.
+    The representatives were counted while they were written; above
+    ``policy.broadcast_max_rows`` the mask joins shuffle instead.
     """
-    n = selection.reps.count()
-    return mk.identities(selection.reps), n <= policy.broadcast_max_rows
+    return mk.identities(selection.reps), selection.rep_count <= policy.broadcast_max_rows
 
 
 def mask_tables(db: Database, policy: Policy, selection: Selection) -> MaskedDatabase:
