@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the catalog, clean-up and quality queries."""
+"""Expected results, as DuckDB SQL, for the catalog, clean-up and quality queries."""
 
 from carveout.plans.clinic import CLINIC_EMPTIED_TABLES
 

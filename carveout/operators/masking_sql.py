@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the masking queries.
+"""Expected results, as DuckDB SQL, for the masking queries.
 
 Written as plain updates-through-joins over the selection in
 :mod:`carveout.operators.selection_sql`; tests compare the Spark jobs with

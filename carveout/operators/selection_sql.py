@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the selection queries.
+"""Expected results, as DuckDB SQL, for the selection queries.
 
 Each constant states in plain SQL what the matching job returns over the
 extract's tables registered as views under their own names. Tests run both

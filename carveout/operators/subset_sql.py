@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the subsetting queries.
+"""Expected results, as DuckDB SQL, for the subsetting queries.
 
 The clinic relationships form a tree rooted at the keep set (persons, then
 claims, encounters and transactions), so one pass in parent-first order is

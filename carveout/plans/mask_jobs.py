@@ -80,7 +80,7 @@ def null_columns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def mask_consistency_check(spark: SparkSession, location: str) -> DataFrame:
-    """Per masked table: rows masked and rows that break the mask contract."""
+    """Per masked table: rows masked and rows that break the mask rule."""
     db, policy, s = _selection(spark, location, ("appointments", "claims"))
     ids, bc = representative_ids(s, policy)
     parts = []

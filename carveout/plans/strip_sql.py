@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the extract-wide jobs and the strip report."""
+"""Expected results, as DuckDB SQL, for the extract-wide jobs and the strip report."""
 
 from carveout.operators.subset_sql import KEPT_CTES
 

@@ -1,4 +1,4 @@
-"""Catalog, clean-up and quality jobs against reference SQL and edge cases."""
+"""Catalog, clean-up and quality jobs against expected-result SQL and edge cases."""
 
 from __future__ import annotations
 

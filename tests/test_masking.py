@@ -1,4 +1,4 @@
-"""Masking jobs against reference SQL, plus schema and row-count properties."""
+"""Masking jobs against expected-result SQL, plus schema and row-count properties."""
 
 from __future__ import annotations
 

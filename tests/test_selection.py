@@ -1,4 +1,4 @@
-"""Selection jobs against reference SQL, on regular and irregular tables."""
+"""Selection jobs against expected-result SQL, on regular and irregular tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Subsetting jobs against reference SQL, plus the properties of a cut."""
+"""Subsetting jobs against expected-result SQL, plus the properties of a cut."""
 
 from __future__ import annotations
 
