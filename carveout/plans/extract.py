@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.operators import selection as sel
-from carveout.plans.clinic import clinic_policy
 from carveout.policy import Policy
 from carveout.sources.database import Database, scan_database
 from carveout.sources.schemas import CLINIC_TABLES, declared_schema
@@ -54,7 +53,3 @@ def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
     )
     keep_out = written.select(*sel.KEEP_SET_COLUMNS)
     return Selection(scored, top, reps_out, keep_out, rep_count)
-
-
-def default_policy() -> Policy:
-    return clinic_policy()

@@ -75,18 +75,6 @@ class Database(Mapping):
     def stored_name(self, name: str) -> str:
         return self._tables[name.lower()][0]
 
-    def replace(self, name: str, df: DataFrame) -> Database:
-        tables = {n: d for n, d in self._tables.values()}
-        key = self._tables[name.lower()][0] if name in self else name
-        tables[key] = df
-        return Database(self.spark, tables, self.location)
-
-    def without(self, names: Iterable[str]) -> Database:
-        drop = {n.lower() for n in names}
-        return Database(
-            self.spark, {n: d for k, (n, d) in self._tables.items() if k not in drop}, self.location
-        )
-
 
 def _same_shape(actual: StructType, declared: StructType) -> bool:
     a = [(f.name.lower(), f.dataType.simpleString()) for f in actual.fields]

@@ -95,3 +95,39 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a.where(F.col("person_id").isNull()).count() == 0
+
+
+def test_shuffle_paths_give_the_same_results(spark, sf001):
+    # With broadcasting off, every semi join and mask join must shuffle and
+    # still produce the same rows.
+    from carveout.plans import store_jobs
+
+    with_broadcast = sorted(tuple(r) for r in store_jobs.strip_database(spark, sf001).collect())
+    masked_a = sorted(tuple(r) for r in mask_jobs.mask_claims(spark, sf001).collect())
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        without = sorted(tuple(r) for r in store_jobs.strip_database(spark, sf001).collect())
+        cut = subset_jobs.subset_trans_detail(spark, sf001)
+        cut.write.format("noop").mode("overwrite").save()
+        assert "SortMergeJoin" in _plan(cut)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert with_broadcast == without
+    assert masked_a == sorted(tuple(r) for r in mask_jobs.mask_claims(spark, sf001).collect())
+
+
+def test_mask_without_broadcast_matches(spark, sf001):
+    from carveout.plans.clinic import clinic_policy
+    from carveout.plans.extract import open_extract, run_selection
+    from carveout.sources.scratch import Scratch
+
+    policy = clinic_policy()
+    db = open_extract(spark, sf001, ("practice", "person", "patient_encounter", "claims"))
+    s = run_selection(db, policy, Scratch(spark))
+    rule = next(m for m in policy.masks if m.table == "claims")
+    ids = mk.identities(s.reps)
+    a = mk.mask_table(db["claims"], ids, rule, broadcast=True)
+    b = mk.mask_table(db["claims"], ids, rule, broadcast=False)
+    assert sorted(a.collect()) == sorted(b.collect())
