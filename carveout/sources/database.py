@@ -48,8 +48,8 @@ class SchemaMismatch(ValueError):
 class Database(Mapping):
     """Case-insensitive mapping of table name to DataFrame.
 
-    Each operator that changes a table returns a new :class:`Database`;
-    frames are never mutated.
+    Frames are never mutated: a run builds new frames from these and writes
+    them elsewhere.
     """
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], location: str | None = None):
