@@ -207,6 +207,22 @@ def write_database(
     return Database(spark, out, target)
 
 
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Stored bytes of the files a frame scans.
+
+    Lists each input folder once (not each file), so a table of many
+    thousands of files costs a handful of metadata calls.
+    """
+    files = set(df.inputFiles())
+    folders = {f.rsplit("/", 1)[0] for f in files}
+    total = 0
+    for folder in folders:
+        for name, is_dir, length in fs.children(spark, folder):
+            if not is_dir and f"{folder}/{name}" in files:
+                total += length
+    return total
+
+
 def compact_table(
     spark: SparkSession,
     df: DataFrame,
@@ -221,7 +237,7 @@ def compact_table(
     so none is tiny unless the whole table is. Rows are unchanged.
     """
     if size_bytes is None:
-        size_bytes = sum(fs.total_bytes(spark, f) for f in df.inputFiles())
+        size_bytes = input_bytes(spark, df)
     n_files = max(1, math.ceil(size_bytes / target_file_bytes))
     df.repartition(n_files).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
