@@ -78,3 +78,31 @@ def test_validate_strip_inputs(spark, sf001):
     assert got[("patient", "mask")] == (False, "error")
     assert got[("surescripts_config", "seed")] == (False, "skipped")
     assert got[("configuration_options", "purge")] == (True, "ok")
+
+
+def test_key_tests_fall_back_to_schema(spark):
+    # Tables and columns here are made up for the test; none is in the inventory.
+    from carveout.plans.strip_run import key_tests
+    from carveout.sources.database import Database
+
+    frames = {
+        "visits": spark.createDataFrame([], "person_id string, enc_id string"),
+        "vitals": spark.createDataFrame([], "pt_id string, encid string"),
+        "staff": spark.createDataFrame([], "person_id int, enc_id string"),
+        "ledger": spark.createDataFrame([], "trans_id bigint, claim_id string"),
+        "intrf_queue": spark.createDataFrame([], "person_id string"),
+        "meds": spark.createDataFrame([], "person_id string, pt_id string"),
+        "catalog_columns": spark.createDataFrame(
+            [(1, "dbo", "other", "U", None, 1, "x", "int", 4, False, False)],
+            "object_id bigint, table_schema string, table_name string, object_kind string, create_date timestamp_ntz, "
+            "column_id int, column_name string, type_name string, max_length int, is_identity boolean, is_computed boolean",
+        ),
+    }
+    db = Database(spark, frames)
+    got = {n: [(r.pass_no, c) for r, c in t] for n, t in key_tests(db, [n for n in frames if n != "catalog_columns"], clinic_policy()).items()}
+    assert got["visits"] == [(1, "person_id")]
+    assert got["vitals"] == [(1, "pt_id"), (3, "encid")]
+    assert got["staff"] == []
+    assert got["ledger"] == [(2, "claim_id")]
+    assert got["intrf_queue"] == []
+    assert sorted(got["meds"]) == [(1, "person_id"), (1, "pt_id")]
