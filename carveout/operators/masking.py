@@ -109,7 +109,13 @@ def null_columns(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFra
 
 
 def mask_consistency(
-    before: DataFrame, after: DataFrame, ids: DataFrame, rule: MaskRule, row_key: str, table_name: str
+    before: DataFrame,
+    after: DataFrame,
+    ids: DataFrame,
+    rule: MaskRule,
+    row_key: str,
+    table_name: str,
+    broadcast: bool = True,
 ) -> DataFrame:
     """Check a masked table against its input and the representatives.
 
@@ -124,7 +130,7 @@ def mask_consistency(
     a = after.select(*[F.col(c).alias(f"a_{c}") for c in cols])
     b = before.select(*[F.col(c).alias(f"b_{c}") for c in cols])
     pair = a.join(b, F.col(f"a_{row_key}") == F.col(f"b_{row_key}"), "full")
-    right = F.broadcast(ids).withColumn("_hit", F.lit(True))
+    right = (F.broadcast(ids) if broadcast else ids).withColumn("_hit", F.lit(True))
     pair = pair.join(right, key_norm(F.col(f"a_{rule.key}")) == right["_mk"], "left")
     hit = F.col("_hit").isNotNull()
     both = F.col(f"a_{row_key}").isNotNull() & F.col(f"b_{row_key}").isNotNull()

@@ -87,7 +87,7 @@ def mask_consistency_check(spark: SparkSession, location: str) -> DataFrame:
     for table, row_key in (("person", "person_id"), ("appointments", "appt_id"), ("claims", "claim_id")):
         rule = _rule(policy, table)
         after = mk.mask_table(db[table], ids, rule, bc)
-        parts.append(mk.mask_consistency(db[table], after, ids, rule, row_key, table))
+        parts.append(mk.mask_consistency(db[table], after, ids, rule, row_key, table, bc))
     return reduce(DataFrame.unionByName, parts)
 
 
