@@ -131,3 +131,38 @@ def test_mask_without_broadcast_matches(spark, sf001):
     a = mk.mask_table(db["claims"], ids, rule, broadcast=True)
     b = mk.mask_table(db["claims"], ids, rule, broadcast=False)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_hot_key_semi_join_is_split_and_exact(spark, tmp_path):
+    # One made-up key holds a third of the child rows. With broadcasting off
+    # and small skew thresholds, adaptive execution must split its partition.
+    n = 30000
+    child = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 4000).cast("string"))).alias("k"),
+        F.col("id").alias("v"),
+    )
+    parent = spark.range(0, 4000, 2).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("k"))
+    parent = parent.unionByName(spark.createDataFrame([("hot",)], "k string"))
+    child.write.parquet(str(tmp_path / "child"))
+    parent.write.parquet(str(tmp_path / "parent"))
+    c, p = spark.read.parquet(str(tmp_path / "child")), spark.read.parquet(str(tmp_path / "parent"))
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1024",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4096",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        out = sb.semi_join(c, "k", sb.parent_keys(p, "k"))
+        rows = out.collect()
+        plan = _plan(out)
+    finally:
+        for k in conf:
+            spark.conf.unset(k)
+    assert "SortMergeJoin(skew=true)" in plan
+    expected = sum(1 for i in range(n) if i % 3 == 0 or (i % 4000) % 2 == 0)
+    assert len(rows) == expected
