@@ -253,13 +253,30 @@ def finished_tables(spark: SparkSession, target: str) -> dict[str, int]:
     return out
 
 
-def _check_marker(spark: SparkSession, target: str, as_of: dt.datetime) -> None:
+def source_fingerprint(db: Database) -> str:
+    """Sizes and modification times of the source tables' files."""
+    if db.location is None:
+        return ""
+    paths = list_tables(db.spark, db.location)
+    return ";".join(f"{n}={fs.fingerprint(db.spark, paths[n])}" for n in sorted(db) if n in paths)
+
+
+def _check_marker(db: Database, target: str, as_of: dt.datetime) -> None:
+    """Record the run's time and source, or check them when resuming.
+
+    A resumed run recomputes the selection, which is only the same selection
+    when the source and ``as_of`` are unchanged; otherwise it refuses.
+    """
+    spark = db.spark
     marker = f"{target}/{RUN_MARKER}"
-    stamp = as_of.isoformat(sep=" ")
+    stamp = f"as_of={as_of.isoformat(sep=' ')}\nsource={source_fingerprint(db)}"
     if fs.exists(spark, marker):
         found = fs.read_text(spark, marker).strip()
         if found != stamp:
-            raise ValueError(f"target {target!r} holds a run as of {found}, not {stamp}")
+            raise ValueError(
+                f"target {target!r} holds a run with different inputs ({found!r}, now {stamp!r}); "
+                "use a new target"
+            )
     else:
         fs.write_text(spark, marker, stamp + "\n")
 
@@ -295,7 +312,7 @@ def execute_strip(
         return spark.read.parquet(f"{target}/{REPORT}")
     if not fs.exists(spark, target):
         fs.mkdirs(spark, target)
-    _check_marker(spark, target, plan.as_of)
+    _check_marker(db, target, plan.as_of)
     done = finished_tables(spark, target)
     staging = f"{target}/_staging"
     staging_is_ours = not fs.exists(spark, staging)

@@ -47,6 +47,19 @@ def children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     return [(str(s.getPath().getName()), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Total size and latest modification time of the files under ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    files = fs.listFiles(p, True)
+    size, latest, count = 0, 0, 0
+    while files.hasNext():
+        st = files.next()
+        size += int(st.getLen())
+        latest = max(latest, int(st.getModificationTime()))
+        count += 1
+    return f"{count}:{size}:{latest}"
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Bytes stored under ``path`` (a file or a folder tree)."""
     fs, p = _fs_and_path(spark, path)

@@ -98,6 +98,16 @@ def test_resume_after_partial_run_equals_full_run(spark, sf001):
         assert a == b, name
 
 
+def test_resume_refuses_other_inputs(spark, sf001):
+    db = open_extract(spark, sf001)
+    policy = clinic_policy()
+    target = Scratch(spark).table_path("other_inputs")
+    plan = plan_strip(db, policy, AS_OF, Scratch(spark))
+    execute_strip(plan, target, only=list(plan.tables)[:2])
+    with pytest.raises(ValueError, match="different inputs"):
+        strip_database(db, policy, target, dt.datetime(2025, 1, 1))
+
+
 def test_snapshot_refuses_existing_location(spark, sf001):
     df = spark.range(3)
     path = tempfile.mkdtemp(prefix="snap-")
