@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carveout.operators import estimate as est
 from carveout.operators import subset as sb
@@ -16,7 +19,7 @@ from carveout.plans.catalog_jobs import DEFAULT_AS_OF
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.strip_run import strip_database as run_strip
-from carveout.plans.strip_run import subset_table_tests
+from carveout.plans.strip_run import plan_strip, subset_table_tests
 from carveout.plans.subset_jobs import CLINIC_EDGES
 from carveout.sources import database as dbs
 from carveout.sources.schemas import CLINIC_TABLES
@@ -73,6 +76,28 @@ def strip_target_orphans(spark: SparkSession, location: str, as_of: dt.datetime
     return sb.referential_orphans({n: written[n] for n in written}, CLINIC_EDGES)
 
 
+def kept_rows_by_practice(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Rows a strip run keeps per practice, for every table with a practice key.
+
+    Uses the strip plan without writing the tables: each planned table is
+    grouped by its practice key (trailing blanks ignored) with a partial
+    count per task, all in one job.
+    """
+    policy = clinic_policy()
+    db = open_extract(spark, location)
+    scratch = Scratch(spark)
+    plan = plan_strip(db, policy, as_of, scratch)
+    key = policy.tenant_key
+    parts = [
+        tp.df.groupBy(F.rtrim(F.col(key)).alias("practice_id"))
+        .agg(F.count(F.lit(1)).alias("rows_out"))
+        .select(F.lit(name).alias("table_name"), "practice_id", "rows_out")
+        for name, tp in plan.tables.items()
+        if key in tp.df.columns and name.lower() != policy.tenant_table.lower() and tp.action == "subset"
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def estimate_kept_rows(spark: SparkSession, location: str, fraction: float = 0.1) -> DataFrame:
     """Rough surviving rows per table a strip run cuts, from sampled keys."""
     policy = clinic_policy()

@@ -68,6 +68,13 @@ STRIP_TARGET_ORPHANS_SQL = _KEPT + _TARGET_TABLES + "\nUNION ALL\n".join(
     ]
 )
 
+KEPT_ROWS_BY_PRACTICE_SQL = _KEPT + _TARGET_TABLES + """
+SELECT 'person' AS table_name, rtrim(practice_id) AS practice_id, count(*) AS rows_out FROM t_person GROUP BY 2
+UNION ALL SELECT 'patient_encounter', rtrim(practice_id), count(*) FROM t_enc GROUP BY 2
+UNION ALL SELECT 'appointments', rtrim(practice_id), count(*) FROM t_appt GROUP BY 2
+UNION ALL SELECT 'claims', rtrim(practice_id), count(*) FROM t_claims GROUP BY 2
+"""
+
 _SIZE_ROW = "SELECT '{t}' AS table_name, count(*) AS row_count, {n} AS column_count FROM {t}"
 
 EXTRACT_COLUMNS = {

@@ -33,8 +33,17 @@ AS_OF = dt.datetime(2024, 1, 1, 10, 0, 0)
         (J.strip_database, S.STRIP_DATABASE_SQL),
         (J.snapshot_table, selection_sql.KEEP_SET_SQL),
         (J.strip_target_orphans, S.STRIP_TARGET_ORPHANS_SQL),
+        (J.kept_rows_by_practice, S.KEPT_ROWS_BY_PRACTICE_SQL),
+    ],
+    ids=[
+        "scan_database",
+        "write_database",
+        "compact_table",
+        "strip_database",
+        "snapshot_table",
+        "strip_target_orphans",
+        "kept_rows_by_practice",
     ],
-    ids=["scan_database", "write_database", "compact_table", "strip_database", "snapshot_table", "strip_target_orphans"],
 )
 @pytest.mark.parametrize("where", ["sf001", "odd"])
 def test_store_matches_sql(spark, request, where, job, sql):
