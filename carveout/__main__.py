@@ -5,6 +5,9 @@
     spark-submit -m carveout estimate --source SRC [--fraction 0.1]
     spark-submit -m carveout validate --source SRC [--target DST]
 
+Every command takes ``--policy FILE`` with a policy as JSON; the default is
+the clinic preset.
+
 (or ``python -m carveout ...`` with PySpark installed). Intermediate results
 go under ``spark.checkpoint.dir``, which must be set for the session.
 """
@@ -19,9 +22,11 @@ from pyspark.sql import SparkSession
 from carveout.operators import estimate as est
 from carveout.operators import subset as sb
 from carveout.plans.clinic import clinic_policy
+from carveout.policy import policy_from_json
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.mask_run import mask_database
 from carveout.plans.strip_run import strip_database, subset_table_tests, validate_inputs
+from carveout.sources import fs
 from carveout.sources.scratch import Scratch
 
 
@@ -31,6 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("strip", "mask", "estimate", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of Parquet tables, one per name")
+        p.add_argument("--policy", help="policy as JSON (see carveout.policy.policy_to_json); default: the clinic preset")
         if name in ("strip", "mask"):
             p.add_argument("--target", required=True, help="separate folder for the output")
         if name == "validate":
@@ -42,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"carveout-{args.command}").getOrCreate()
-    policy = clinic_policy()
+    policy = policy_from_json(fs.read_text(spark, args.policy)) if args.policy else clinic_policy()
     if args.command == "validate":
         validate_inputs(spark, args.source, policy, args.target).show(truncate=False)
         return

@@ -12,6 +12,7 @@ and hashed without a running Spark session.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, replace
 
 
@@ -157,3 +158,79 @@ class Policy:
         """Same policy with mask rules only for the tables present."""
         present = {t.lower() for t in tables}
         return replace(self, masks=tuple(m for m in self.masks if m.table.lower() in present))
+
+
+# JSON form of a policy, so a run can be driven by a file.
+
+_NESTED = {
+    "cohorts": Cohort,
+    "masks": MaskRule,
+    "key_rules": KeyRule,
+    "purges": PurgeRule,
+    "seeds": SeedRow,
+}
+
+
+def _plain(value):
+    if isinstance(value, Field):
+        return {"field": value.name, "upper": value.upper}
+    if isinstance(value, dt.date):
+        return value.isoformat()
+    if isinstance(value, tuple | list):
+        return [_plain(v) for v in value]
+    if hasattr(value, "__dataclass_fields__"):
+        return {k: _plain(getattr(value, k)) for k in value.__dataclass_fields__}
+    return value
+
+
+def policy_to_dict(policy: Policy) -> dict:
+    """A JSON-ready dict; dates as ISO text, mask fields as objects."""
+    return _plain(policy)
+
+
+def _template(parts) -> tuple:
+    return tuple(Field(p["field"], p.get("upper", False)) if isinstance(p, dict) else p for p in parts)
+
+
+def _build(cls, data: dict):
+    if cls is Cohort:
+        dates = {k: dt.date.fromisoformat(data[k]) if data.get(k) else None for k in ("born_after", "born_from", "born_to")}
+        return Cohort(**{**data, **dates})
+    if cls is MaskRule:
+        return MaskRule(data["table"], tuple((c, _template(t)) for c, t in data["assignments"]), data.get("key", "person_id"))
+    if cls is KeyRule:
+        width = tuple(data["width"]) if data.get("width") else None
+        fields = {**data, "width": width, "child_columns": tuple(data["child_columns"])}
+        fields["kinds"] = tuple(data.get("kinds", ("U",)))
+        fields["exempt"] = tuple(data.get("exempt", ()))
+        return KeyRule(**fields)
+    if cls is SeedRow:
+        return SeedRow(data["table"], tuple((k, v) for k, v in data["values"]))
+    return cls(**data)
+
+
+def policy_from_dict(data: dict) -> Policy:
+    fields = dict(data)
+    for name, cls in _NESTED.items():
+        if name in fields:
+            fields[name] = tuple(_build(cls, d) for d in fields[name])
+    for name in ("emptied_tables", "generated_columns"):
+        if name in fields:
+            fields[name] = tuple(fields[name])
+    if "cleared_columns" in fields:
+        fields["cleared_columns"] = tuple(tuple(p) for p in fields["cleared_columns"])
+    if fields.get("backup_rule"):
+        b = fields["backup_rule"]
+        fields["backup_rule"] = BackupRule(
+            tuple(b["contains"]), tuple(b["suffixes"]), b["numeric_tail"], tuple(b["exempt_prefixes"]),
+            b["registry_table"], b["registry_column"],
+        )
+    return Policy(**fields)
+
+
+def policy_to_json(policy: Policy) -> str:
+    return json.dumps(policy_to_dict(policy), indent=2)
+
+
+def policy_from_json(text: str) -> Policy:
+    return policy_from_dict(json.loads(text))
