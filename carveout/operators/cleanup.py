@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 
 from carveout.functions.columns import name_norm
 from carveout.policy import BackupRule, PurgeRule, SeedRow
+from carveout.sources.database import Database
 
 
 def empty_table(df: DataFrame) -> DataFrame:
@@ -18,13 +20,26 @@ def empty_table(df: DataFrame) -> DataFrame:
     return df.limit(0)
 
 
-def purge_rows(df: DataFrame, rule: PurgeRule) -> DataFrame:
-    """Delete rows whose column contains the needle ignoring case.
+def empty_tables(db: Database, names: Iterable[str]) -> tuple[Database, list[str]]:
+    """Empty every named table that the database holds.
 
-    A row whose test is NULL (NULL column) stays, as a SQL ``DELETE`` would
-    leave it.
+    Returns the new database and the names it does not hold (skipped).
     """
-    hit = F.lower(F.col(rule.column)).contains(rule.needle.lower())
+    tables = {n: (empty_table(db[n]) if n.lower() in {x.lower() for x in names} else db[n]) for n in db}
+    skipped = [n for n in names if n not in db]
+    return Database(db.spark, tables, db.location), skipped
+
+
+def purge_rows(df: DataFrame, rule: PurgeRule | Column) -> DataFrame:
+    """Delete rows matching a rule or a boolean predicate.
+
+    A rule matches rows whose column contains the needle ignoring case. A row
+    whose test is NULL stays, as a SQL ``DELETE`` would leave it.
+    """
+    if isinstance(rule, Column):
+        hit = rule
+    else:
+        hit = F.lower(F.col(rule.column)).contains(rule.needle.lower())
     return df.where(~F.coalesce(hit, F.lit(False)))
 
 

@@ -60,6 +60,23 @@ def test_purge_keeps_null_and_near_misses(spark):
     assert sorted(r.option_id for r in cl.purge_rows(df, rule).collect()) == [5, 6, 7]
 
 
+def test_purge_by_predicate_keeps_null_tests(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, 5), (2, None), (3, 50)], "id int, amount int")
+    assert sorted(r.id for r in cl.purge_rows(df, F.col("amount") > 10).collect()) == [1, 2]
+
+
+def test_empty_tables_keeps_schemas_and_reports_skipped(spark):
+    from carveout.sources.database import Database
+
+    db = Database(spark, {"Images": spark.range(3), "person": spark.range(2)})
+    out, skipped = cl.empty_tables(db, ["images", "sig_events"])
+    assert out["images"].count() == 0 and out["images"].schema == db["images"].schema
+    assert out["person"].count() == 2
+    assert skipped == ["sig_events"]
+
+
 def test_seed_row_resolves_run_time(spark):
     df = spark.createDataFrame([], "config_id string, config_value string, created_by int, modified_by int, "
                                    "create_timestamp timestamp_ntz, modify_timestamp timestamp_ntz")
