@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StringType
 
 from carveout.functions.columns import name_norm
 from carveout.policy import BackupRule, PurgeRule, SeedRow
@@ -25,7 +25,9 @@ def empty_tables(db: Database, names: Iterable[str]) -> tuple[Database, list[str
 
     Returns the new database and the names it does not hold (skipped).
     """
-    tables = {n: (empty_table(db[n]) if n.lower() in {x.lower() for x in names} else db[n]) for n in db}
+    names = list(names)
+    wanted = {x.lower() for x in names}
+    tables = {n: (empty_table(db[n]) if n.lower() in wanted else db[n]) for n in db}
     skipped = [n for n in names if n not in db]
     return Database(db.spark, tables, db.location), skipped
 
@@ -53,8 +55,6 @@ def _seed_value(value: object, as_of: dt.datetime, dtype) -> Column:
             ts = as_of + dt.timedelta(days=int(m.group(1) or 0))
             if isinstance(dtype, StringType):
                 return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S"))
-            if isinstance(dtype, (TimestampNTZType, TimestampType)):
-                return F.lit(ts).cast(dtype)
             return F.lit(ts).cast(dtype)
     return F.lit(value).cast(dtype)
 
