@@ -15,9 +15,8 @@ activity rows. Plan shape, chosen for very large inputs:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from carveout.functions.columns import code_norm, key_norm, strict_yyyymmdd
 from carveout.policy import Cohort, Policy
@@ -179,20 +178,24 @@ def enforce_unique_key(top: DataFrame) -> DataFrame:
     )
 
 
-def cohort_identities(spark: SparkSession, policy: Policy) -> DataFrame:
-    """The slots' fake identities as a small table (one row per slot)."""
-    schema = StructType(
-        [StructField("slot", IntegerType(), False)] + [StructField(f, StringType(), False) for f in IDENTITY_FIELDS]
-    )
-    rows = [(c.slot, c.last_name, c.first_name, c.ssn, c.address1, c.phone, c.sex) for c in policy.cohorts]
-    return spark.createDataFrame(rows, schema)
+def identity_of_slot(policy: Policy, field: str, slot: str = "slot") -> Column:
+    """A slot's fake identity field, looked up in a literal map of the policy.
+
+    The identities are constants of the policy, so they are attached by a
+    projection: no join and no exchange.
+    """
+    pairs = ", ".join(f"{int(c.slot)}, {_sql_text(getattr(c, field))}" for c in policy.cohorts)
+    return F.expr(f"map({pairs})[{slot}]")
 
 
-def assign_pseudonyms(winners: DataFrame, identities: DataFrame) -> DataFrame:
-    """Attach each winner's slot identity. The identity table has one row per
-    slot of the policy, so broadcasting it is bounded by the policy's size."""
-    return winners.join(F.broadcast(identities), "slot").select(
-        "practice_id", "slot", "person_id", *IDENTITY_FIELDS, "encounters"
+def assign_pseudonyms(winners: DataFrame, policy: Policy) -> DataFrame:
+    """Attach each winner's slot identity: fake name, SSN, address, phone, sex."""
+    return winners.select(
+        "practice_id",
+        "slot",
+        "person_id",
+        *[identity_of_slot(policy, f).alias(f) for f in IDENTITY_FIELDS],
+        "encounters",
     )
 
 
@@ -200,10 +203,8 @@ def select_representatives(
     person: DataFrame, practice: DataFrame, activity: DataFrame, policy: Policy
 ) -> DataFrame:
     """Representatives with their fake identities, one per filled practice slot."""
-    spark = person.sparkSession
     scored = scored_candidates(person, practice, activity, policy)
-    winners = enforce_unique_key(top_per_cohort(scored))
-    return assign_pseudonyms(winners, cohort_identities(spark, policy))
+    return assign_pseudonyms(enforce_unique_key(top_per_cohort(scored)), policy)
 
 
 def match_test_records(person: DataFrame, policy: Policy) -> DataFrame:

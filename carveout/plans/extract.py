@@ -43,7 +43,7 @@ def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
     scored = sel.scored_candidates(person, practice, db[policy.activity_table], policy)
     top = sel.top_per_cohort(scored)
     winners = sel.enforce_unique_key(top)
-    reps = sel.assign_pseudonyms(winners, sel.cohort_identities(db.spark, policy))
+    reps = sel.assign_pseudonyms(winners, policy)
     both = sel.selection_table(reps, sel.match_test_records(person, policy), policy)
     obs = Observation(f"selection_{uuid.uuid4().hex[:8]}")
     written = scratch.materialize(both.observe(obs, F.count_if(F.col("slot").isNotNull()).alias("reps")), "selection")

@@ -61,7 +61,7 @@ def assign_pseudonyms(spark: SparkSession, location: str) -> DataFrame:
     """Unique winners with their slot's fake identity."""
     scored, _, policy = _scored(spark, location)
     winners = sel.enforce_unique_key(sel.top_per_cohort(scored))
-    return sel.assign_pseudonyms(winners, sel.cohort_identities(spark, policy))
+    return sel.assign_pseudonyms(winners, policy)
 
 
 def select_representatives(spark: SparkSession, location: str) -> DataFrame:
