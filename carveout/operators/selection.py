@@ -90,9 +90,8 @@ def _fitting(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFram
         strict_yyyymmdd(policy.birth_date).alias("_dob"),
         F.upper(code_norm(policy.sex)).alias("_sx"),
     )
-    # Rows fitting no slot keep an empty array: an explode drops them, and
-    # filtering here would make the optimizer inline the parse into the scan
-    # filter and evaluate it twice.
+    # Rows fitting no slot keep an empty array; an explode drops them (and
+    # the optimizer then filters them out before any join).
     return p.select("person_id", "practice_id", "_pk", "_k", F.expr(slots_sql(policy, "_dob", "_sx")).alias("_slots"))
 
 
