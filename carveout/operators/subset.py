@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
 from carveout.functions.columns import key_norm, name_norm
+from carveout.functions.frames import literal_frame
 from carveout.policy import KeyRule, Policy
 from carveout.sources.database import run_concurrently
 
@@ -176,9 +177,7 @@ def project_stored_columns(tables: Mapping[str, DataFrame], catalog: DataFrame,
             StructField("ordinal", IntegerType(), False),
         ]
     )
-    listed = spark.createDataFrame(
-        [(t, c, i) for t, df in tables.items() for i, c in enumerate(df.columns)], schema
-    )
+    listed = literal_frame(spark, [(t, c, i) for t, df in tables.items() for i, c in enumerate(df.columns)], schema)
     computed = (
         _catalog_norm(catalog)
         .where(F.col("is_computed"))
@@ -236,9 +235,10 @@ def referential_orphans(tables: Mapping[str, DataFrame], edges: list[Edge]) -> D
         )
         parts += [nulls, orphans]
     spark = next(iter(tables.values())).sparkSession
-    names = spark.createDataFrame(
+    names = literal_frame(
+        spark,
         [(i, e.child, e.column, e.parent) for i, e in enumerate(edges)],
-        "_i int, child_table string, child_column string, parent_table string",
+        StructType.fromDDL("_i int, child_table string, child_column string, parent_table string"),
     )
     sums = reduce(DataFrame.unionByName, parts).groupBy("_i").agg(
         F.sum("null_rows").cast("bigint").alias("null_rows"), F.sum("orphan_rows").cast("bigint").alias("orphan_rows")
@@ -319,4 +319,4 @@ def _counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def counts_frame(spark: SparkSession, counts: Mapping[str, int], column: str = "rows_out") -> DataFrame:
-    return spark.createDataFrame(list(counts.items()), f"table_name string, {column} bigint")
+    return literal_frame(spark, list(counts.items()), StructType.fromDDL(f"table_name string, {column} bigint"))

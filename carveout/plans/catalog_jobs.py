@@ -7,8 +7,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carveout.functions.columns import name_norm
+from carveout.functions.frames import literal_frame
 from carveout.operators import cleanup as cl
 from carveout.operators import quality as qa
 from carveout.operators import subset as sb
@@ -80,7 +82,7 @@ def empty_tables(spark: SparkSession, location: str) -> DataFrame:
     policy = clinic_policy()
     db = open_extract(spark, location)
     catalog = db["catalog_columns"]
-    listed = spark.createDataFrame([(t,) for t in policy.emptied_tables], "_t string")
+    listed = literal_frame(spark, [(t,) for t in policy.emptied_tables], StructType.fromDDL("_t string"))
     named = (
         catalog.select("table_name", name_norm("table_name").alias("_t"))
         .join(listed, "_t", "left_semi")

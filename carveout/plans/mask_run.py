@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carveout.operators import masking as mk
+from carveout.functions.frames import literal_frame
 from carveout.plans.extract import Selection, run_selection
 from carveout.policy import Policy
 from carveout.sources.database import Database, refuse_overlap, run_concurrently, table_sizes
@@ -124,7 +125,8 @@ def mask_database(db: Database, policy: Policy, target: str, scratch: Scratch |
     tasks["_keep_set"] = lambda: selection.keep.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/_keep_set")
     results = run_concurrently(tasks)
     report = [dict(results[name], rows_in=rows_in[name]) for name in masked.tables]
-    rep = spark.createDataFrame(
+    rep = literal_frame(
+        spark,
         [(r["table_name"], r["rows_in"], r["rows_out"], r["rows_masked"], r["rows_flagged"]) for r in report],
         MASK_REPORT_SCHEMA,
     )

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from carveout.functions.columns import name_norm
+from carveout.functions.frames import literal_frame
 from carveout.operators import cleanup as cl
 from carveout.operators import masking as mk
 from carveout.operators import subset as sb
@@ -332,7 +333,7 @@ def execute_strip(
         (n, tp.action, rows_in[n], done[n], len(tp.df.columns)) for n, tp in plan.tables.items()
     ]
     stage = f"{staging}/{uuid.uuid4().hex[:12]}"
-    spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1).write.parquet(f"{stage}/{REPORT}")
+    literal_frame(spark, rows, REPORT_SCHEMA).coalesce(1).write.parquet(f"{stage}/{REPORT}")
     fs.rename(spark, f"{stage}/{REPORT}", f"{target}/{REPORT}")
     # Only folders this call created are removed; leftovers of a run that
     # died stay where they are.
@@ -414,4 +415,4 @@ def validate_inputs(spark: SparkSession, location: str, policy: Policy, target:
         ok = table.lower() in present
         outcome = "ok" if ok else ("error" if role in ("parent", "mask") else "skipped")
         rows.append((table, role, ok, outcome))
-    return spark.createDataFrame(rows, VALIDATION_SCHEMA)
+    return literal_frame(spark, rows, VALIDATION_SCHEMA)
