@@ -187,7 +187,7 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
     lazy = _apply_passes(dict(state), cut_tables, tests, policy, names, lambda rule, st: _parent_keys(rule, st, keep_keys, policy))
     frozen = run_concurrently(
         {
-            str(no): (lambda df=df, no=no: scratch.materialize(df, f"keys_pass{no}"))
+            str(no): (lambda df=df, no=no: scratch.materialize(df, f"keys_pass{no}", rebalance=True))
             for no, df in lazy["keys"].items()
             if no not in lazy["from_keep"]
         }
@@ -202,10 +202,15 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
     for n in names:
         computed = inv.computed.get(n.lower().rstrip(), set()) if inv is not None else set()
         dropped = [c for c in state[n].columns if c.lower() in generated or c.lower().rstrip() in computed]
+        out = sb.stored_columns(state[n], dropped)
+        if actions.get(n) == "subset":
+            # A cut keeps few rows of every input split; rebalancing lets
+            # adaptive execution write them as a few well-sized files.
+            out = out.hint("rebalance")
         tables[n] = TablePlan(
             n,
             actions.get(n, "unfiltered"),
-            sb.stored_columns(state[n], dropped),
+            out,
             [(r.pass_no, c) for r, c in tests[n]] if n in cut_tables else [],
         )
     return StripPlan(db, as_of, tables, omitted, selection.keep)

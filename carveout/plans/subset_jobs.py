@@ -100,7 +100,11 @@ def subset_by_person(spark: SparkSession, location: str) -> DataFrame:
     key_cols = {n: ",".join(c) for n, c in cols.items()}
     kept = run_concurrently(
         {
-            n: (lambda n=n: scratch.materialize(sb.cut(db[n], [(c, keys) for c in cols[n]]), f"person_pass_{n}"))
+            n: (
+                lambda n=n: scratch.materialize(
+                    sb.cut(db[n], [(c, keys) for c in cols[n]]), f"person_pass_{n}", rebalance=True
+                )
+            )
             for n in PERSON_KEYED
         }
     )
@@ -174,6 +178,9 @@ def cascade_to_fixed_point(spark: SparkSession, location: str) -> DataFrame:
     db, _, keys, scratch = _keep(spark, location, tables)
     keep = keys.select(F.col(sb.PKEY).alias("person_id"))
     final, counts, _ = sb.cut_to_fixed_point(
-        {n: db[n] for n in tables}, STRIP_EDGES, {"keep_set": keep}, scratch.materialize
+        {n: db[n] for n in tables},
+        STRIP_EDGES,
+        {"keep_set": keep},
+        lambda df, name: scratch.materialize(df, name, rebalance=True),
     )
     return sb.counts_frame(spark, counts)

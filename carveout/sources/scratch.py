@@ -43,10 +43,15 @@ class Scratch:
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` once and return a frame that reads the written copy."""
+    def materialize(self, df: DataFrame, name: str, rebalance: bool = False) -> DataFrame:
+        """Write ``df`` once and return a frame that reads the written copy.
+
+        ``rebalance`` first redistributes the rows so that adaptive execution
+        writes a few well-sized files; use it for the few survivors of a cut,
+        which would otherwise leave one tiny file per input split.
+        """
         path = self.table_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        (df.hint("rebalance") if rebalance else df).write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
     def cleanup(self) -> None:

@@ -173,3 +173,17 @@ def test_command_line_strip(spark, sf001, tmp_path):
     report = spark.read.parquet(str(tmp_path / "out" / REPORT))
     assert report.count() == 11
     assert not os.path.exists(tmp_path / "out" / "_staging")
+
+
+def test_cut_tables_are_written_as_few_files(spark, sf001, tmp_path):
+    # A source split into many small files, as a large extract would be.
+    src = tmp_path / "split"
+    for t in ("practice", "person", "patient_encounter", "claims", "transactions", "trans_detail", "catalog_columns"):
+        spark.read.parquet(f"{sf001}/{t}.parquet").repartition(16).write.parquet(str(src / f"{t}.parquet"))
+    db = open_extract(spark, str(src), ("practice", "person", "patient_encounter", "claims", "transactions", "trans_detail", "catalog_columns"))
+    target = tmp_path / "out"
+    report = {r.table_name: r for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
+    for name in ("person", "patient_encounter", "claims", "trans_detail"):
+        assert report[name].action == "subset"
+        files = [f for f in os.listdir(target / name) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= 2, (name, len(files))
