@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("strip", "mask", "estimate", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of Parquet tables, one per name")
-        p.add_argument("--policy", help="policy as JSON (see carveout.policy.policy_to_json); default: the clinic preset")
+        p.add_argument("--policy", help="policy as JSON (see policy_to_json); default: the clinic preset")
         if name in ("strip", "mask"):
             p.add_argument("--target", required=True, help="separate folder for the output")
         if name == "validate":

@@ -66,12 +66,13 @@ def seed_rows(df: DataFrame, seed: SeedRow, as_of: dt.datetime) -> DataFrame:
     timestamp for timestamp columns or ``yyyy-MM-dd HH:mm:ss`` text.
     """
     values = {k.lower(): v for k, v in seed.values}
-    row = df.sparkSession.range(1).select(
-        *[
-            (_seed_value(values[f.name.lower()], as_of, f.dataType) if f.name.lower() in values else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in df.schema.fields
-        ]
-    )
+
+    def value(f) -> Column:
+        if f.name.lower() in values:
+            return _seed_value(values[f.name.lower()], as_of, f.dataType)
+        return F.lit(None).cast(f.dataType)
+
+    row = df.sparkSession.range(1).select(*[value(f).alias(f.name) for f in df.schema.fields])
     return df.unionByName(row)
 
 

@@ -91,19 +91,22 @@ def read_inventory(db: Database, policy: Policy, as_of: dt.datetime | None = Non
         return None
     catalog = db[policy.catalog_table]
     none_s, none_i = F.lit(None).cast("string"), F.lit(None).cast("int")
+
+    def fact(df: DataFrame, kind: str, column=none_s, pass_no=none_i) -> DataFrame:
+        return df.select(
+            F.lit(kind).alias("fact"), name_norm("table_name").alias("t"), column.alias("c"), pass_no.alias("p")
+        )
+
+    keyed = sb.classify_key_columns(catalog, policy).where(F.col("reason").isNull())
+    computed = catalog.where(F.coalesce(F.col("is_computed"), F.lit(False)))
     parts = [
-        catalog.select(F.lit("table").alias("fact"), name_norm("table_name").alias("t"), none_s.alias("c"), none_i.alias("p")),
-        sb.classify_key_columns(catalog, policy)
-        .where(F.col("reason").isNull())
-        .select(F.lit("key").alias("fact"), name_norm("table_name").alias("t"), F.col("column_name").alias("c"), F.col("pass").alias("p")),
-        catalog.where(F.coalesce(F.col("is_computed"), F.lit(False))).select(
-            F.lit("computed").alias("fact"), name_norm("table_name").alias("t"), name_norm("column_name").alias("c"), none_i.alias("p")
-        ),
+        fact(catalog, "table"),
+        fact(keyed, "key", F.col("column_name"), F.col("pass")),
+        fact(computed, "computed", name_norm("column_name")),
     ]
     rule = policy.backup_rule
     if rule is not None and as_of is not None and rule.registry_table in db:
-        backups = cl.find_backup_tables(catalog, db[rule.registry_table], rule, as_of)
-        parts.append(backups.select(F.lit("backup").alias("fact"), name_norm("table_name").alias("t"), none_s.alias("c"), none_i.alias("p")))
+        parts.append(fact(cl.find_backup_tables(catalog, db[rule.registry_table], rule, as_of), "backup"))
     rows = reduce(DataFrame.unionByName, parts).collect()
     rules = {r.pass_no: r for r in policy.key_rules}
     inv = Inventory(set(), {}, {}, set())
@@ -145,7 +148,9 @@ def key_tests(
     return out
 
 
-def subset_table_tests(db: Database, policy: Policy, inventory: Inventory | None = None) -> dict[str, list[tuple[KeyRule, str]]]:
+def subset_table_tests(
+    db: Database, policy: Policy, inventory: Inventory | None = None
+) -> dict[str, list[tuple[KeyRule, str]]]:
     """Key tests of the tables a strip run cuts (not emptied, purged or inventory)."""
     skip = {t.lower() for t in policy.emptied_tables} | {p.table.lower() for p in policy.purges}
     names = [n for n in db if n.lower() != policy.catalog_table.lower() and n.lower() not in skip]
@@ -184,7 +189,9 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
     # Parent key sets in pass order, each over its parent as cut by the
     # earlier passes; then all are written at once and the cuts re-applied
     # against the written sets.
-    lazy = _apply_passes(dict(state), cut_tables, tests, policy, names, lambda rule, st: _parent_keys(rule, st, keep_keys, policy))
+    lazy = _apply_passes(
+        dict(state), cut_tables, tests, policy, names, lambda rule, st: _parent_keys(rule, st, keep_keys, policy)
+    )
     frozen = run_concurrently(
         {
             str(no): (lambda df=df, no=no: scratch.materialize(df, f"keys_pass{no}", rebalance=True))

@@ -174,7 +174,16 @@ def referential_orphans(spark: SparkSession, location: str) -> DataFrame:
 
 def cascade_to_fixed_point(spark: SparkSession, location: str) -> DataFrame:
     """Repeat the four passes until a round removes nothing; rows kept per table."""
-    tables = ("person", "patient_encounter", "appointments", "claims", "transactions", "sig_events", "chart_notes", "trans_detail")
+    tables = (
+        "person",
+        "patient_encounter",
+        "appointments",
+        "claims",
+        "transactions",
+        "sig_events",
+        "chart_notes",
+        "trans_detail",
+    )
     db, _, keys, scratch = _keep(spark, location, tables)
     keep = keys.select(F.col(sb.PKEY).alias("person_id"))
     final, counts, _ = sb.cut_to_fixed_point(

@@ -194,10 +194,12 @@ def _template(parts) -> tuple:
 
 def _build(cls, data: dict):
     if cls is Cohort:
-        dates = {k: dt.date.fromisoformat(data[k]) if data.get(k) else None for k in ("born_after", "born_from", "born_to")}
+        bounds = ("born_after", "born_from", "born_to")
+        dates = {k: dt.date.fromisoformat(data[k]) if data.get(k) else None for k in bounds}
         return Cohort(**{**data, **dates})
     if cls is MaskRule:
-        return MaskRule(data["table"], tuple((c, _template(t)) for c, t in data["assignments"]), data.get("key", "person_id"))
+        assignments = tuple((c, _template(t)) for c, t in data["assignments"])
+        return MaskRule(data["table"], assignments, data.get("key", "person_id"))
     if cls is KeyRule:
         width = tuple(data["width"]) if data.get("width") else None
         fields = {**data, "width": width, "child_columns": tuple(data["child_columns"])}
