@@ -187,3 +187,30 @@ def test_cut_tables_are_written_as_few_files(spark, sf001, tmp_path):
         assert report[name].action == "subset"
         files = [f for f in os.listdir(target / name) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2, (name, len(files))
+
+
+def test_strip_empties_and_seeds_settings_table(spark, sf001, tmp_path):
+    import shutil
+
+    src = tmp_path / "with_settings"
+    src.mkdir()
+    for name in os.listdir(sf001):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(sf001, name), src / name)
+    # Made-up settings rows standing in for a prescribing-module table.
+    spark.createDataFrame(
+        [("OLD_KEY", "old", 7, 7, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1))],
+        "config_id string, config_value string, created_by int, modified_by int, "
+        "create_timestamp timestamp_ntz, modify_timestamp timestamp_ntz",
+    ).write.parquet(str(src / "surescripts_config.parquet"))
+    names = [n[:-8] for n in os.listdir(src) if n.endswith(".parquet")]
+    db = open_extract(spark, str(src), names)
+    target = tmp_path / "out"
+    report = {r.table_name: r for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
+    assert report["surescripts_config"].action == "emptied"
+    assert report["surescripts_config"].rows_out == 1
+    rows = spark.read.parquet(str(target / "surescripts_config")).collect()
+    assert [(r.config_id, r.config_value, r.created_by, r.modified_by) for r in rows] == [
+        ("PDR_LAST_FILE_DATE_TIME", "2026-09-26 10:00:00", 0, 0)
+    ]
+    assert rows[0].create_timestamp == AS_OF
