@@ -214,3 +214,24 @@ def test_strip_empties_and_seeds_settings_table(spark, sf001, tmp_path):
         ("PDR_LAST_FILE_DATE_TIME", "2026-09-26 10:00:00", 0, 0)
     ]
     assert rows[0].create_timestamp == AS_OF
+
+
+def test_strip_leaves_backup_copies_out(spark, sf001, tmp_path):
+    import shutil
+
+    src = tmp_path / "with_backup"
+    src.mkdir()
+    for name in os.listdir(sf001):
+        if name.endswith(".parquet"):
+            shutil.copy(os.path.join(sf001, name), src / name)
+    # A made-up leftover copy; the inventory lists person_bak as a user table.
+    spark.createDataFrame([("X", "Old")], "person_id string, last_name string").write.parquet(
+        str(src / "person_bak.parquet")
+    )
+    names = [n[:-8] for n in os.listdir(src) if n.endswith(".parquet")]
+    db = open_extract(spark, str(src), names)
+    target = tmp_path / "out"
+    report = {r.table_name for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
+    assert "person_bak" not in report
+    assert not os.path.exists(target / "person_bak")
+    assert "person" in report
