@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from carveout.functions.columns import name_norm
+from carveout.functions.frames import sql_literal
 from carveout.policy import BackupRule, PurgeRule, SeedRow
 from carveout.sources.database import Database
 
@@ -55,7 +56,7 @@ def _seed_value(value: object, as_of: dt.datetime, dtype) -> Column:
             ts = as_of + dt.timedelta(days=int(m.group(1) or 0))
             if isinstance(dtype, StringType):
                 return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S"))
-            return F.lit(ts).cast(dtype)
+            return F.expr(sql_literal(ts)).cast(dtype)
     return F.lit(value).cast(dtype)
 
 
@@ -102,7 +103,7 @@ def find_backup_tables(
     t = name_norm("table_name")
     candidates = catalog.where(
         (F.upper(F.rtrim("object_kind")) == F.lit("U"))
-        & (F.col("create_date").isNull() | (F.col("create_date") < F.lit(as_of).cast("timestamp_ntz")))
+        & (F.col("create_date").isNull() | (F.col("create_date") < F.expr(sql_literal(as_of))))
         & backup_name_test(rule, t)
     ).select("table_schema", "table_name", t.alias("_t"))
     listed = registry.where(F.col(rule.registry_column).isNotNull()).select(

@@ -123,3 +123,14 @@ def test_key_tests_fall_back_to_schema(spark):
     assert got["ledger"] == [(2, "claim_id")]
     assert got["intrf_queue"] == []
     assert sorted(got["meds"]) == [(1, "person_id"), (1, "pt_id")]
+
+
+def test_run_time_literals_ignore_session_time_zone(spark):
+    # Wall-clock values must not shift when the session time zone changes.
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        test_seed_row_resolves_run_time(spark)
+        test_backup_rule_cases(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
