@@ -100,7 +100,7 @@ def read_inventory(db: Database, policy: Policy, as_of: dt.datetime | None = Non
     keyed = sb.classify_key_columns(catalog, policy).where(F.col("reason").isNull())
     computed = catalog.where(F.coalesce(F.col("is_computed"), F.lit(False)))
     parts = [
-        fact(catalog, "table"),
+        fact(catalog.select("table_name").dropDuplicates(), "table"),
         fact(keyed, "key", F.col("column_name"), F.col("pass")),
         fact(computed, "computed", name_norm("column_name")),
     ]
