@@ -31,6 +31,7 @@ from carveout.sources.scratch import Scratch
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="carveout", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("strip", "mask", "estimate", "validate"):

@@ -17,6 +17,7 @@ GUID_PATTERN = r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}$"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -47,9 +48,6 @@ def strict_yyyymmdd(c: str | Column) -> Column:
 
 
 def is_canonical_guid(c: str | Column) -> Column:
+    """True for 8-4-4-4-12 upper-case hexadecimal GUID text."""
     return col_of(c).rlike(GUID_PATTERN)
 
-
-def concat_strict(*parts: str | Column) -> Column:
-    """String ``+``: NULL when any part is NULL (``concat`` semantics)."""
-    return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])

@@ -98,6 +98,7 @@ def flag_with_marker(person: DataFrame, keep: DataFrame, policy: Policy) -> Data
 
 
 def flag_unkept(person: DataFrame, keep: DataFrame, policy: Policy) -> DataFrame:
+    """``person`` with everyone outside the keep set flagged (see :func:`flag_with_marker`)."""
     return flag_with_marker(person, keep, policy).drop(FLAGGED)
 
 

@@ -26,6 +26,7 @@ IDENTITY_FIELDS = ("last_name", "first_name", "ssn", "address1", "phone", "sex")
 
 
 def cohort_condition(c: Cohort, dob: Column, sex: Column) -> Column:
+    """Whether a parsed birth date and normalized sex fit one slot."""
     cond = sex == F.lit(c.sex)
     if c.born_after is not None:
         cond = cond & (dob > F.lit(c.born_after))

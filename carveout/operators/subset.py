@@ -319,4 +319,5 @@ def _counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 
 def counts_frame(spark: SparkSession, counts: Mapping[str, int], column: str = "rows_out") -> DataFrame:
+    """Per-table counts known on the driver as a small frame."""
     return literal_frame(spark, list(counts.items()), StructType.fromDDL(f"table_name string, {column} bigint"))

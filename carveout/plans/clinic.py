@@ -272,6 +272,7 @@ CLINIC_BACKUP_RULE = BackupRule(
 
 
 def clinic_policy() -> Policy:
+    """The clinic preset as a policy."""
     return Policy(
         root_table="person",
         root_key="person_id",

@@ -39,6 +39,7 @@ class Selection:
 
 
 def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
+    """Select representatives and the keep set and write both once to ``scratch``."""
     person, practice = db[policy.root_table], db[policy.tenant_table]
     scored = sel.scored_candidates(person, practice, db[policy.activity_table], policy)
     top = sel.top_per_cohort(scored)

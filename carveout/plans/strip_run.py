@@ -53,6 +53,8 @@ REPORT_SCHEMA = StructType(
 
 @dataclass
 class TablePlan:
+    """One output table: its action, its frame and the key tests it gets."""
+
     name: str
     action: str
     df: DataFrame
@@ -61,6 +63,8 @@ class TablePlan:
 
 @dataclass
 class StripPlan:
+    """Every output table of a strip run, planned but not yet written."""
+
     db: Database
     as_of: dt.datetime
     tables: dict[str, TablePlan]

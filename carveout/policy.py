@@ -122,6 +122,8 @@ class BackupRule:
 
 @dataclass(frozen=True)
 class Policy:
+    """Everything a mask-only or strip run needs to know about a database."""
+
     root_table: str
     root_key: str
     tenant_table: str
@@ -212,6 +214,7 @@ def _build(cls, data: dict):
 
 
 def policy_from_dict(data: dict) -> Policy:
+    """The policy described by :func:`policy_to_dict` output."""
     fields = dict(data)
     for name, cls in _NESTED.items():
         if name in fields:
@@ -231,8 +234,10 @@ def policy_from_dict(data: dict) -> Policy:
 
 
 def policy_to_json(policy: Policy) -> str:
+    """The policy as indented JSON text."""
     return json.dumps(policy_to_dict(policy), indent=2)
 
 
 def policy_from_json(text: str) -> Policy:
+    """The policy in JSON text written by :func:`policy_to_json`."""
     return policy_from_dict(json.loads(text))

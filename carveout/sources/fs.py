@@ -30,15 +30,11 @@ def qualify(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_and_path(spark, path)
-    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
-
-
 def children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """(name, is_directory, length) of the entries directly under ``path``."""
     fs, p = _fs_and_path(spark, path)
@@ -60,17 +56,6 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{count}:{size}:{latest}"
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes stored under ``path`` (a file or a folder tree)."""
-    fs, p = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
-def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
-    """Sizes of the data files of a written table (markers excluded)."""
-    return [n for name, d, n in children(spark, path) if not d and not name.startswith(("_", "."))]
-
-
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when ``a`` equals, contains or lies inside ``b``."""
     qa, qb = qualify(spark, a) + "/", qualify(spark, b) + "/"
@@ -88,6 +73,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The UTF-8 text of a small file."""
     fs, p = _fs_and_path(spark, path)
     stream = fs.open(p)
     try:
@@ -103,11 +89,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
     fs, p = _fs_and_path(spark, path)
     fs.mkdirs(p)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst`` (atomic on HDFS and local disks)."""
     fs, p = _fs_and_path(spark, src)
     return bool(fs.rename(p, _fs_and_path(spark, dst)[1]))
 

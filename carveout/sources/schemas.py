@@ -68,4 +68,5 @@ CLINIC_TABLES = tuple(CLINIC_TABLE_DDL)
 
 
 def declared_schema(table: str) -> StructType:
+    """The declared schema of one extract table."""
     return StructType.fromDDL(CLINIC_TABLE_DDL[table])
