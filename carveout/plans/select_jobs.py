@@ -90,10 +90,11 @@ def cohort_coverage(spark: SparkSession, location: str) -> DataFrame:
 
 def unfilled_slots(spark: SparkSession, location: str) -> DataFrame:
     """Practice slots without a representative, with the reason."""
-    db, policy = _inputs(spark, location)
-    s = run_selection(db, policy, Scratch(spark))
+    scored, db, policy = _scored(spark, location)
+    top = sel.top_per_cohort(scored)
+    winners = sel.enforce_unique_key(top)
     coverage = sel.cohort_coverage(db["person"], db["practice"], db["patient_encounter"], policy)
-    return sel.unfilled_slots(coverage, s.top, s.reps, db["practice"], policy)
+    return sel.unfilled_slots(coverage, top, winners, db["practice"], policy)
 
 
 def slot_tie_audit(spark: SparkSession, location: str) -> DataFrame:
