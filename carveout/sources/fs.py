@@ -44,16 +44,15 @@ def children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Total size and latest modification time of the files under ``path``."""
+    """Size, file and folder counts and modification time of ``path``.
+
+    Two metadata calls however many files a table has; adding, removing or
+    replacing files changes the result.
+    """
     fs, p = _fs_and_path(spark, path)
-    files = fs.listFiles(p, True)
-    size, latest, count = 0, 0, 0
-    while files.hasNext():
-        st = files.next()
-        size += int(st.getLen())
-        latest = max(latest, int(st.getModificationTime()))
-        count += 1
-    return f"{count}:{size}:{latest}"
+    summary = fs.getContentSummary(p)
+    mtime = int(fs.getFileStatus(p).getModificationTime())
+    return f"{int(summary.getLength())}:{int(summary.getFileCount())}:{int(summary.getDirectoryCount())}:{mtime}"
 
 
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
