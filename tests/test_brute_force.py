@@ -111,3 +111,41 @@ def test_fixed_point_matches_brute_force(spark, tmp_path_factory, keep, enc, not
     ]
     assert Counter(tuple(r) for r in final["enc"].collect()) == Counter(kept_enc)
     assert Counter(tuple(r) for r in final["notes"].collect()) == Counter(kept_notes)
+
+
+PIECES = st.sampled_from(["person", "_bak", "BKP", "backup", "_bkup", "_old", "_gold", "2017", "1e10", "house", "hold",
+                          "ndc_reuse_statistics", "form_", "1500", "x", "_OLD "])
+
+
+@SETTINGS
+@given(
+    tables=st.lists(
+        st.tuples(st.lists(PIECES, min_size=1, max_size=3), st.sampled_from(["U", "V", "u "]), st.booleans(), st.booleans()),
+        min_size=1,
+        max_size=12,
+    )
+)
+def test_backup_rule_matches_brute_force(spark, tables):
+    from carveout.operators.cleanup import find_backup_tables
+    from carveout.plans.clinic import CLINIC_BACKUP_RULE
+
+    as_of = dt.datetime(2024, 1, 1, 10)
+    rows, registry, expected = [], [], set()
+    for i, (pieces, kind, old, registered) in enumerate(tables):
+        name = "".join(pieces) + ("" if i % 2 else "  ")
+        created = dt.datetime(2010, 1, 1) if old else dt.datetime(2024, 6, 1)
+        rows.append(("dbo", name, kind, created))
+        if registered:
+            registry.append((name.upper(),))
+        n = name.rstrip().lower()
+        hit = any(w in n for w in ("bak", "bkp", "backup", "bkup")) or n.endswith("_old") or (
+            len(n) >= 4 and n[-4:].isdigit() and n[-4:].isascii()
+        )
+        if hit and not n.startswith("ndc_reuse_statistics") and kind.rstrip().upper() == "U" and old and not registered:
+            expected.add(("dbo", name))
+    registered_names = {r[0].rstrip().lower() for r in registry}
+    expected = {e for e in expected if e[1].rstrip().lower() not in registered_names}
+    catalog = spark.createDataFrame(rows, "table_schema string, table_name string, object_kind string, create_date timestamp_ntz")
+    reg = spark.createDataFrame(registry or [(None,)], "table_name string")
+    got = {(r.table_schema, r.table_name) for r in find_backup_tables(catalog, reg, CLINIC_BACKUP_RULE, as_of).collect()}
+    assert got == expected
