@@ -149,3 +149,26 @@ def test_backup_rule_matches_brute_force(spark, tables):
     reg = spark.createDataFrame(registry or [(None,)], "table_name string")
     got = {(r.table_schema, r.table_name) for r in find_backup_tables(catalog, reg, CLINIC_BACKUP_RULE, as_of).collect()}
     assert got == expected
+
+
+GUIDS = st.sampled_from([
+    "0A1B2C3D-4E5F-6A7B-8C9D-0E1F2A3B4C5D", "0a1b2c3d-4e5f-6a7b-8c9d-0e1f2a3b4c5d", "0A1b2C3d-4E5F-6A7B-8C9D-0E1F2A3B4C5D",
+    "0A1B2C3D4E5F6A7B8C9D0E1F2A3B4C5D", "0A1B2C3D-4E5F-6A7B-8C9D-0E1F2A3B4C5", " 0A1B2C3D-4E5F-6A7B-8C9D-0E1F2A3B4C5D",
+    "G0000000-0000-0000-0000-000000000000", "", None,
+])
+
+
+@SETTINGS
+@given(values=st.lists(GUIDS, min_size=1, max_size=20))
+def test_guid_counts_match_brute_force(spark, values):
+    import re
+
+    from carveout.operators.quality import guid_case_violations
+
+    pattern = re.compile(r"^[0-9A-F]{8}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{4}-[0-9A-F]{12}$")
+    df = spark.createDataFrame([(v,) for v in values], "person_id string")
+    row = guid_case_violations({"t": df}, {"t": ["person_id"]}).collect()[0]
+    present = [v for v in values if v is not None]
+    lower = sum(1 for v in present if not pattern.match(v) and pattern.match(v.upper()))
+    malformed = sum(1 for v in present if not pattern.match(v.upper()))
+    assert (row.non_null, row.lower_case, row.malformed) == (len(present), lower, malformed)
