@@ -27,3 +27,13 @@ def test_policy_file_drives_a_run(spark, sf001, tmp_path):
     assert report["sig_events"].action == "subset"
     assert report["sig_events"].rows_out > 0
     assert os.path.isdir(out / "sig_events")
+
+
+def test_command_line_mask_and_validate(spark, sf001, tmp_path):
+    out = tmp_path / "masked"
+    main(["mask", "--source", sf001, "--target", str(out)])
+    report = {r.table_name: r for r in spark.read.parquet(str(out / "_mask_report")).collect()}
+    assert set(report) == {"person", "appointments", "claims"}
+    assert all(r.rows_in == r.rows_out for r in report.values())
+    assert spark.read.parquet(str(out / "_keep_set")).count() > 0
+    main(["validate", "--source", sf001, "--target", str(tmp_path / "elsewhere")])
