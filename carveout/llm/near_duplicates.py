@@ -4,10 +4,10 @@
    universal hash functions over that set, in 24 bands of five.
 2. Texts with equal sets form a class; only its smallest id goes on, so a
    group of exact copies costs one row however large it is.
-3. Classes that share a band meet at the band's smallest id. Pairs whose
-   signatures agree too little are dropped, and the connected components of
-   the rest are candidate clusters.
-4. Inside a cluster the full shingle sets are compared exactly. Large clusters
+3. Classes that share a band meet at the band's smallest id. The connected
+   components of these meetings are candidate clusters.
+4. Inside a cluster, pairs whose signatures agree are verified on their full
+   shingle sets. Large clusters
    are cut into parts of bounded size and every two parts meet in a task of
    their own. A task returns only the links that connect its documents (a
    spanning forest), never all pairs.
@@ -46,8 +46,8 @@ BANDS, ROWS = 24, 5
 LINK_PERCENT = 85
 """Shared share of two documents' joint shingles from which they are linked."""
 
-LEAST_AGREEMENT = 0.5
-"""Signature agreement below which a pair's similarity is far from any link."""
+LEAST_AGREEMENT = 0.6
+"""Signature agreement below which a pair's similarity is far from any link (over seven standard deviations)."""
 
 PART_SHINGLES, PART_DOCUMENTS = 1_000_000, 2_000
 """Expected size of a cluster's part; a task compares two parts."""
@@ -111,14 +111,6 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures, a byte of each minimum, agree often enough."""
-    for batch in batches:
-        if batch.num_rows:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("minima", "other_minima"))
-            yield batch.select(["id", "other"]).filter(pa.array((one == other).mean(axis=1) >= LEAST_AGREEMENT))
-
-
 def _linked(table: pa.Table) -> pa.Table:
     """Links that connect a cluster's documents, from their full sets.
 
@@ -131,17 +123,18 @@ def _linked(table: pa.Table) -> pa.Table:
     _, terms = np.unique(shingles, return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(counts)])
     across = part.min() != part.max() if len(part) else False
+    minima = np.frombuffer(b"".join(table.column("minima").to_pylist()), np.uint8).reshape(len(ids), -1)
     group, marked, links = np.arange(len(ids)), np.zeros(len(shingles) + 1, np.bool_), []
     for i in range(len(ids) - 1):
+        others = np.arange(i + 1, len(ids))
+        others = others[(group[others] != group[i]) & ((part[others] != part[i]) | (not across))]
+        others = others[(minima[others] == minima[i]).mean(axis=1) >= LEAST_AGREEMENT]
         own = terms[starts[i] : starts[i + 1]]
         marked[own] = True
-        shared = np.add.reduceat(marked[terms[starts[i + 1] :]].astype(np.int64), starts[i + 1 : -1] - starts[i + 1])
+        shared = np.array([np.count_nonzero(marked[terms[starts[j] : starts[j + 1]]]) for j in others.tolist()], np.int64)
         marked[own] = False
-        union = counts[i] + counts[i + 1 :] - shared
-        near = 100 * shared >= LINK_PERCENT * union
-        if across:
-            near &= part[i + 1 :] != part[i]
-        for j in (np.flatnonzero(near) + i + 1).tolist():
+        near = 100 * shared >= LINK_PERCENT * (counts[i] + counts[others] - shared)
+        for j in others[near].tolist():
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 links.append((ids[i], ids[j]))
@@ -167,7 +160,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> D
         .select("digest", "id", "sketch.*"),
         "classes",
     )
-    clusters = connected_components(_candidates(classes, kind), scratch, "clusters")
+    clusters = connected_components(_candidates(classes), scratch, "clusters")
     links = scratch.materialize(_verified(texts, classes, clusters, kind), "links")
     found = connected_components(links, scratch, "components")
     named = classes.select("digest", F.col("id").alias("node")).join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_component"))
@@ -179,27 +172,24 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> D
     )
 
 
-def _candidates(classes: DataFrame, kind: str) -> DataFrame:
+def _candidates(classes: DataFrame) -> DataFrame:
     """Pairs of a band's smallest id and each other class in that band."""
     banded = classes.select("id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = banded.join(shared, "band").where("id != other").select("id", "other").distinct()
-    minima = classes.select("id", "minima")
-    both = pairs.join(minima, "id").join(minima.select(F.col("id").alias("other"), F.col("minima").alias("other_minima")), "other")
-    return both.mapInArrow(_agreeing, f"id {kind}, other {kind}")
+    return banded.join(shared, "band").where("id != other").select("id", "other").distinct()
 
 
 def _verified(texts: DataFrame, classes: DataFrame, clusters: DataFrame, kind: str) -> DataFrame:
     """Links between the classes of each candidate cluster."""
     roots = clusters.select(F.col("component").alias("node"), "component").distinct()
-    members = clusters.unionByName(roots).withColumnRenamed("node", "id").join(classes.select("id", "n_shingles", "digest"), "id")
+    members = clusters.unionByName(roots).withColumnRenamed("node", "id").join(classes.select("id", "n_shingles", "minima"), "id")
     sizes = members.groupBy("component").agg(
         F.ceil(F.greatest(F.sum("n_shingles") / PART_SHINGLES, F.count("*") / PART_DOCUMENTS)).alias("parts")
     )
     part = F.pmod(F.xxhash64("id"), F.col("parts")).alias("part")
-    placed = members.join(sizes, "component").select("id", "component", "parts", part)
+    placed = members.join(sizes, "component").select("id", "component", "minima", "parts", part)
     met = placed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("with"))
-    rows = texts.dropna(subset=["text"]).join(met, "id").select("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "text")
+    rows = texts.dropna(subset=["text"]).join(met, "id").select("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "minima", "text")
     return rows.groupBy("component", "low", "high").applyInArrow(_linked, f"id {kind}, other {kind}")
 
 
