@@ -127,7 +127,8 @@ def fit(docs: DataFrame, ratings: DataFrame, key: str = "doc_id") -> OrdinalMode
             rows = [x.astype(np.float16).tobytes() for x in features(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(rows, pa.binary())], names=["grade", "features"])
 
-    rows = texts.join(known.where(picked), "id").select("text", "grade").mapInArrow(run, "grade int, features binary").collect()
+    # The picked ids are bounded by TRAINING_DOCUMENTS and sent to the texts instead of shuffling them.
+    rows = texts.join(F.broadcast(known.where(picked)), "id").select("text", "grade").mapInArrow(run, "grade int, features binary").collect()
     x = np.frombuffer(b"".join(r.features for r in rows), np.float16).astype(np.float32).reshape(-1, BUCKETS)
     return fit_ordinal(x, np.array([r.grade for r in rows], np.int64))
 

@@ -200,7 +200,8 @@ def _sample(docs: DataFrame, labels: DataFrame, key: str) -> DataFrame:
         share = min(1.0, TRAINING_DOCUMENTS / 2 / size)
         picked = picked | ((F.col("toxic") == toxic) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000)))
     texts = docs.select(docs[key].alias("id"), docs["text"].alias("text"))
-    return texts.join(known.where(picked), "id").select("text", "toxic")
+    # Bounded by TRAINING_DOCUMENTS, so it is sent to the texts instead of shuffling them.
+    return texts.join(F.broadcast(known.where(picked)), "id").select("text", "toxic")
 
 
 def _sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
