@@ -130,11 +130,17 @@ def _kept() -> Column:
     return F.filter("lines", lambda line, i: ~F.array_contains("gone", i))
 
 
-def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id") -> DataFrame:
-    """``docs`` without repeated lines, and without documents of which nothing else is left."""
+def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id", most_lost: float = 1.0) -> DataFrame:
+    """``docs`` without repeated lines, and without documents of which nothing else is left.
+
+    A document that would lose more than ``most_lost`` of its characters is a
+    copy as a whole rather than text around shared lines. It is returned
+    unchanged, for removal of near-duplicate documents to judge.
+    """
     found = _marked(docs, scratch, edits, key)
-    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(_kept(), "\n"))
-    found = found.withColumn("left", text).where("gone is null or trim(replace(left, '\n', '')) != ''")
+    text = F.array_join(_kept(), "\n")
+    whole = F.col("gone").isNull() | (F.length(text) < (1 - most_lost) * F.length("row.text"))
+    found = found.withColumn("left", F.when(whole, F.col("row.text")).otherwise(text)).where("gone is null or trim(replace(left, '\n', '')) != ''")
     return found.select(*[F.col("left").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
