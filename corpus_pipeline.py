@@ -24,8 +24,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that repeat an earlier one, exactly or within an edit."""
-    return line_dedup.dedup_lines(docs, Scratch(spark))
+    """Takes out lines that repeat an earlier one, exactly or within an edit.
+
+    Documents that consist of more than a fifth of such lines are left whole:
+    they may be copies of another document, which the next stage decides.
+    """
+    return line_dedup.dedup_lines(docs, Scratch(spark), most_lost=0.2)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
