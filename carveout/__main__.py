@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     for name in ("strip", "mask", "estimate", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of Parquet tables, one per name")
+        p.add_argument("--tables", help="comma-separated tables to read; default: all in the folder")
         p.add_argument("--policy", help="policy as JSON (see policy_to_json); default: the clinic preset")
         if name in ("strip", "mask"):
             p.add_argument("--target", required=True, help="separate folder for the output")
@@ -53,12 +54,15 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "validate":
         validate_inputs(spark, args.source, policy, args.target).show(truncate=False)
         return
-    db = open_extract(spark, args.source)
+    tables = args.tables.split(",") if args.tables else None
+    db = open_extract(spark, args.source, tables)
+    if tables:  # the caller leaves the other tables out on purpose
+        policy = policy.restricted_to(set(db))
     if args.command == "strip":
         as_of = dt.datetime.fromisoformat(args.as_of) if args.as_of else dt.datetime.now().replace(microsecond=0)
         strip_database(db, policy, args.target, as_of).show(truncate=False)
     elif args.command == "mask":
-        mask_database(db, policy.restricted_to(set(db)), args.target).show(truncate=False)
+        mask_database(db, policy, args.target).show(truncate=False)
     else:
         tests = subset_table_tests(db, policy)
         keep = run_selection(db, policy, Scratch(spark)).keep

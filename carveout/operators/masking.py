@@ -5,9 +5,9 @@ get the representative's fake identity, every other row passes unchanged,
 and the row count, repeated rows, column order and types are kept. In Spark
 this is one left join to the representatives followed by one projection.
 
-The representatives hold at most one row per practice and slot, so the join
-broadcasts them when their row count (checked by the caller) allows; the
-masked table itself is never shuffled then.
+The representatives hold at most one row per practice and slot and are read
+from a written file, so the planner knows their size and broadcasts them when
+they are small; the masked table itself is not shuffled then.
 """
 
 from __future__ import annotations
@@ -43,13 +43,13 @@ def template_value(parts: tuple[str | Field, ...]) -> Column:
     return cols[0] if len(cols) == 1 else F.concat(*cols)
 
 
-def mask_with_marker(df: DataFrame, ids: DataFrame, rule: MaskRule, broadcast: bool = True) -> DataFrame:
+def mask_with_marker(df: DataFrame, ids: DataFrame, rule: MaskRule) -> DataFrame:
     """``df`` masked by ``rule``, plus a boolean column marking matched rows.
 
     A NULL key never matches. ``ids`` must be unique by ``_mk`` (the
     representatives are), so no row is duplicated.
     """
-    right = (F.broadcast(ids) if broadcast else ids).withColumn("_hit", F.lit(True))
+    right = ids.withColumn("_hit", F.lit(True))
     joined = df.join(right, key_norm(df[rule.key]) == right["_mk"], "left")
     hit = F.col("_hit").isNotNull()
     assigned = dict(rule.assignments)
@@ -67,9 +67,9 @@ def mask_with_marker(df: DataFrame, ids: DataFrame, rule: MaskRule, broadcast: b
     return joined.select(*out, hit.alias(MATCHED))
 
 
-def mask_table(df: DataFrame, ids: DataFrame, rule: MaskRule, broadcast: bool = True) -> DataFrame:
+def mask_table(df: DataFrame, ids: DataFrame, rule: MaskRule) -> DataFrame:
     """Apply one mask rule; the output has the input's schema and row count."""
-    return mask_with_marker(df, ids, rule, broadcast).drop(MATCHED)
+    return mask_with_marker(df, ids, rule).drop(MATCHED)
 
 
 def flag_with_marker(person: DataFrame, keep: DataFrame, policy: Policy) -> DataFrame:
@@ -110,42 +110,22 @@ def null_columns(df: DataFrame, columns: list[str] | tuple[str, ...]) -> DataFra
 
 
 def mask_consistency(
-    before: DataFrame,
-    after: DataFrame,
-    ids: DataFrame,
-    rule: MaskRule,
-    row_key: str,
-    table_name: str,
-    broadcast: bool = True,
+    before: DataFrame, after: DataFrame, ids: DataFrame, rule: MaskRule, row_key: str, table_name: str
 ) -> DataFrame:
-    """Check a masked table against its input and the representatives.
+    """Check a written masked table against its input and the representatives.
 
-    One row: ``rows_masked`` (rows whose key matches a representative) and
-    ``rows_wrong``: matched rows with an assigned column different from its
-    template or another column changed, unmatched rows that differ from their
-    input row, and rows present on one side only. Rows pair up by
-    ``row_key``, which must be unique; the pairing is one shuffle join.
+    One row: ``rows_masked`` (input rows whose key matches a representative)
+    and ``rows_wrong``: rows that differ from the masked input in any column,
+    and rows on one side only. ``row_key`` must be unique. Only the key and a
+    hash of each row are shuffled.
     """
-    assigned = {k.lower(): v for k, v in rule.assignments}
-    cols = before.columns
-    a = after.select(*[F.col(c).alias(f"a_{c}") for c in cols])
-    b = before.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    pair = a.join(b, F.col(f"a_{row_key}") == F.col(f"b_{row_key}"), "full")
-    right = (F.broadcast(ids) if broadcast else ids).withColumn("_hit", F.lit(True))
-    pair = pair.join(right, key_norm(F.col(f"a_{rule.key}")) == right["_mk"], "left")
-    hit = F.col("_hit").isNotNull()
-    both = F.col(f"a_{row_key}").isNotNull() & F.col(f"b_{row_key}").isNotNull()
-    masked_ok = F.lit(True)
-    plain_ok = F.lit(True)
-    for c in cols:
-        same = F.col(f"a_{c}").eqNullSafe(F.col(f"b_{c}"))
-        plain_ok = plain_ok & same
-        if c.lower() in assigned:
-            masked_ok = masked_ok & F.col(f"a_{c}").eqNullSafe(template_value(assigned[c.lower()]))
-        else:
-            masked_ok = masked_ok & same
-    wrong = ~both | (hit & ~masked_ok) | (~hit & ~plain_ok)
-    return pair.agg(
-        F.count_if(hit & F.col(f"a_{row_key}").isNotNull()).alias("rows_masked"),
-        F.count_if(wrong).alias("rows_wrong"),
-    ).select(F.lit(table_name).alias("table_name"), "rows_masked", "rows_wrong")
+    columns = [*before.columns, *[F.col(c).isNull() for c in before.columns]]
+
+    def rows(df: DataFrame, side: int, hit: Column) -> DataFrame:
+        return df.select(F.col(row_key).alias("k"), F.xxhash64(*columns).alias("h"), F.lit(side).alias("side"), hit.alias("hit"))
+
+    both = rows(mask_with_marker(before, ids, rule), 1, F.col(MATCHED)).unionByName(rows(after, -1, F.lit(False)))
+    pairs = both.groupBy("k").agg(F.count_if("hit").alias("masked"), ((F.sum("side") != 0) | (F.min("h") != F.max("h"))).alias("wrong"))
+    return pairs.agg(F.coalesce(F.sum("masked"), F.lit(0)).alias("rows_masked"), F.count_if("wrong").alias("rows_wrong")).select(
+        F.lit(table_name).alias("table_name"), "rows_masked", "rows_wrong"
+    )

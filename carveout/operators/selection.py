@@ -19,50 +19,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carveout.functions.columns import code_norm, key_norm, strict_yyyymmdd
-from carveout.policy import Cohort, Policy
+from carveout.policy import Policy
 
 KEEP_SET_COLUMNS = ("person_id", "last_name", "first_name", "ssn", "address1", "phone", "sex", "encounters")
 IDENTITY_FIELDS = ("last_name", "first_name", "ssn", "address1", "phone", "sex")
 
 
-def cohort_condition(c: Cohort, dob: Column, sex: Column) -> Column:
-    """Whether a parsed birth date and normalized sex fit one slot."""
-    cond = sex == F.lit(c.sex)
-    if c.born_after is not None:
-        cond = cond & (dob > F.lit(c.born_after))
-    if c.born_from is not None:
-        cond = cond & (dob >= F.lit(c.born_from))
-    if c.born_to is not None:
-        cond = cond & (dob <= F.lit(c.born_to))
-    return cond
-
-
-def fitting_slots(policy: Policy, birth_date: str | Column, sex: str | Column) -> Column:
-    """Array of the slot numbers a row fits; empty when it fits none.
-
-    The birth date is ``yyyyMMdd`` text; any other form is treated as
-    unknown and fits no slot. Sex compares ignoring case and trailing blanks.
-    """
-    return slots_of(policy, strict_yyyymmdd(birth_date), F.upper(code_norm(sex)))
-
-
 def listed_persons(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFrame:
     """Persons whose practice is listed in the tenant table (retired ones too)."""
     listed = practice.select(code_norm(policy.tenant_key).alias("_pk")).where(F.col("_pk").isNotNull())
     return person.join(listed, code_norm(person[policy.tenant_key]) == listed["_pk"], "left_semi")
 
 
-def slots_of(policy: Policy, dob: Column, sexn: Column) -> Column:
-    """Array of fitting slots from an already parsed date and normalized sex."""
-    return F.array_compact(F.array(*[F.when(cohort_condition(c, dob, sexn), F.lit(c.slot)) for c in policy.cohorts]))
-
-
 def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def slots_sql(policy: Policy, dob: str, sexn: str) -> str:
-    """:func:`slots_of` as one SQL expression over two column names.
+    """Array of the slots that a parsed birth date and a normalized sex fit, as SQL over two column names.
 
     Built as text so that the driver makes one call to the JVM instead of one
     per literal and comparison; the plan is the same.
@@ -132,8 +106,11 @@ def scored_candidates(person: DataFrame, practice: DataFrame, activity: DataFram
     """(practice, slot, person, count) for every candidate with activity.
 
     ``practice_id`` is the person's practice without trailing blanks, the
-    value it matched in the tenant table.
+    value it matched in the tenant table. Where the root table names no
+    practice, each practice's candidates come from the activity there.
     """
+    if policy.tenant_key.lower() not in {c.lower() for c in person.columns}:
+        return scored_by_visits(person, practice, activity, policy)
     counts = activity_counts(activity, policy)
     return (
         _fitting(person, practice, policy)
@@ -211,7 +188,7 @@ def match_test_records(person: DataFrame, policy: Policy) -> DataFrame:
     """Existing test records: the pin column starts with the prefix, any case."""
     c = F.col(policy.pin_column)
     return person.where(F.lower(c).startswith(policy.pin_prefix.lower())).select(
-        policy.root_key, policy.pin_column, "first_name"
+        policy.root_key, policy.pin_column, policy.given_name
     )
 
 
@@ -224,7 +201,7 @@ def _pinned_extra(reps: DataFrame, pinned: DataFrame, policy: Policy) -> DataFra
         .select(
             F.col(policy.root_key).alias("person_id"),
             F.col(policy.pin_column).alias("last_name"),
-            F.col("first_name"),
+            F.col(policy.given_name).alias("first_name"),
             F.lit("").alias("ssn"),
             F.lit("").alias("address1"),
             F.lit("").alias("phone"),
@@ -357,3 +334,26 @@ def top_k_per_cohort(scored: DataFrame, k: int = 5) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("practice_id", "slot", F.col("rank").cast("int").alias("rank"), "person_id", "encounters")
     )
+
+
+def scored_by_visits(person: DataFrame, practice: DataFrame, activity: DataFrame, policy: Policy) -> DataFrame:
+    """Candidates of the practices where they have activity, for persons without a practice of their own.
+
+    A person is a candidate of every listed practice with activity rows for
+    them, which alone count there. Counting by person and practice comes first,
+    so a hot person moves one row per practice and task.
+    """
+    counts = (
+        activity.where(F.col(policy.activity_key).isNotNull())
+        .groupBy(key_norm(policy.activity_key).alias("_k"), code_norm(policy.tenant_key).alias("_pk"))
+        .agg(F.count(F.lit(1)).alias("encounters"))
+    )
+    listed = practice.select(F.col(policy.tenant_key).alias("practice_id"), code_norm(policy.tenant_key).alias("_pk")).dropDuplicates(["_pk"])
+    people = person.select(
+        F.col(policy.root_key).alias("person_id"),
+        key_norm(policy.root_key).alias("_k"),
+        strict_yyyymmdd(policy.birth_date).alias("_dob"),
+        F.upper(code_norm(policy.sex)).alias("_sx"),
+    )
+    slots = people.select("person_id", "_k", F.explode(F.expr(slots_sql(policy, "_dob", "_sx"))).alias("slot"))
+    return slots.join(counts.join(listed, "_pk"), "_k").select("practice_id", "slot", "person_id", "_k", "encounters")

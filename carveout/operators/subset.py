@@ -18,11 +18,12 @@ kind and the exemptions say.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StringType, StructField, StructType
 
@@ -293,7 +294,6 @@ def cut_to_fixed_point(
     edges: list[Edge],
     roots: Mapping[str, DataFrame],
     materialize: Callable[[DataFrame, str], DataFrame],
-    max_rounds: int = 100,
 ) -> tuple[dict[str, DataFrame], dict[str, int], int]:
     """Repeat :func:`cut_round` until a round removes nothing.
 
@@ -304,13 +304,12 @@ def cut_to_fixed_point(
     """
     current = dict(tables)
     counts = _counts(current)
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):  # counts only fall, so this ends
         current = cut_round(current, edges, roots, materialize, f"round{round_no}_")
         new_counts = _counts(current)
         if new_counts == counts:
             return current, new_counts, round_no
         counts = new_counts
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
 
 
 def _counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -321,3 +320,37 @@ def _counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 def counts_frame(spark: SparkSession, counts: Mapping[str, int], column: str = "rows_out") -> DataFrame:
     """Per-table counts known on the driver as a small frame."""
     return literal_frame(spark, list(counts.items()), StructType.fromDDL(f"table_name string, {column} bigint"))
+
+
+def discover_key_columns(
+    tables: Mapping[str, DataFrame], catalog: DataFrame, parents: Mapping[int, tuple[str, str]], policy: Policy
+) -> DataFrame:
+    """Text columns that hold parent keys, with how many rows and keys match.
+
+    ``parents`` gives each pass's parent table and key. Every table is read
+    once: its text columns become rows of column and value, which are counted
+    before the shuffle, so a value that fills a third of a table moves once
+    per task. The counted values are then joined to the distinct parent keys.
+    """
+    keys = reduce(
+        DataFrame.unionByName,
+        [tables[t].select(F.upper(F.rtrim(F.col(k))).alias("v"), F.lit(t).alias("parent_table")).where("v is not null").distinct() for t, k in parents.values()],
+    )
+    counted = []
+    for name, df in tables.items():
+        texts = [c for c, kind in df.dtypes if kind == "string"]
+        if texts:
+            cells = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.upper(F.rtrim(F.col(c))).alias("v")) for c in texts])).alias("cell")
+            counted.append(df.select(cells).select(F.lit(name).alias("table_name"), F.col("cell.c").alias("column_name"), F.col("cell.v").alias("v")).where("v is not null"))
+    values = reduce(DataFrame.unionByName, counted).groupBy("table_name", "column_name", "v").agg(F.count("*").alias("n"))
+    filled = values.groupBy("table_name", "column_name").agg(F.sum("n").alias("filled_rows"))
+    matched = values.join(keys, "v").groupBy("table_name", "column_name", "parent_table").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("distinct_keys"))
+    own = reduce(Column.__or__, [(F.col("table_name") == t) & (F.col("column_name") == k) & (F.col("parent_table") == t) for t, k in parents.values()])
+    passes = F.create_map(*[F.lit(x) for no, (t, _) in parents.items() for x in (no, t)])
+    listed = classify_key_columns(catalog, policy).where(F.col("reason").isNull())
+    cut = listed.select(name_norm("table_name").alias("t"), name_norm("column_name").alias("c"), passes[F.col("pass")].alias("p")).distinct().withColumn("cut", F.lit(True))
+    found = matched.where(~own).join(filled, ["table_name", "column_name"])
+    on = (name_norm("table_name") == F.col("t")) & (name_norm("column_name") == F.col("c")) & (F.col("parent_table") == F.col("p"))
+    return found.join(cut, on, "left").select(
+        "table_name", "column_name", "parent_table", "filled_rows", "matched_rows", "distinct_keys", F.coalesce("cut", F.lit(False)).alias("is_cut")
+    )

@@ -67,7 +67,7 @@ def purge_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def project_stored_columns(spark: SparkSession, location: str) -> DataFrame:
     """Per extract table and column: whether a strip run writes it back."""
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     tables = {n: db[n] for n in CLINIC_TABLES if n in db}
     return sb.project_stored_columns(tables, db["catalog_columns"], clinic_policy()).drop("ordinal")
 
@@ -80,7 +80,7 @@ def empty_tables(spark: SparkSession, location: str) -> DataFrame:
     are reported as skipped.
     """
     policy = clinic_policy()
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     catalog = db["catalog_columns"]
     listed = literal_frame(spark, [(t,) for t in policy.emptied_tables], StructType.fromDDL("_t string"))
     named = (
@@ -135,3 +135,27 @@ def guid_case_violations(spark: SparkSession, location: str) -> DataFrame:
 def validate_strip_inputs(spark: SparkSession, location: str) -> DataFrame:
     """Which tables the preset needs are present, and what a missing one means."""
     return validate_inputs(spark, location, clinic_policy(), target=Scratch(spark).table_path("target"))
+
+
+def seed_rows(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The prescribing settings as a strip run leaves them: one row that lets the module start.
+
+    The emptied and seeded table is written to a fresh folder and read back.
+    """
+    db = open_extract(spark, location, ("surescripts_config",))
+    seed = next(s for s in clinic_policy().seeds if s.table == "surescripts_config")
+    emptied = cl.empty_table(db[seed.table])
+    return Scratch(spark).materialize(cl.seed_rows(emptied, seed, as_of), seed.table)
+
+
+def discover_key_columns(spark: SparkSession, location: str, tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Columns whose values are keys of persons, claims, encounters or transactions.
+
+    Finds references that a search by column name misses, and says whether a
+    strip run cuts each. ``tables`` limits the search to some tables of the
+    folder.
+    """
+    db, policy = open_extract(spark, location, tables), clinic_policy()
+    parents = {r.pass_no: (r.parent_table, r.parent_key) for r in policy.key_rules}
+    parents[1] = (policy.root_table, policy.root_key)
+    return sb.discover_key_columns(db, db[policy.catalog_table], parents, policy)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.operators import selection as sel
@@ -16,10 +15,13 @@ from carveout.sources.schemas import CLINIC_TABLES, declared_schema
 from carveout.sources.scratch import Scratch
 
 
-def open_extract(spark: SparkSession, location: str, tables: Iterable[str] = CLINIC_TABLES) -> Database:
-    """The extract's tables, each checked against its declared schema."""
-    names = list(tables)
-    return scan_database(spark, location, names, {t: declared_schema(t) for t in names if t in CLINIC_TABLES})
+def open_extract(spark: SparkSession, location: str, tables: Iterable[str] | None = None, every_file: bool = False) -> Database:
+    """Every table in the folder, or those named; declared ones are checked against their schema.
+
+    ``every_file`` reads the footers of all files instead of one per table, on
+    the executors, and so finds columns that only some files add or retype.
+    """
+    return scan_database(spark, location, tables, {t: declared_schema(t) for t in CLINIC_TABLES}, every_file=every_file)
 
 
 @dataclass
@@ -28,14 +30,13 @@ class Selection:
 
     Every later mask, flag and person pass reads the written copy, so the
     counting and ranking plans run exactly once however many tables use
-    them. ``rep_count`` was counted while writing.
+    them.
     """
 
     scored: DataFrame
     top: DataFrame
     reps: DataFrame
     keep: DataFrame
-    rep_count: int
 
 
 def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
@@ -46,11 +47,9 @@ def run_selection(db: Database, policy: Policy, scratch: Scratch) -> Selection:
     winners = sel.enforce_unique_key(top)
     reps = sel.assign_pseudonyms(winners, policy)
     both = sel.selection_table(reps, sel.match_test_records(person, policy), policy)
-    obs = Observation(f"selection_{uuid.uuid4().hex[:8]}")
-    written = scratch.materialize(both.observe(obs, F.count_if(F.col("slot").isNotNull()).alias("reps")), "selection")
-    rep_count = int(obs.get["reps"])
+    written = scratch.materialize(both, "selection")
     reps_out = written.where(F.col("slot").isNotNull()).select(
         "practice_id", "slot", "person_id", *sel.IDENTITY_FIELDS, "encounters"
     )
     keep_out = written.select(*sel.KEEP_SET_COLUMNS)
-    return Selection(scored, top, reps_out, keep_out, rep_count)
+    return Selection(scored, top, reps_out, keep_out)

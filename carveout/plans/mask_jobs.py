@@ -15,8 +15,8 @@ from carveout.operators import masking as mk
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.mask_run import mask_database as run_mask_database
-from carveout.plans.mask_run import representative_ids
 from carveout.policy import MaskRule, Policy
+from carveout.sources.schemas import CLINIC_TABLES
 from carveout.sources.scratch import Scratch
 
 SELECTION_TABLES = ("practice", "person", "patient_encounter")
@@ -39,15 +39,15 @@ def mask_given_table(spark: SparkSession, location: str, df: DataFrame, table: s
     table with the rule's columns and a person key.
     """
     _, policy, s = _selection(spark, location)
-    ids, bc = representative_ids(s, policy)
-    return mk.mask_table(df, ids, _rule(policy, table), bc)
+    ids = mk.identities(s.reps)
+    return mk.mask_table(df, ids, _rule(policy, table))
 
 
 def _mask_extract_table(spark: SparkSession, location: str, table: str) -> DataFrame:
     extra = () if table in SELECTION_TABLES else (table,)
     db, policy, s = _selection(spark, location, extra)
-    ids, bc = representative_ids(s, policy)
-    return mk.mask_table(db[table], ids, _rule(policy, table), bc)
+    ids = mk.identities(s.reps)
+    return mk.mask_table(db[table], ids, _rule(policy, table))
 
 
 def mask_person(spark: SparkSession, location: str) -> DataFrame:
@@ -80,20 +80,20 @@ def null_columns(spark: SparkSession, location: str) -> DataFrame:
 
 
 def mask_consistency_check(spark: SparkSession, location: str) -> DataFrame:
-    """Per masked table: rows masked and rows that break the mask rule."""
+    """Per masked table, as written: rows masked and rows that break the mask rule."""
     db, policy, s = _selection(spark, location, ("appointments", "claims"))
-    ids, bc = representative_ids(s, policy)
-    parts = []
+    ids = mk.identities(s.reps)
+    parts, scratch = [], Scratch(spark)
     for table, row_key in (("person", "person_id"), ("appointments", "appt_id"), ("claims", "claim_id")):
         rule = _rule(policy, table)
-        after = mk.mask_table(db[table], ids, rule, bc)
-        parts.append(mk.mask_consistency(db[table], after, ids, rule, row_key, table, bc))
+        after = scratch.materialize(mk.mask_table(db[table], ids, rule), table)
+        parts.append(mk.mask_consistency(db[table], after, ids, rule, row_key, table))
     return reduce(DataFrame.unionByName, parts)
 
 
 def _mask_run(spark: SparkSession, location: str) -> tuple[str, DataFrame]:
     policy = clinic_policy()
-    db = open_extract(spark, location, SELECTION_TABLES + ("appointments", "claims"))
+    db = open_extract(spark, location, CLINIC_TABLES)
     scratch = Scratch(spark)
     target = scratch.table_path("masked")
     report = run_mask_database(db, policy.restricted_to(set(db)), target, scratch)

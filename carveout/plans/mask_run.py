@@ -43,33 +43,29 @@ class MaskedDatabase:
     tables: dict[str, DataFrame]
     selection: Selection
     ids: DataFrame
-    broadcast: bool
 
     def table(self, name: str) -> DataFrame:
         return self.tables[name].drop(mk.MATCHED, mk.FLAGGED)
 
 
-def representative_ids(selection: Selection, policy: Policy) -> tuple[DataFrame, bool]:
-    """Mask ids and whether they may be broadcast.
-
-    The representatives were counted while they were written; above
-    ``policy.broadcast_max_rows`` the mask joins shuffle instead.
-    """
-    return mk.identities(selection.reps), selection.rep_count <= policy.broadcast_max_rows
+def require_mask_targets(db: Database, policy: Policy) -> None:
+    """Fail, before anything is written, when a table to be masked is missing."""
+    missing = sorted(t for t in policy.mask_targets() if t not in db)
+    if missing:
+        raise KeyError(f"mask targets {missing} are not in the extract; restrict the policy to leave them out")
 
 
 def mask_tables(db: Database, policy: Policy, selection: Selection) -> MaskedDatabase:
-    """Mask every present mask target and flag the root table.
+    """Mask every mask target and flag the root table.
 
     Tables keep marker columns (:data:`masking.MATCHED`,
     :data:`masking.FLAGGED`) so that a writer can count them in passing.
     """
-    ids, bc = representative_ids(selection, policy)
+    require_mask_targets(db, policy)
+    ids = mk.identities(selection.reps)
     out = {}
     for rule in policy.masks:
-        if rule.table not in db:
-            continue
-        masked = mk.mask_with_marker(db[rule.table], ids, rule, bc)
+        masked = mk.mask_with_marker(db[rule.table], ids, rule)
         if rule.table.lower() == policy.root_table.lower():
             masked = mk.flag_with_marker(masked, selection.keep, policy)
         else:
@@ -78,7 +74,7 @@ def mask_tables(db: Database, policy: Policy, selection: Selection) -> MaskedDat
     if policy.root_table in db and not any(t.lower() == policy.root_table.lower() for t in out):
         flagged = mk.flag_with_marker(db[policy.root_table], selection.keep, policy)
         out[db.stored_name(policy.root_table)] = flagged.withColumn(mk.MATCHED, F.lit(False))
-    return MaskedDatabase(out, selection, ids, bc)
+    return MaskedDatabase(out, selection, ids)
 
 
 def write_counted(df: DataFrame, path: str, name: str) -> dict:
@@ -107,21 +103,28 @@ def write_counted(df: DataFrame, path: str, name: str) -> dict:
 def mask_database(db: Database, policy: Policy, target: str, scratch: Scratch | None = None) -> DataFrame:
     """Run the mask-only job into ``target`` and return its report.
 
-    Writes every changed table to ``target/<table>``, the keep set to
-    ``target/_keep_set``, and last the report to ``target/_mask_report``.
-    Tables the policy does not change are not copied.
+    Writes every table to ``target/<table>``, masked or unchanged, the keep set
+    to ``target/_keep_set``, and last the report on the changed tables to
+    ``target/_mask_report``.
     """
     spark = db.spark
     if db.location is not None:
         refuse_overlap(spark, db.location, target)
+    require_mask_targets(db, policy)
     scratch = scratch or Scratch(spark)
     selection = run_selection(db, policy, scratch)
     masked = mask_tables(db, policy, selection)
     rows_in = {name: r["n"] for name, r in db_counts(db, list(masked.tables)).items()}
+
     def write(name: str, df: DataFrame):
         return lambda: write_counted(df, f"{target.rstrip('/')}/{name}", name)
 
+    def copy(name: str):
+        return lambda: db[name].write.mode("errorifexists").parquet(f"{target.rstrip('/')}/{name}")
+
     tasks = {name: write(name, df) for name, df in masked.tables.items()}
+    changed = {name.lower() for name in masked.tables}
+    tasks |= {name: copy(name) for name in db if name.lower() not in changed}
     tasks["_keep_set"] = lambda: selection.keep.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/_keep_set")
     results = run_concurrently(tasks)
     report = [dict(results[name], rows_in=rows_in[name]) for name in masked.tables]

@@ -107,3 +107,9 @@ def top_k_per_cohort(spark: SparkSession, location: str, k: int = 5) -> DataFram
     """The k most active candidates per practice and slot."""
     scored, _, _ = _scored(spark, location)
     return sel.top_k_per_cohort(scored, k)
+
+
+def select_by_visit_practice(spark: SparkSession, location: str) -> DataFrame:
+    """Representatives chosen among each practice's visitors, as if persons named no practice."""
+    db, policy = _inputs(spark, location)
+    return sel.select_representatives(db["person"].drop(policy.tenant_key), db["practice"], db["patient_encounter"], policy)

@@ -28,7 +28,7 @@ from carveout.sources.scratch import Scratch
 
 def scan_database(spark: SparkSession, location: str) -> DataFrame:
     """Every extract table checked against its declaration, with its size."""
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES, every_file=True)
     return dbs.table_sizes(db, [t for t in CLINIC_TABLES if t in db])
 
 
@@ -43,7 +43,7 @@ def snapshot_table(spark: SparkSession, location: str) -> DataFrame:
 
 def write_database(spark: SparkSession, location: str) -> DataFrame:
     """Every extract table copied unchanged to a separate target; sizes read back."""
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     written = dbs.write_database(db, Scratch(spark).table_path("copy"), [t for t in CLINIC_TABLES if t in db])
     return dbs.table_sizes(written)
 
@@ -56,9 +56,9 @@ def compact_table(spark: SparkSession, location: str, target_file_bytes: int = 1
 
 def strip_database(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The full strip run into a fresh target; returns its report."""
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     scratch = Scratch(spark)
-    return run_strip(db, clinic_policy(), scratch.table_path("stripped"), as_of, scratch)
+    return run_strip(db, clinic_policy().restricted_to(set(db)), scratch.table_path("stripped"), as_of, scratch)
 
 
 def strip_target_orphans(spark: SparkSession, location: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -68,10 +68,10 @@ def strip_target_orphans(spark: SparkSession, location: str, as_of: dt.datetime
     encounter keys of tables the encounter pass skips because they carry a
     person key) show what a test copy still points at.
     """
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     scratch = Scratch(spark)
     target = scratch.table_path("stripped")
-    run_strip(db, clinic_policy(), target, as_of, scratch).collect()
+    run_strip(db, clinic_policy().restricted_to(set(db)), target, as_of, scratch).collect()
     written = dbs.scan_database(spark, target, {e.child for e in CLINIC_EDGES} | {e.parent for e in CLINIC_EDGES})
     return sb.referential_orphans({n: written[n] for n in written}, CLINIC_EDGES)
 
@@ -84,9 +84,9 @@ def kept_rows_by_practice(spark: SparkSession, location: str, as_of: dt.datetime
     count per task, all in one job.
     """
     policy = clinic_policy()
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     scratch = Scratch(spark)
-    plan = plan_strip(db, policy, as_of, scratch)
+    plan = plan_strip(db, policy.restricted_to(set(db)), as_of, scratch)
     key = policy.tenant_key
     parts = [
         tp.df.groupBy(F.rtrim(F.col(key)).alias("practice_id"))
@@ -101,7 +101,7 @@ def kept_rows_by_practice(spark: SparkSession, location: str, as_of: dt.datetime
 def estimate_kept_rows(spark: SparkSession, location: str, fraction: float = 0.1) -> DataFrame:
     """Rough surviving rows per table a strip run cuts, from sampled keys."""
     policy = clinic_policy()
-    db = open_extract(spark, location)
+    db = open_extract(spark, location, CLINIC_TABLES)
     tests = subset_table_tests(db, policy)
     keep = run_selection(db, policy, Scratch(spark)).keep
     return est.estimate_kept_rows(

@@ -6,20 +6,23 @@ and person pass), and each later pass's parent key set, frozen when that pass
 starts. Every table is then read once, in the job that writes it.
 
 Writing goes through a staging folder per run. A table appears under
-``target/<table>`` only by a rename once its write job has committed, with its
-row count beside it, and the report is written last. So a target holds only
-complete tables, a run that stopped can be resumed by writing the missing
-ones, and a target with a report is complete. Staging folders of a run that
-died are never reused or deleted by later runs.
+``target/<table>`` by a rename once its write job has committed. A marker beside
+the tables, written after the rename, names its files and rows; where a store
+copies instead of renaming, a table without a valid marker may be partial, so a
+resumed run sets it aside and writes it again. The report is written last, so a
+target with a report is complete. Nothing that an earlier run left is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
@@ -30,15 +33,15 @@ from carveout.operators import cleanup as cl
 from carveout.operators import masking as mk
 from carveout.operators import subset as sb
 from carveout.plans.extract import run_selection
-from carveout.plans.mask_run import mask_tables
-from carveout.policy import KeyRule, Policy
+from carveout.plans.mask_run import mask_tables, require_mask_targets
+from carveout.policy import KeyRule, Policy, policy_to_json
 from carveout.sources import fs
 from carveout.sources.database import Database, list_tables, refuse_overlap, run_concurrently, table_sizes
 from carveout.sources.scratch import Scratch
 
 REPORT = "_strip_report"
 RUN_MARKER = "_strip_run"
-ROWS_FILE = "_carveout_rows"
+COMMITTED = "_committed"
 
 REPORT_SCHEMA = StructType(
     [
@@ -70,6 +73,8 @@ class StripPlan:
     tables: dict[str, TablePlan]
     omitted: list[str]
     keep: DataFrame
+    reps: DataFrame
+    policy: Policy
 
 
 @dataclass
@@ -163,7 +168,7 @@ def subset_table_tests(
 
 def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratch) -> StripPlan:
     """Build every output table's plan; writes only the selection and key sets."""
-    policy = policy.restricted_to(set(db))
+    require_mask_targets(db, policy)
     inv = read_inventory(db, policy, as_of)
     omitted = [n for n in db if inv is not None and n.lower().rstrip() in inv.backups]
     names = [n for n in db if n.lower() != policy.catalog_table.lower() and n not in omitted]
@@ -224,7 +229,7 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
             out,
             [(r.pass_no, c) for r, c in tests[n]] if n in cut_tables else [],
         )
-    return StripPlan(db, as_of, tables, omitted, selection.keep)
+    return StripPlan(db, as_of, tables, omitted, selection.keep, selection.reps, policy)
 
 
 def _apply_passes(state: dict, cut_tables: list[str], tests: dict, policy: Policy, names: list[str], keys_for) -> dict:
@@ -265,11 +270,19 @@ def finished_tables(spark: SparkSession, target: str) -> dict[str, int]:
     """Tables already committed in ``target`` with their row counts."""
     out = {}
     for name, is_dir, _ in fs.children(spark, target):
-        if is_dir and not name.startswith(("_", ".")) and fs.exists(spark, f"{target}/{name}/{ROWS_FILE}"):
-            out[name] = int(fs.read_text(spark, f"{target}/{name}/{ROWS_FILE}").strip())
+        marker = f"{target}/{COMMITTED}/{name}"
+        if is_dir and not name.startswith(("_", ".")) and fs.exists(spark, marker):
+            rows, _, files = fs.read_text(spark, marker).strip().partition("\n")
+            if files == _files(spark, f"{target}/{name}"):
+                out[name] = int(rows)
     return out
 
 
+def _files(spark: SparkSession, path: str) -> str:
+    """Names and sizes of a written table's files."""
+    return "\n".join(f"{name} {size}" for name, is_dir, size in sorted(fs.children(spark, path)) if not is_dir and not name.startswith("."))
+
+
 def source_fingerprint(db: Database) -> str:
     """Sizes and modification times of the source tables' files."""
     if db.location is None:
@@ -278,15 +291,16 @@ def source_fingerprint(db: Database) -> str:
     return ";".join(f"{n}={fs.fingerprint(db.spark, paths[n])}" for n in sorted(db) if n in paths)
 
 
-def _check_marker(db: Database, target: str, as_of: dt.datetime) -> None:
-    """Record the run's time and source, or check them when resuming.
+def _check_marker(db: Database, target: str, as_of: dt.datetime, policy: Policy) -> None:
+    """Record the run's time, source and policy, or check them when resuming.
 
     A resumed run recomputes the selection, which is only the same selection
-    when the source and ``as_of`` are unchanged; otherwise it refuses.
+    when all three are unchanged; otherwise it refuses.
     """
     spark = db.spark
     marker = f"{target}/{RUN_MARKER}"
-    stamp = f"as_of={as_of.isoformat(sep=' ')}\nsource={source_fingerprint(db)}"
+    digest = hashlib.sha256(policy_to_json(policy).encode()).hexdigest()
+    stamp = f"as_of={as_of.isoformat(sep=' ')}\nsource={source_fingerprint(db)}\npolicy={digest}"
     if fs.exists(spark, marker):
         found = fs.read_text(spark, marker).strip()
         if found != stamp:
@@ -302,11 +316,16 @@ def _write_table(spark: SparkSession, df: DataFrame, stage: str, final: str) ->
     obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(stage)
     n = int(obs.get["n"])
-    fs.write_text(spark, f"{stage}/{ROWS_FILE}", f"{n}\n")
-    if fs.exists(spark, final):
-        raise FileExistsError(f"{final} exists but was not committed by a strip run; remove it and resume")
+    target, _, name = final.rpartition("/")
+    fs.mkdirs(spark, f"{target}/{COMMITTED}")
+    for left in (final, f"{target}/{COMMITTED}/{name}"):  # of a run that died before it committed the table
+        if fs.exists(spark, left):
+            aside = f"{target}/_unfinished/{uuid.uuid4().hex[:12]}"
+            fs.mkdirs(spark, aside)
+            fs.rename(spark, left, f"{aside}/{name}")
     if not fs.rename(spark, stage, final):
         raise OSError(f"could not move {stage} to {final}")
+    fs.write_text(spark, f"{target}/{COMMITTED}/{name}", f"{n}\n{_files(spark, final)}")
     return n
 
 
@@ -325,11 +344,11 @@ def execute_strip(
     target = target.rstrip("/")
     if db.location is not None:
         refuse_overlap(spark, db.location, target)
-    if fs.exists(spark, f"{target}/{REPORT}"):
-        return spark.read.parquet(f"{target}/{REPORT}")
     if not fs.exists(spark, target):
         fs.mkdirs(spark, target)
-    _check_marker(db, target, plan.as_of)
+    _check_marker(db, target, plan.as_of, plan.policy)
+    if fs.exists(spark, f"{target}/{REPORT}"):
+        return spark.read.parquet(f"{target}/{REPORT}")
     done = finished_tables(spark, target)
     staging = f"{target}/_staging"
     staging_is_ours = not fs.exists(spark, staging)
@@ -368,6 +387,7 @@ def strip_database(
     if db.location is not None:
         refuse_overlap(db.spark, db.location, target)
     if fs.exists(db.spark, f"{target.rstrip('/')}/{REPORT}"):
+        _check_marker(db, target.rstrip("/"), as_of, policy)
         return db.spark.read.parquet(f"{target.rstrip('/')}/{REPORT}")
     own = scratch is None
     scratch = scratch or Scratch(db.spark)
@@ -391,6 +411,39 @@ def resume_strip_run(
     return strip_database(db, policy, target, as_of, scratch)
 
 
+OUTCOMES = "_outcomes"
+
+
+def strip_with_outcomes(db: Database, policy: Policy, target: str, as_of: dt.datetime, scratch: Scratch) -> DataFrame:
+    """A strip run that reports what became of every table, those left out included.
+
+    Adds the written rows that carry a representative's fake identity, counted
+    in the target. The report is written last.
+    """
+    spark, target = db.spark, target.rstrip("/")
+    if db.location is not None:
+        refuse_overlap(spark, db.location, target)
+    plan = plan_strip(db, policy, as_of, scratch)
+    execute_strip(plan, target, write_report=False)
+    done = finished_tables(spark, target)
+    names = [*plan.tables, *plan.omitted]
+    rows_in = {r["table_name"]: int(r["row_count"]) for r in table_sizes(db, names).collect()}
+    reps = sb.parent_keys(plan.reps, "person_id")
+    counts = [
+        sb.semi_join(spark.read.parquet(f"{target}/{db.stored_name(m.table)}"), m.key, reps)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(db.stored_name(m.table)).alias("t"), "n")
+        for m in policy.masks
+    ]
+    masked = {r["t"]: int(r["n"]) for r in reduce(DataFrame.unionByName, counts).collect()}
+    seeded = {s.table.lower() for s in policy.seeds}
+    rows = [(n, "seeded" if n.lower() in seeded else t.action, rows_in[n], done[n], masked.get(n, 0), len(t.df.columns)) for n, t in plan.tables.items()]
+    rows += [(n, "omitted", rows_in[n], 0, 0, 0) for n in plan.omitted]
+    schema = StructType.fromDDL("table_name string, action string, rows_in bigint, rows_out bigint, rows_masked bigint, columns_out int")
+    literal_frame(spark, rows, schema).coalesce(1).write.mode("errorifexists").parquet(f"{target}/{OUTCOMES}")
+    return spark.read.parquet(f"{target}/{OUTCOMES}")
+
+
 # Input checks.
 
 VALIDATION_SCHEMA = StructType(
@@ -416,16 +469,25 @@ def required_tables(policy: Policy) -> list[tuple[str, str]]:
     return pairs
 
 
+def _readable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a Parquet table; an empty folder or another format does not."""
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except (PySparkException, Py4JJavaError):
+        return False
+
+
 def validate_inputs(spark: SparkSession, location: str, policy: Policy, target: str | None = None) -> DataFrame:
     """Before any write: is every table the policy needs present?
 
     A missing parent or mask target is an error; any other missing table is
-    skipped. Only the folder listing is read. A target overlapping the
+    skipped. A table is present if its Parquet footer can be read. A target overlapping the
     source is refused.
     """
     if target is not None:
         refuse_overlap(spark, location, target)
-    present = {n.lower() for n in list_tables(spark, location)}
+    needed = {table.lower() for table, _ in required_tables(policy)}
+    present = {n.lower() for n, path in list_tables(spark, location).items() if n.lower() in needed and _readable(spark, path)}
     rows = []
     for table, role in required_tables(policy):
         ok = table.lower() in present

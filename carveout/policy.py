@@ -149,9 +149,8 @@ class Policy:
     generated_columns: tuple[str, ...] = ("row_timestamp",)
     backup_rule: BackupRule | None = None
     catalog_table: str = "catalog_columns"
-    # Largest row count of the representatives that is broadcast to every
-    # task when masking; larger sets are shuffled instead.
-    broadcast_max_rows: int = 2_000_000
+    # First name in the root table, carried into the keep set for pinned records.
+    given_name: str = "first_name"
 
     def mask_targets(self) -> tuple[str, ...]:
         return tuple(m.table for m in self.masks)

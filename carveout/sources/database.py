@@ -13,6 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -108,6 +110,7 @@ def scan_database(
     tables: Iterable[str] | None = None,
     declared: Mapping[str, StructType] | None = None,
     fmt: str = "parquet",
+    every_file: bool = False,
 ) -> Database:
     """Read whole tables by name from a folder.
 
@@ -123,7 +126,10 @@ def scan_database(
 
     def read(name: str) -> Callable[[], DataFrame]:
         def run() -> DataFrame:
-            df = spark.read.format(fmt).load(found[name])
+            try:
+                df = spark.read.format(fmt).option("mergeSchema", every_file).load(found[name])
+            except (PySparkException, Py4JJavaError) as e:
+                raise SchemaMismatch(f"the files of table {name!r} at {found[name]} have different schemas") from e
             schema = decl.get(name.lower())
             if schema is not None and not _same_shape(df.schema, schema):
                 raise SchemaMismatch(

@@ -6,8 +6,7 @@ re-executed per consumer) and gives the planner its real size, so a join can
 broadcast it only when the file statistics show that it is small.
 
 The folder is the one the cluster names in ``spark.checkpoint.dir``; a
-machine-local temporary folder would not be visible to other executors. Tests
-set the option themselves when it is unset.
+machine-local temporary folder would not be visible to other executors.
 """
 
 from __future__ import annotations
@@ -58,8 +57,3 @@ class Scratch:
     def cleanup(self) -> None:
         if fs.exists(self.spark, self.path):
             fs.delete_own(self.spark, self.path)
-
-
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Materialize into a fresh run folder (see :class:`Scratch`)."""
-    return Scratch(spark).materialize(df, name)

@@ -8,6 +8,8 @@ every micro-batch of the stream's life uses the same set.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carveout.operators import masking as mk
@@ -25,9 +27,14 @@ SELECTION_TABLES = ("practice", "person", "patient_encounter")
 
 def _once(spark: SparkSession, path: str, compute) -> DataFrame:
     """The frame stored at ``path``, computing and storing it on first use."""
-    if fs.exists(spark, path):
-        return spark.read.parquet(path)
-    return snapshot_table(spark, compute(), path)
+    marker = f"{path}.stored"
+    if fs.exists(spark, marker):
+        return spark.read.parquet(fs.read_text(spark, marker).strip())
+    # A start that died while storing leaves no marker; the next one stores anew.
+    fresh = f"{path}-{uuid.uuid4().hex[:12]}"
+    stored = snapshot_table(spark, compute(), fresh)
+    fs.write_text(spark, marker, fresh)
+    return stored
 
 
 def refresh_encounters(spark: SparkSession, location: str, landing: str, target: str, checkpoint: str) -> DataFrame:
@@ -57,8 +64,7 @@ def refresh_appointments(spark: SparkSession, location: str, landing: str, targe
 
     stored = _once(spark, f"{checkpoint.rstrip('/')}_representatives", reps)
     ids = mk.identities(stored)
-    broadcast = stored.count() <= policy.broadcast_max_rows
     rule = next(m for m in policy.masks if m.table == "appointments")
-    query = mask_stream(spark, landing, declared_schema("appointments"), ids, rule, target, checkpoint, broadcast)
+    query = mask_stream(spark, landing, declared_schema("appointments"), ids, rule, target, checkpoint)
     drain(query)
     return spark.read.parquet(target)

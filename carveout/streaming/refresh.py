@@ -23,11 +23,10 @@ from carveout.operators import subset as sb
 from carveout.policy import MaskRule
 
 
-def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landing(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files of a landing folder, oldest first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .parquet(landing)
     )
@@ -53,7 +52,6 @@ def subset_stream(
     keep_keys: DataFrame,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Append to ``target`` the landed rows whose ``key`` is in the keep set.
 
@@ -61,7 +59,7 @@ def subset_stream(
     unknown key are dropped, repeated rows stay repeated. The query processes
     everything landed so far and stops; start it again to pick up new files.
     """
-    rows = read_landing(spark, landing, schema, files_per_batch)
+    rows = read_landing(spark, landing, schema)
     return _append(sb.semi_join(rows, key, keep_keys), target, checkpoint, "subset_stream")
 
 
@@ -73,16 +71,14 @@ def mask_stream(
     rule: MaskRule,
     target: str,
     checkpoint: str,
-    broadcast: bool = True,
-    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Append to ``target`` the landed rows with representatives masked.
 
     ``ids`` are the representatives from :func:`masking.identities`; every
     landed row is emitted once, masked or unchanged.
     """
-    rows = read_landing(spark, landing, schema, files_per_batch)
-    return _append(mk.mask_table(rows, ids, rule, broadcast), target, checkpoint, "mask_stream")
+    rows = read_landing(spark, landing, schema)
+    return _append(mk.mask_table(rows, ids, rule), target, checkpoint, "mask_stream")
 
 
 def drain(query: StreamingQuery) -> None:

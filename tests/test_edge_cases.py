@@ -105,5 +105,6 @@ def test_invalid_dates_never_fit(spark):
     df = spark.createDataFrame(
         [(d,) for d in ["", "UNKNOWN", "00000000", "19650230", "1975-03-02", "2031O101", None, " 19700101"]], "d string"
     )
-    out = df.select(F.size(sel.fitting_slots(policy, "d", F.lit("M"))).alias("n")).collect()
-    assert all(r.n == 0 for r in out)
+    practice = spark.createDataFrame([("0001",)], "practice_id string")
+    person = df.select(F.lit("P1").alias("person_id"), F.lit("0001").alias("practice_id"), F.col("d").alias("date_of_birth"), F.lit("M").alias("sex"))
+    assert sel.assign_cohorts(person, practice, policy).count() == 0

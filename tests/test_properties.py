@@ -118,7 +118,7 @@ def test_shuffle_paths_give_the_same_results(spark, sf001):
     assert masked_a == sorted(tuple(r) for r in mask_jobs.mask_claims(spark, sf001).collect())
 
 
-def test_mask_without_broadcast_matches(spark, sf001):
+def test_mask_consistency_finds_damaged_rows(spark, sf001):
     from carveout.plans.clinic import clinic_policy
     from carveout.plans.extract import open_extract, run_selection
     from carveout.sources.scratch import Scratch
@@ -128,9 +128,11 @@ def test_mask_without_broadcast_matches(spark, sf001):
     s = run_selection(db, policy, Scratch(spark))
     rule = next(m for m in policy.masks if m.table == "claims")
     ids = mk.identities(s.reps)
-    a = mk.mask_table(db["claims"], ids, rule, broadcast=True)
-    b = mk.mask_table(db["claims"], ids, rule, broadcast=False)
-    assert sorted(a.collect()) == sorted(b.collect())
+    marked = mk.mask_with_marker(db["claims"], ids, rule)
+    hurt = [marked.where(F.col(mk.MATCHED) == hit).agg(F.min("claim_id")).first()[0] for hit in (True, False)]
+    damaged = marked.drop(mk.MATCHED).withColumn("patient_last_name", F.when(F.col("claim_id").isin(hurt), None).otherwise(F.col("patient_last_name")))
+    row = mk.mask_consistency(db["claims"], damaged, ids, rule, "claim_id", "claims").first()
+    assert row.rows_wrong == 2 and row.rows_masked == marked.where(mk.MATCHED).count()
 
 
 def test_hot_key_semi_join_is_split_and_exact(spark, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from conftest import assert_same_rows, duck
@@ -17,11 +18,14 @@ from carveout.plans import store_jobs as J
 from carveout.plans import strip_sql as S
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract
-from carveout.plans.strip_run import REPORT, execute_strip, plan_strip, strip_database
+from carveout.plans.mask_run import mask_database
+from carveout.plans.strip_run import REPORT, execute_strip, plan_strip, strip_database, validate_inputs
 from carveout.sources import database as dbs
+from carveout.sources.schemas import CLINIC_TABLES
 from carveout.sources.scratch import Scratch
 
 AS_OF = dt.datetime(2024, 1, 1, 10, 0, 0)
+PRESET = clinic_policy().restricted_to(set(CLINIC_TABLES))
 
 
 @pytest.mark.parametrize(
@@ -56,9 +60,9 @@ def _checksum(df):
 
 
 def test_strip_writes_masked_cut_tables(spark, sf001):
-    db = open_extract(spark, sf001)
+    db = open_extract(spark, sf001, CLINIC_TABLES)
     target = Scratch(spark).table_path("strip_check")
-    report = strip_database(db, clinic_policy(), target, AS_OF)
+    report = strip_database(db, PRESET, target, AS_OF)
     assert report.count() == 11
     con = duck(sf001)
     person = spark.read.parquet(f"{target}/person")
@@ -79,16 +83,16 @@ def test_strip_writes_masked_cut_tables(spark, sf001):
 
 
 def test_strip_refuses_overlapping_target(spark, sf001):
-    db = open_extract(spark, sf001)
+    db = open_extract(spark, sf001, CLINIC_TABLES)
     with pytest.raises(ValueError):
-        strip_database(db, clinic_policy(), sf001 + "/inner", AS_OF)
+        strip_database(db, PRESET, sf001 + "/inner", AS_OF)
     with pytest.raises(ValueError):
-        strip_database(db, clinic_policy(), os.path.dirname(sf001), AS_OF)
+        strip_database(db, PRESET, os.path.dirname(sf001), AS_OF)
 
 
 def test_resume_after_partial_run_equals_full_run(spark, sf001):
-    db = open_extract(spark, sf001)
-    policy = clinic_policy()
+    db = open_extract(spark, sf001, CLINIC_TABLES)
+    policy = PRESET
     full_target = Scratch(spark).table_path("full")
     full = {tuple(r) for r in strip_database(db, policy, full_target, AS_OF).collect()}
     part_target = Scratch(spark).table_path("partial")
@@ -108,8 +112,8 @@ def test_resume_after_partial_run_equals_full_run(spark, sf001):
 
 
 def test_resume_refuses_other_inputs(spark, sf001):
-    db = open_extract(spark, sf001)
-    policy = clinic_policy()
+    db = open_extract(spark, sf001, CLINIC_TABLES)
+    policy = PRESET
     target = Scratch(spark).table_path("other_inputs")
     plan = plan_strip(db, policy, AS_OF, Scratch(spark))
     execute_strip(plan, target, only=list(plan.tables)[:2])
@@ -130,6 +134,22 @@ def test_scan_rejects_drifted_schema(spark, tmp_path):
         open_extract(spark, str(tmp_path), ("practice",))
 
 
+def test_scan_finds_drift_in_a_later_file(spark, sf001, tmp_path):
+    practice = spark.read.parquet(f"{sf001}/practice.parquet")
+    for name, drifted in (("extra", practice.withColumn("note", F.lit("x"))), ("retyped", practice.withColumn("delete_ind", F.lit(1)))):
+        path = str(tmp_path / name / "practice.parquet")
+        practice.write.parquet(path)
+        drifted.write.mode("append").parquet(path)
+        with pytest.raises(dbs.SchemaMismatch, match="practice"):
+            open_extract(spark, str(tmp_path / name), every_file=True)
+
+
+def test_empty_folder_is_no_table(spark, tmp_path):
+    (tmp_path / "patient").mkdir()
+    found = {r.table_name: r.present for r in validate_inputs(spark, str(tmp_path), clinic_policy()).collect()}
+    assert found["patient"] is False
+
+
 def test_compact_writes_similar_files(spark, sf001):
     db = open_extract(spark, sf001, ("patient_encounter",))
     path = Scratch(spark).table_path("compact_small")
@@ -169,7 +189,7 @@ def test_source_is_unchanged_by_a_run(spark, sf001):
 def test_command_line_strip(spark, sf001, tmp_path):
     from carveout.__main__ import main
 
-    main(["strip", "--source", sf001, "--target", str(tmp_path / "out"), "--as-of", "2024-01-01T10:00:00"])
+    main(["strip", "--source", sf001, "--target", str(tmp_path / "out"), "--as-of", "2024-01-01T10:00:00", "--tables", ",".join(CLINIC_TABLES)])
     report = spark.read.parquet(str(tmp_path / "out" / REPORT))
     assert report.count() == 11
     assert not os.path.exists(tmp_path / "out" / "_staging")
@@ -180,58 +200,55 @@ def test_cut_tables_are_written_as_few_files(spark, sf001, tmp_path):
     src = tmp_path / "split"
     for t in ("practice", "person", "patient_encounter", "claims", "transactions", "trans_detail", "catalog_columns"):
         spark.read.parquet(f"{sf001}/{t}.parquet").repartition(16).write.parquet(str(src / f"{t}.parquet"))
-    db = open_extract(spark, str(src), ("practice", "person", "patient_encounter", "claims", "transactions", "trans_detail", "catalog_columns"))
+    db = open_extract(spark, str(src))
     target = tmp_path / "out"
-    report = {r.table_name: r for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
+    report = {r.table_name: r for r in strip_database(db, PRESET.restricted_to(set(db)), str(target), AS_OF).collect()}
     for name in ("person", "patient_encounter", "claims", "trans_detail"):
         assert report[name].action == "subset"
         files = [f for f in os.listdir(target / name) if f.endswith(".parquet")]
         assert 1 <= len(files) <= 2, (name, len(files))
 
 
-def test_strip_empties_and_seeds_settings_table(spark, sf001, tmp_path):
-    import shutil
-
-    src = tmp_path / "with_settings"
-    src.mkdir()
-    for name in os.listdir(sf001):
-        if name.endswith(".parquet"):
-            shutil.copy(os.path.join(sf001, name), src / name)
-    # Made-up settings rows standing in for a prescribing-module table.
-    spark.createDataFrame(
-        [("OLD_KEY", "old", 7, 7, dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 1))],
-        "config_id string, config_value string, created_by int, modified_by int, "
-        "create_timestamp timestamp_ntz, modify_timestamp timestamp_ntz",
-    ).write.parquet(str(src / "surescripts_config.parquet"))
-    names = [n[:-8] for n in os.listdir(src) if n.endswith(".parquet")]
-    db = open_extract(spark, str(src), names)
-    target = tmp_path / "out"
-    report = {r.table_name: r for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
-    assert report["surescripts_config"].action == "emptied"
+def test_strip_empties_seeds_and_leaves_copies_out(spark, sf001, tmp_path):
+    db = open_extract(spark, sf001, (*CLINIC_TABLES, "surescripts_config", "person_bak"))
+    report = {r.table_name: r for r in strip_database(db, PRESET, str(tmp_path / "out"), AS_OF).collect()}
     assert report["surescripts_config"].rows_out == 1
-    rows = spark.read.parquet(str(target / "surescripts_config")).collect()
-    assert [(r.config_id, r.config_value, r.created_by, r.modified_by) for r in rows] == [
-        ("PDR_LAST_FILE_DATE_TIME", "2026-09-26 10:00:00", 0, 0)
-    ]
-    assert rows[0].create_timestamp == AS_OF
-
-
-def test_strip_leaves_backup_copies_out(spark, sf001, tmp_path):
-    import shutil
-
-    src = tmp_path / "with_backup"
-    src.mkdir()
-    for name in os.listdir(sf001):
+    rows = spark.read.parquet(str(tmp_path / "out" / "surescripts_config")).collect()
+    assert [(r.config_id, r.config_value, r.created_by, r.create_timestamp) for r in rows] == [("PDR_LAST_FILE_DATE_TIME", "2026-09-26 10:00:00", 0, AS_OF)]
+    assert "person" in report and "person_bak" not in report
+    assert not os.path.exists(tmp_path / "out" / "person_bak")
+
+
+def test_missing_mask_target_stops_before_any_write(spark, sf001, tmp_path):
+    db = open_extract(spark, sf001, CLINIC_TABLES)
+    for run in (lambda: strip_database(db, clinic_policy(), str(tmp_path / "out"), AS_OF), lambda: mask_database(db, clinic_policy(), str(tmp_path / "out"))):
+        with pytest.raises(KeyError, match="lab_results_p"):
+            run()
+    assert not os.path.exists(tmp_path / "out")
+
+
+def test_mask_only_run_copies_unchanged_tables(spark, sf001, tmp_path):
+    db = open_extract(spark, sf001, CLINIC_TABLES)
+    mask_database(db, PRESET, str(tmp_path / "out"))
+    for name in CLINIC_TABLES:
+        written = spark.read.parquet(str(tmp_path / "out" / name))
+        assert written.count() == db[name].count()
+        if name not in ("person", "appointments", "claims"):
+            assert _checksum(written) == _checksum(db[name])
+
+
+def test_resume_rewrites_damaged_tables_and_refuses_other_policies(spark, sf001, tmp_path):
+    db, target = open_extract(spark, sf001, CLINIC_TABLES), str(tmp_path / "out")
+    plan = plan_strip(db, PRESET, AS_OF, Scratch(spark))
+    execute_strip(plan, target, only=["claims", "practice"])
+    whole = _checksum(spark.read.parquet(f"{target}/claims"))
+    for name in os.listdir(f"{target}/claims"):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(sf001, name), src / name)
-    # A made-up leftover copy; the inventory lists person_bak as a user table.
-    spark.createDataFrame([("X", "Old")], "person_id string, last_name string").write.parquet(
-        str(src / "person_bak.parquet")
-    )
-    names = [n[:-8] for n in os.listdir(src) if n.endswith(".parquet")]
-    db = open_extract(spark, str(src), names)
-    target = tmp_path / "out"
-    report = {r.table_name for r in strip_database(db, clinic_policy(), str(target), AS_OF).collect()}
-    assert "person_bak" not in report
-    assert not os.path.exists(target / "person_bak")
-    assert "person" in report
+            os.replace(f"{target}/claims/{name}", tmp_path / name)
+    other = replace(PRESET, emptied_tables=())
+    with pytest.raises(ValueError, match="different inputs"):
+        strip_database(db, other, target, AS_OF)
+    report = strip_database(db, PRESET, target, AS_OF)
+    assert report.count() == 11 and _checksum(spark.read.parquet(f"{target}/claims")) == whole
+    with pytest.raises(ValueError, match="different inputs"):
+        strip_database(db, other, target, AS_OF)
