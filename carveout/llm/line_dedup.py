@@ -9,7 +9,11 @@ one segment unchanged, shifted by no more than the difference in length. So
    its own substrings of the lengths and at the positions where a segment of a
    line up to ``edits`` shorter can stand;
 3. the lines that meet are verified by edit distance, within a band as wide as
-   the threshold.
+   the threshold;
+4. where more than ``CROWD`` lines share a segment, comparing them all would grow
+   with the square of their number. For one edit they are grouped instead by
+   what is left of them without one character: lines that are equal but for the
+   same character, or equal once it is gone, meet there and need no pairs.
 
 A line goes if an earlier line (smaller document id, or earlier in the same
 document) is equal or within the edits. Lines shorter than ``SHORTEST``
@@ -37,6 +41,9 @@ EDITS = 1
 SHORTEST = 20
 """Characters from which a line may differ from its repeat."""
 
+CROWD = 30
+"""Most lines that are compared in pairs because they share a segment."""
+
 
 def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last segments take the remainder."""
@@ -77,23 +84,51 @@ def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
 def _lines(texts: DataFrame) -> DataFrame:
     """``hash``, ``id``, ``number`` and ``line`` of every line that is more than spaces."""
     split = texts.select("id", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).where("trim(line) != ''")
-    return split.select(F.xxhash64("line").alias("hash"), "id", "number", "line")
+    return split.select(F.xxhash64("line").alias("hash"), "id", "number", "line", F.length("line").alias("size"))
 
 
-def _met(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of distinct lines, by hash, where one finds a segment of the other."""
-    line, size = F.col("line"), F.length("line")
+def _close(lines: DataFrame, edits: int) -> DataFrame:
+    """``key``, ``hash`` and ``indexed`` of the distinct lines that share a segment with another."""
+    line, size = F.col("line"), F.col("size")
     own, sought = _index_keys(line, size, edits), F.array_compact(F.array(*_probe_keys(line, size, edits)))
     keyed = lines.where(size >= SHORTEST).select("hash", F.array(*own).alias("own"), F.explode(F.array_distinct(sought)).alias("key"))
     keyed = keyed.select("hash", "key", F.array_contains("own", F.col("key")).alias("indexed"))
     # A line finds itself; only keys that a second line has too are worth a join.
     shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
-    close = keyed.join(shared, "key").distinct()
+    return keyed.join(shared, "key").distinct()
+
+
+def _pairs(close: DataFrame) -> DataFrame:
+    """Pairs of lines, by hash, where one finds a segment of the other."""
     other = close.where("indexed").select("key", F.col("hash").alias("other"))
     met = close.select("key", "hash").join(other, "key").where("hash != other")
     return met.select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct()
 
 
+def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame:
+    """The later line of every pair within the edits."""
+    one, two = (known.select(F.col("hash").alias(n), F.struct("first", "line").alias(f"line_{n}")) for n in ("one", "two"))
+    near = pairs.join(one, "one").join(two, "two").where(F.levenshtein("line_one.line", "line_two.line", edits) >= 0)
+    return near.select(F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one")).alias("hash"))
+
+
+def _later_in_crowds(known: DataFrame, scratch: Scratch) -> DataFrame:
+    """Lines within one edit of an earlier one, found without pairs.
+
+    Every line is hashed without each of its characters. Lines with the same
+    rest at the same position differ in that character only; a line that equals
+    another's rest lacks one character of it.
+    """
+    at = known.select("hash", "first", "line", F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at"))
+    rest = F.xxhash64(F.concat(F.expr("left(line, at - 1)"), F.expr("substring(line, at + 1)")))
+    without = scratch.materialize(at.select("hash", "first", "at", rest.alias("rest")), "rests")
+    earliest = without.groupBy("at", "rest").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    changed = without.join(earliest, ["at", "rest"]).where("earliest < first").select("hash")
+    shorter = known.select(F.col("hash").alias("rest"), F.col("first").alias("short_first"))
+    met = without.join(shorter, "rest")
+    return changed.unionByName(met.select(F.when(F.col("short_first") < F.col("first"), F.col("hash")).otherwise(F.col("rest")).alias("hash")))
+
+
 def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> DataFrame:
     """``id`` and ``gone``: the numbers of each document's lines that repeat earlier ones.
 
@@ -103,16 +138,19 @@ def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> Da
     lines = _lines(texts)
     place = F.struct("id", "number")
     firsts = scratch.materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
-    pairs = scratch.materialize(_met(lines, edits), "pairs")
+    close = scratch.materialize(_close(lines, edits), "close")
+    crowds = close.groupBy("key").agg(F.count_distinct("hash").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.select("key").limit(0)
+    crowds = scratch.materialize(crowds.select("key"), "crowds")
+    pairs = scratch.materialize(_pairs(close.join(crowds, "key", "left_anti")), "pairs")
+    crowded = close.join(crowds, "key", "left_semi").select("hash", F.lit(True).alias("crowded"))
 
     # The texts of the lines that met, fetched from their first places.
-    sought = pairs.select(F.explode(F.array("one", "two")).alias("hash")).distinct().join(firsts, "hash")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash")).alias("wanted"))
+    paired = pairs.select(F.explode(F.array("one", "two")).alias("hash"), F.lit(False).alias("crowded"))
+    sought = paired.unionByName(crowded).groupBy("hash").agg(F.max("crowded").alias("crowded")).join(firsts, "hash")
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    fetched = held.select("w.hash", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line"))
-    one, two = (fetched.select(F.col("hash").alias(n), F.struct("first", "line").alias(f"line_{n}")) for n in ("one", "two"))
-    near = pairs.join(one, "one").join(two, "two").where(F.levenshtein("line_one.line", "line_two.line", edits) >= 0)
-    later = near.select(F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one")).alias("hash")).distinct()
+    known = scratch.materialize(held.select("w.hash", "w.crowded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(known.where("crowded"), scratch)).distinct()
 
     changed = firsts.join(later.withColumn("near", F.lit(True)), "hash", "left").where("n > 1 or near").select("hash", "first", "near")
     gone = lines.select("hash", "id", "number").join(changed, "hash").where(F.col("near") | (place != F.col("first")))

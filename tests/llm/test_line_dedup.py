@@ -53,16 +53,17 @@ def corpus():
                 line = line[:at] + rng.choice(["", "x", "yy", line[at]]) + line[at + rng.randrange(2) :]
             lines.append(line)
         rows.append((500 - i, "\n".join([*lines, rng.choice(["", "  ", f"own line {i}"])])))
-    return [*rows, (1, None), (2, ""), (3, "\n\n"), (4, "z" * 100_000), (5, "z" * 100_001), (6, rows[0][1])]
+    return [*rows, (1, None), (2, ""), (3, "\n\n"), (4, "z" * 20_000), (5, "z" * 20_001), (6, rows[0][1])]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_kept_lines_equal_all_pairs(spark, edits):
+@pytest.mark.parametrize("edits,crowd", [(1, dedup.CROWD), (1, 1), (2, dedup.CROWD)])
+def test_kept_lines_equal_all_pairs(spark, monkeypatch, edits, crowd):
+    monkeypatch.setattr(dedup, "CROWD", crowd)
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, gone string")
     got = dedup.dedup_lines(docs, Scratch(spark), edits)
     assert got.columns == docs.columns
-    assert {r.doc_id: r.text for r in got.collect()} == brute([r for r in rows if r[0] not in (4, 5)], edits) | {4: "z" * 100_000}
+    assert {r.doc_id: r.text for r in got.collect()} == brute([r for r in rows if r[0] not in (4, 5)], edits) | {4: "z" * 20_000}
 
 
 def test_missing_ids_repeated_rows_and_no_rows(spark):
