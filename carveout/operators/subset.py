@@ -218,35 +218,23 @@ class Edge:
 def referential_orphans(tables: Mapping[str, DataFrame], edges: list[Edge]) -> DataFrame:
     """Per relationship: child rows with a NULL key and with an unmatched key.
 
-    Counts run as one job; every orphan count is one anti join, which the
-    planner broadcasts or shuffles (splitting skewed partitions) by size.
+    Each relationship is one pass over the child: its rows are counted by key,
+    which collapses hot keys before the shuffle, and the counts are joined to
+    the distinct parent keys. The NULL group gives the rows without a key.
     """
     parts = []
-    for i, e in enumerate(edges):
-        child = tables[e.child]
-        keys = parent_keys(tables[e.parent], e.parent_key)
-        nulls = child.agg(F.count_if(F.col(e.column).isNull()).alias("n")).select(
-            F.lit(i).alias("_i"), F.col("n").alias("null_rows"), F.lit(0).cast("bigint").alias("orphan_rows")
-        )
-        orphans = (
-            child.where(F.col(e.column).isNotNull())
-            .join(keys, key_norm(child[e.column]) == keys[PKEY], "left_anti")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(i).alias("_i"), F.lit(0).cast("bigint").alias("null_rows"), F.col("n").alias("orphan_rows"))
+    for e in edges:
+        parents = parent_keys(tables[e.parent], e.parent_key).distinct().withColumn("_found", F.lit(True))
+        counts = tables[e.child].groupBy(key_norm(e.column).alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+        joined = counts.join(parents, counts["_key"] == parents[PKEY], "left")
+        total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+        parts.append(
+            joined.agg(
+                total(F.col("_key").isNull()).alias("null_rows"),
+                total(F.col("_key").isNotNull() & F.col("_found").isNull()).alias("orphan_rows"),
+            ).select(F.lit(e.child).alias("child_table"), F.lit(e.column).alias("child_column"), F.lit(e.parent).alias("parent_table"), "null_rows", "orphan_rows")
         )
-        parts += [nulls, orphans]
-    spark = next(iter(tables.values())).sparkSession
-    names = literal_frame(
-        spark,
-        [(i, e.child, e.column, e.parent) for i, e in enumerate(edges)],
-        StructType.fromDDL("_i int, child_table string, child_column string, parent_table string"),
-    )
-    sums = reduce(DataFrame.unionByName, parts).groupBy("_i").agg(
-        F.sum("null_rows").cast("bigint").alias("null_rows"), F.sum("orphan_rows").cast("bigint").alias("orphan_rows")
-    )
-    return F.broadcast(names).join(sums, "_i").select(
-        "child_table", "child_column", "parent_table", "null_rows", "orphan_rows"
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def cut_round(
