@@ -30,7 +30,7 @@ columns are ignored by :func:`removed_passages` and kept by :func:`drop_repeats`
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -166,7 +166,7 @@ def drop_repeats(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> Data
     row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     found = docs.select(row, docs[key].alias("id")).join(ranges, "id", "left")
     words = F.array_remove(F.split("row.text", r"[\x20\x09-\x0D]+"), "")
-    outside: Callable = lambda word, i: ~F.exists("ranges", lambda r: (r["start"] <= i) & (i < r["stop"]))
+    outside = lambda word, i: ~F.exists("ranges", lambda r: (r["start"] <= i) & (i < r["stop"]))
     text = F.when(F.col("ranges").isNull(), F.col("row.text")).otherwise(F.array_join(F.filter(words, outside), " "))
     return found.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 

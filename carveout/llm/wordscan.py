@@ -49,7 +49,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(_lengths(batch.column(column)))
+        ends = np.cumsum(np.diff(_offsets(batch.column(column))))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
@@ -58,11 +58,6 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
             at = stop
 
 
-def _lengths(texts: pa.Array) -> np.ndarray:
-    offsets = _offsets(texts)
-    return np.diff(offsets)
-
-
 def _offsets(texts: pa.Array) -> np.ndarray:
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     kind = np.int64 if wide else np.int32
@@ -151,11 +146,6 @@ def windows(hashes: np.ndarray, length: int) -> np.ndarray:
         power = combine(power[: len(power) - span // 2], power[span // 2 :])
 
 
-def spread(starts: np.ndarray, length: int, total: int) -> np.ndarray:
-    """Which of ``total`` words lie in a window of ``length`` words that starts at one of ``starts``."""
-    return cover(starts, starts + length, total)
-
-
 def cover(starts: np.ndarray, stops: np.ndarray, total: int) -> np.ndarray:
     """Which of ``total`` positions lie in one of the half-open ranges."""
     steps = np.bincount(starts, minlength=total + 1).astype(np.int64)
