@@ -93,7 +93,7 @@ def test_validate_strip_inputs(spark, sf001):
     assert len(got) == 16
     assert got[("person", "parent")] == (True, "ok")
     assert got[("patient", "mask")] == (False, "error")
-    assert got[("surescripts_config", "seed")] == (False, "skipped")
+    assert got[("surescripts_config", "seed")] == (True, "ok")
     assert got[("configuration_options", "purge")] == (True, "ok")
 
 
