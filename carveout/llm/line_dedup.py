@@ -106,10 +106,11 @@ def _pairs(close: DataFrame) -> DataFrame:
 
 
 def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame:
-    """The later line of every pair within the edits."""
+    """The later line of every pair within the edits, and the document of the earlier."""
     one, two = (known.select(F.col("hash").alias(n), F.struct("first", "line").alias(f"line_{n}")) for n in ("one", "two"))
     near = pairs.join(one, "one").join(two, "two").where(F.levenshtein("line_one.line", "line_two.line", edits) >= 0)
-    return near.select(F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one")).alias("hash"))
+    later = F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one"))
+    return near.select(later.alias("hash"), F.least("line_one.first", "line_two.first")["id"].alias("source"))
 
 
 def _later_in_crowds(known: DataFrame, scratch: Scratch) -> DataFrame:
@@ -123,17 +124,15 @@ def _later_in_crowds(known: DataFrame, scratch: Scratch) -> DataFrame:
     rest = F.xxhash64(F.concat(F.expr("left(line, at - 1)"), F.expr("substring(line, at + 1)")))
     without = scratch.materialize(at.select("hash", "first", "at", rest.alias("rest")), "rests")
     earliest = without.groupBy("at", "rest").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    changed = without.join(earliest, ["at", "rest"]).where("earliest < first").select("hash")
+    changed = without.join(earliest, ["at", "rest"]).where("earliest < first").select("hash", F.col("earliest.id").alias("source"))
     shorter = known.select(F.col("hash").alias("rest"), F.col("first").alias("short_first"))
     met = without.join(shorter, "rest")
-    return changed.unionByName(met.select(F.when(F.col("short_first") < F.col("first"), F.col("hash")).otherwise(F.col("rest")).alias("hash")))
+    later = F.when(F.col("short_first") < F.col("first"), F.col("hash")).otherwise(F.col("rest"))
+    return changed.unionByName(met.select(later.alias("hash"), F.least("short_first", "first")["id"].alias("source")))
 
 
-def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> DataFrame:
-    """``id`` and ``gone``: the numbers of each document's lines that repeat earlier ones.
-
-    ``texts`` has the columns ``id`` and ``text``.
-    """
+def _repeats(texts: DataFrame, scratch: Scratch, edits: int) -> DataFrame:
+    """``id``, ``number`` and ``size`` of every line that repeats an earlier one, and the ``source`` that has it first."""
     texts = texts.where("id is not null")
     lines = _lines(texts)
     place = F.struct("id", "number")
@@ -150,35 +149,81 @@ def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> Da
     listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
     known = scratch.materialize(held.select("w.hash", "w.crowded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
-    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(known.where("crowded"), scratch)).distinct()
+    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(known.where("crowded"), scratch))
+    later = later.groupBy("hash").agg(F.min("source").alias("source"))
 
-    changed = firsts.join(later.withColumn("near", F.lit(True)), "hash", "left").where("n > 1 or near").select("hash", "first", "near")
-    gone = lines.select("hash", "id", "number").join(changed, "hash").where(F.col("near") | (place != F.col("first")))
-    return gone.groupBy("id").agg(F.collect_set("number").alias("gone"))
+    changed = firsts.join(later, "hash", "left").where("n > 1 or source is not null").select("hash", "first", "source")
+    gone = lines.select("hash", "id", "number", "size").join(changed, "hash").where(F.col("source").isNotNull() | (place != F.col("first")))
+    return gone.select("id", "number", "size", F.coalesce("source", "first.id").alias("source"))
 
 
-def _marked(docs: DataFrame, scratch: Scratch, edits: int, key: str) -> DataFrame:
-    """Every row of ``docs`` as ``row``, with its id and lines, and the numbers of those that go."""
-    gone = repeated_lines(docs.select(docs[key].alias("id"), docs["text"]), scratch, edits)
-    row = docs.select(docs[key].alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return row.join(gone, "id", "left").withColumn("lines", F.split("row.text", "\n", -1))
+def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> DataFrame:
+    """``id`` and ``gone``: the numbers of each document's lines that repeat earlier ones.
 
+    ``texts`` has the columns ``id`` and ``text``.
+    """
+    return _repeats(texts, scratch, edits).groupBy("id").agg(F.collect_set("number").alias("gone"))
 
-def _kept() -> Column:
-    return F.filter("lines", lambda line, i: ~F.array_contains("gone", i))
 
+def _kept(gone: str = "gone") -> Column:
+    return F.filter("lines", lambda line, i: ~F.array_contains(gone, i))
 
-def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id", most_lost: float = 1.0) -> DataFrame:
+
+def _shingles(text: Column) -> Column:
+    """Hashes of the distinct runs of five words of a text, or of all its words if it has fewer."""
+    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), " ")
+
+
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, 5))))
+
+    # As an element of an array the words are split once, not again for every run.
+    return F.transform(F.array(words), runs)[0]
+
+
+def _without_copies(texts: DataFrame, scratch: Scratch, edits: int, alike: float) -> DataFrame:
+    """As :func:`repeated_lines`, but copies keep the lines that they share with their original.
+
+    The original is the document that most of the repeated text comes from. Lines
+    that both repeat from elsewhere go from both, so the two are compared, and
+    returned, without them.
+    """
+    by_source = _repeats(texts, scratch, edits).groupBy("id", "source").agg(F.sum("size").alias("size"), F.collect_set("number").alias("numbers"))
+    most = F.max_by(F.struct("source", "size", "numbers"), F.when(F.col("source") != F.col("id"), F.struct("size", "source")))
+    gone = by_source.groupBy("id").agg(F.flatten(F.collect_list("numbers")).alias("gone"), F.sum("size").alias("lost"), most.alias("most"))
+    gone = scratch.materialize(gone.withColumn("others", F.array_except("gone", "most.numbers")), "gone")
+
+    # Lengths first: texts of very different length are no copies, and need not be fetched.
+    left = texts.groupBy("id").agg(F.max(F.length("text")).alias("length")).join(gone.select("id", "lost", "most"), "id", "left")
+    left = left.select("id", "most", (F.col("length") - F.coalesce("lost", F.lit(0))).alias("left"))
+    original = left.select(F.col("id").alias("source"), F.col("left").alias("size"))
+    copy = left.where("most is not null").select("id", "most.source", (F.col("left") + F.col("most.size")).alias("own"))
+    pairs = scratch.materialize(copy.join(original, "source").where("2 * least(own, size) > greatest(own, size)").select("id", "source"), "copies")
+
+    held = texts.join(gone.select("id", "gone", "others"), "id", "left").withColumn("lines", F.split("text", "\n", -1))
+    copies = held.join(pairs, "id").select("id", "source", _shingles(F.array_join(_kept("others"), "\n")).alias("own"))
+    cleaned = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(_kept(), "\n"))
+    originals = held.join(pairs.select(F.col("source").alias("id")).distinct(), "id").select(F.col("id").alias("source"), _shingles(cleaned).alias("theirs"))
+    shared = F.size(F.array_intersect("own", "theirs"))
+    near = copies.join(originals, "source").where(shared >= alike * (F.size("own") + F.size("theirs") - shared)).select("id", F.lit(True).alias("copy")).distinct()
+    return gone.join(near, "id", "left").select("id", F.when(F.col("copy"), F.col("others")).otherwise(F.col("gone")).alias("gone"))
+
+
+def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id", copies_from: float | None = None) -> DataFrame:
     """``docs`` without repeated lines, and without documents of which nothing else is left.
 
-    A document that would lose more than ``most_lost`` of its characters is a
-    copy as a whole rather than text around shared lines. It is returned
-    unchanged, for removal of near-duplicate documents to judge.
+    With ``copies_from``, a document that shares at least this part of its
+    five-word shingles with the earlier one that most of its repeated lines come
+    from keeps those lines: it is a copy as a whole, for removal of
+    near-duplicate documents to find. All others lose every repeated line.
     """
-    found = _marked(docs, scratch, edits, key)
-    text = F.array_join(_kept(), "\n")
-    whole = F.col("gone").isNull() | (F.length(text) < (1 - most_lost) * F.length("row.text"))
-    found = found.withColumn("left", F.when(whole, F.col("row.text")).otherwise(text)).where("gone is null or trim(replace(left, '\n', '')) != ''")
+    texts = docs.select(docs[key].alias("id"), docs["text"])
+    gone = repeated_lines(texts, scratch, edits) if copies_from is None else _without_copies(texts.where("id is not null"), scratch, edits, copies_from)
+    row = docs.select(docs[key].alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    found = row.join(gone, "id", "left").withColumn("lines", F.split("row.text", "\n", -1))
+    found = found.withColumn("left", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(_kept(), "\n")))
+    found = found.where("gone is null or size(gone) = 0 or trim(replace(left, '\n', '')) != ''")
     return found.select(*[F.col("left").alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 

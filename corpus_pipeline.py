@@ -26,10 +26,10 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out lines that repeat an earlier one, exactly or within an edit.
 
-    Documents that consist of more than a fifth of such lines are left whole:
-    they may be copies of another document, which the next stage decides.
+    A near copy of a whole document keeps the lines it shares with it, so that
+    the next stage finds the two alike and drops one.
     """
-    return line_dedup.dedup_lines(docs, Scratch(spark), most_lost=0.2)
+    return line_dedup.dedup_lines(docs, Scratch(spark), copies_from=near_duplicates.LINK_PERCENT / 100)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

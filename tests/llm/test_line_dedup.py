@@ -71,3 +71,19 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     got = sorted((str(r.doc_id), r.text) for r in dedup.dedup_lines(docs, Scratch(spark)).collect())
     assert got == [("3", "same line"), ("3", "same line"), ("9", "other"), ("None", "same line")]
     assert dedup.dedup_lines(docs.limit(0), Scratch(spark)).count() == 0
+
+
+def test_only_whole_copies_keep_their_repeated_lines(spark):
+    rng = random.Random(5)
+    line = lambda: " ".join(f"w{rng.randrange(9999)}" for _ in range(12))
+    shared, own, other, new = line(), [line() for _ in range(20)], [line() for _ in range(3)], line()
+    rows = [
+        (1, [shared, "first"]),
+        (2, [shared, *own]),
+        (3, [shared, *own, new]),  # a copy of 2 with a line added
+        (4, [shared, *own[:9], *other]),  # repeats much of 2, but is no copy of it
+        (5, [*own[:2], other[0], "left"]),
+    ]
+    docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id int, text string")
+    got = {r.doc_id: r.text.split("\n") for r in dedup.dedup_lines(docs, Scratch(spark), copies_from=0.85).collect()}
+    assert got == {1: [shared, "first"], 2: own, 3: [*own, new], 4: other, 5: ["left"]}
