@@ -1,7 +1,8 @@
 """Near-duplicate documents by MinHash.
 
 1. Every text becomes its set of distinct five-word shingles and 120 minima of
-   universal hash functions over that set, in 24 bands of five.
+   universal hash functions over that set, in 24 bands of five, or 30 of four for
+   links below 85 %.
 2. Texts with equal sets form a class; only its smallest id goes on, so a
    group of exact copies costs one row however large it is.
 3. Classes that share a band meet at the band's smallest id. The connected
@@ -13,8 +14,8 @@
    spanning forest), never all pairs.
 5. Components of the verified links are the result.
 
-Two documents with a similarity of 0.85 share no band with a probability below
-one in a million.
+Two documents with a similarity of 0.85, or of 0.8 with bands of four, share no
+band with a probability below one in a million.
 
 Defined results: null and empty texts, and those without words, have no
 shingles and are linked with nothing; a text of fewer than five words is one
@@ -40,11 +41,11 @@ from carveout.sources.scratch import Scratch
 SHINGLE = 5
 """Words in a shingle."""
 
-BANDS, ROWS = 24, 5
-"""Bands of the signature, and minima in each."""
+MINIMA = 120
+"""Minima in a signature."""
 
 LINK_PERCENT = 85
-"""Shared share of two documents' joint shingles from which they are linked."""
+"""Shared share of two documents' joint shingles from which they are linked, if no other is given."""
 
 LEAST_AGREEMENT = 0.6
 """Signature agreement below which a pair's similarity is far from any link (over seven standard deviations)."""
@@ -53,8 +54,8 @@ PART_SHINGLES, PART_DOCUMENTS = 1_000_000, 2_000
 """Expected size of a cluster's part; a task compares two parts."""
 
 _RANDOM = np.random.default_rng(20)
-_SCALE = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFT = _RANDOM.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
+_SCALE = _RANDOM.integers(0, 2**63, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFT = _RANDOM.integers(0, 2**63, MINIMA, dtype=np.uint64)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The minima of every non-empty set, a row for each."""
     starts = np.concatenate([[0], np.cumsum(counts)])[:-1][counts > 0]
-    out = np.empty((len(starts), BANDS * ROWS), np.uint32)
+    out = np.empty((len(starts), MINIMA), np.uint32)
     held = np.empty_like(shingles)
     for i, (scale, shift) in enumerate(zip(_SCALE, _SHIFT)):
         if len(starts):
@@ -84,20 +85,26 @@ def signatures(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows(link_percent: int) -> int:
+    """Minima in a band, so that documents at the link threshold share one."""
+    return 5 if link_percent >= 85 else 4
+
+
+def _sketch(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    n_bands = MINIMA // rows
     for batch in blocks(batches):
         shingles, counts = shingle_sets(batch.column("text"))
         minima = signatures(shingles, counts)
-        bands = np.empty((len(minima), BANDS), np.uint64)
-        for band in range(BANDS):
+        bands = np.empty((len(minima), n_bands), np.uint64)
+        for band in range(n_bands):
             h = np.full(len(minima), band, np.uint64)
-            for row in range(ROWS):
-                h = combine(h, minima[:, band * ROWS + row].astype(np.uint64))
+            for row in range(rows):
+                h = combine(h, minima[:, band * rows + row].astype(np.uint64))
             bands[:, band] = h
         stops = np.cumsum(counts)
         digests = [hashlib.blake2b(shingles[stop - n : stop], digest_size=16).digest() if n else None for stop, n in zip(stops.tolist(), counts.tolist())]
         full = counts > 0
-        offsets = np.concatenate([[0], np.cumsum(full * BANDS)]).astype(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(full * n_bands)]).astype(np.int32)
         short = iter(minima.astype(np.uint8))
         yield pa.RecordBatch.from_arrays(
             [
@@ -111,7 +118,7 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _linked(table: pa.Table) -> pa.Table:
+def _linked(table: pa.Table, link_percent: int) -> pa.Table:
     """Links that connect a cluster's documents, from their full sets.
 
     Of two different parts only pairs across them are compared; the parts
@@ -133,7 +140,7 @@ def _linked(table: pa.Table) -> pa.Table:
         marked[own] = True
         shared = np.array([np.count_nonzero(marked[terms[starts[j] : starts[j + 1]]]) for j in others.tolist()], np.int64)
         marked[own] = False
-        near = 100 * shared >= LINK_PERCENT * (counts[i] + counts[others] - shared)
+        near = 100 * shared >= link_percent * (counts[i] + counts[others] - shared)
         for j in others[near].tolist():
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
@@ -142,16 +149,20 @@ def _linked(table: pa.Table) -> pa.Table:
     return pa.table({"id": pa.array([a for a, _ in links], kind), "other": pa.array([b for _, b in links], kind)})
 
 
-def near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id", link_percent: int = LINK_PERCENT) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, itself included;
-    ``kept`` marks the one document of each component that has it as its id.
+``kept`` marks the one document of each component that has it as its id.
+    Documents are linked from ``link_percent`` of their joint shingles, 80 or more.
     """
+    if not 80 <= link_percent <= 100:
+        raise ValueError(f"link_percent must be from 80 to 100, not {link_percent}")
+    rows = _rows(link_percent)
     texts = docs.select(docs[key].alias("id"), docs["text"].alias("text"))
     kind = docs.schema[key].dataType.simpleString()
     sketches = scratch.materialize(
-        texts.mapInArrow(_sketch, f"id {kind}, n_shingles bigint, digest binary, bands array<bigint>, minima binary"), "sketches"
+        texts.mapInArrow(lambda batches: _sketch(batches, rows), f"id {kind}, n_shingles bigint, digest binary, bands array<bigint>, minima binary"), "sketches"
     )
     classes = scratch.materialize(
         sketches.where("id is not null and digest is not null")
@@ -161,7 +172,7 @@ def near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> D
         "classes",
     )
     clusters = connected_components(_candidates(classes), scratch, "clusters")
-    links = scratch.materialize(_verified(texts, classes, clusters, kind), "links")
+    links = scratch.materialize(_verified(texts, classes, clusters, kind, link_percent), "links")
     found = connected_components(links, scratch, "components")
     named = classes.select("digest", F.col("id").alias("node")).join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("class_component", "id"))
@@ -179,7 +190,7 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return banded.join(shared, "band").where("id != other").select("id", "other").distinct()
 
 
-def _verified(texts: DataFrame, classes: DataFrame, clusters: DataFrame, kind: str) -> DataFrame:
+def _verified(texts: DataFrame, classes: DataFrame, clusters: DataFrame, kind: str, link_percent: int) -> DataFrame:
     """Links between the classes of each candidate cluster."""
     roots = clusters.select(F.col("component").alias("node"), "component").distinct()
     members = clusters.unionByName(roots).withColumnRenamed("node", "id").join(classes.select("id", "n_shingles", "minima"), "id")
@@ -190,7 +201,7 @@ def _verified(texts: DataFrame, classes: DataFrame, clusters: DataFrame, kind: s
     placed = members.join(sizes, "component").select("id", "component", "minima", "parts", part)
     met = placed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("with"))
     rows = texts.dropna(subset=["text"]).join(met, "id").select("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "id", "minima", "text")
-    return rows.groupBy("component", "low", "high").applyInArrow(_linked, f"id {kind}, other {kind}")
+    return rows.groupBy("component", "low", "high").applyInArrow(lambda table: _linked(table, link_percent), f"id {kind}, other {kind}")
 
 
 def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
@@ -198,7 +209,7 @@ def near_duplicate_report(spark: SparkSession, location: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{location}/documents.parquet"), Scratch(spark))
 
 
-def drop_near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, scratch: Scratch, key: str = "doc_id", link_percent: int = LINK_PERCENT) -> DataFrame:
     """``docs`` with one document of each component."""
-    gone = near_duplicates(docs, scratch, key).where(~F.col("kept")).select(key)
+    gone = near_duplicates(docs, scratch, key, link_percent).where(~F.col("kept")).select(key)
     return docs.join(gone, key, "left_anti").select(*docs.columns)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from carveout.llm import benchmark_leaks, bpe_tokens, line_dedup, near_duplicates, toxicity
 from carveout.sources.scratch import Scratch
 
+ALIKE_PERCENT = 80
+"""Shared share of two documents' joint shingles from which one of them goes."""
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the lexicon learned from the labels finds toxic."""
@@ -29,12 +32,12 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A near copy of a whole document keeps the lines it shares with it, so that
     the next stage finds the two alike and drops one.
     """
-    return line_dedup.dedup_lines(docs, Scratch(spark), copies_from=near_duplicates.LINK_PERCENT / 100)
+    return line_dedup.dedup_lines(docs, Scratch(spark), copies_from=ALIKE_PERCENT / 100)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs, Scratch(spark))
+    return near_duplicates.drop_near_duplicates(docs, Scratch(spark), link_percent=ALIKE_PERCENT)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

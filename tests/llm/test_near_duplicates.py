@@ -75,3 +75,12 @@ def test_components_of_chains_and_stars(spark):
     got = connected_components(spark.createDataFrame(links, "a long, b long"), Scratch(spark), "test").collect()
     root = closed({n for link in links for n in link}, links)
     assert {r.node: r.component for r in got} == {n: r for n, r in root.items() if n != r}
+
+
+def test_links_from_the_given_percentage(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    changed = [*words[:50], "x", *words[51:70], "y", *words[71:]]  # 90 of them in 110
+    rows = [(1, " ".join(words)), (2, " ".join(changed))]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    assert near.drop_near_duplicates(docs, Scratch(spark)).count() == 2
+    assert [r.doc_id for r in near.drop_near_duplicates(docs, Scratch(spark), link_percent=80).collect()] == [1]
