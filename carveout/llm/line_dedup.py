@@ -230,7 +230,7 @@ def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str
 def line_report(spark: SparkSession, location: str) -> DataFrame:
     """Lines of every document under ``location``, those removed, and a digest of what stays."""
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
     found = texts.join(repeated_lines(texts, Scratch(spark)), "id", "left").withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(_kept(), "\n"))
     removed = F.coalesce(F.array_size("gone"), F.lit(0)).cast("bigint")

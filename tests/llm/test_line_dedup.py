@@ -87,3 +87,10 @@ def test_only_whole_copies_keep_their_repeated_lines(spark):
     docs = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in rows], "doc_id int, text string")
     got = {r.doc_id: r.text.split("\n") for r in dedup.dedup_lines(docs, Scratch(spark), copies_from=0.85).collect()}
     assert got == {1: [shared, "first"], 2: own, 3: [*own, new], 4: other, 5: ["left"]}
+
+
+def test_report_has_documents_without_an_id(spark, tmp_path):
+    docs = spark.createDataFrame([(None, "same line"), (3, "same line"), (9, "same line\nother")], "doc_id int, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: (r.n_lines, r.n_removed) for r in dedup.line_report(spark, str(tmp_path)).collect()}
+    assert got == {None: (1, 0), 3: (1, 0), 9: (2, 1)}
