@@ -13,10 +13,14 @@ one segment unchanged, shifted by no more than the difference in length. So
 4. where more than ``CROWD`` lines share a segment, comparing them all would grow
    with the square of their number. For one edit they are grouped instead by
    what is left of them without one character: lines that are equal but for the
-   same character, or equal once it is gone, meet there and need no pairs.
+   same character, or equal once it is gone, meet there and need no pairs;
+5. lines of at least ``LEAST_WORDS`` words also repeat each other if one word is
+   changed, added or missing, however long it is. The same segments, cut in words,
+   find the lines in question; all of them are grouped by what is left without one
+   word, so lines made from one template cost no pairs either.
 
 A line goes if an earlier line (smaller document id, or earlier in the same
-document) is equal or within the edits. Lines shorter than ``SHORTEST``
+document) is equal, within the edits or, where asked for, within a word. Lines shorter than ``SHORTEST``
 characters differ in meaning by a letter, so for them only equal ones count.
 Everything is DataFrame operations: joins on hashes, whose hot keys adaptive
 execution splits, and grouped minima.
@@ -41,6 +45,9 @@ EDITS = 1
 SHORTEST = 20
 """Characters from which a line may differ from its repeat."""
 
+LEAST_WORDS = 10
+"""Words from which a line may differ from its repeat by a whole word."""
+
 CROWD = 30
 """Most lines that are compared in pairs because they share a segment."""
 
@@ -81,17 +88,38 @@ def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
     return keys
 
 
+def _word_keys(line: Column) -> tuple[Column, Column]:
+    """Keys of a line's two halves in words, and those under which it finds lines as long or a word shorter."""
+
+    def keys(words: Column) -> Column:
+        count = F.size(words)
+        half = lambda i, other, shift: F.xxhash64(F.slice(words, (at := _segment(i, other, 1))[0] + 1 + shift, at[1]), F.lit(i), other)
+        own = F.array(half(0, count, 0), half(1, count, 0))
+        return F.when(count >= LEAST_WORDS, F.struct(own.alias("own"), F.array(half(0, count - 1, 0), half(1, count - 1, 1)).alias("shorter")))
+
+    found = F.transform(F.array(F.split(line, " ")), keys)[0]
+    none = F.array().cast("array<bigint>")
+    return F.coalesce(found["own"], none), F.coalesce(found["shorter"], none)
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """``hash``, ``id``, ``number`` and ``line`` of every line that is more than spaces."""
     split = texts.select("id", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).where("trim(line) != ''")
     return split.select(F.xxhash64("line").alias("hash"), "id", "number", "line", F.length("line").alias("size"))
 
 
-def _close(lines: DataFrame, edits: int) -> DataFrame:
-    """``key``, ``hash`` and ``indexed`` of the distinct lines that share a segment with another."""
+def _close(lines: DataFrame, edits: int, words: bool) -> DataFrame:
+    """``key``, ``hash`` and ``indexed`` of the distinct lines that share a segment with another.
+
+    Keys of segments in words are odd, those of segments in characters even.
+    """
     line, size = F.col("line"), F.col("size")
     own, sought = _index_keys(line, size, edits), F.array_compact(F.array(*_probe_keys(line, size, edits)))
-    keyed = lines.where(size >= SHORTEST).select("hash", F.array(*own).alias("own"), F.explode(F.array_distinct(sought)).alias("key"))
+    own, sought = (F.transform(keys, lambda key: key.bitwiseAND(F.lit(-2))) for keys in (F.array(*own), sought))
+    if words:
+        halves, shorter = (F.transform(keys, lambda key: key.bitwiseOR(F.lit(1))) for keys in _word_keys(line))
+        own, sought = F.concat(own, halves), F.concat(sought, halves, shorter)
+    keyed = lines.where(size >= SHORTEST).select("hash", own.alias("own"), F.explode(F.array_distinct(sought)).alias("key"))
     keyed = keyed.select("hash", "key", F.array_contains("own", F.col("key")).alias("indexed"))
     # A line finds itself; only keys that a second line has too are worth a join.
     shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
@@ -113,16 +141,28 @@ def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame
     return near.select(later.alias("hash"), F.least("line_one.first", "line_two.first")["id"].alias("source"))
 
 
-def _later_in_crowds(known: DataFrame, scratch: Scratch) -> DataFrame:
-    """Lines within one edit of an earlier one, found without pairs.
-
-    Every line is hashed without each of its characters. Lines with the same
-    rest at the same position differ in that character only; a line that equals
-    another's rest lacks one character of it.
-    """
+def _without_character(known: DataFrame) -> DataFrame:
+    """Every line's hash without each of its characters."""
     at = known.select("hash", "first", "line", F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at"))
     rest = F.xxhash64(F.concat(F.expr("left(line, at - 1)"), F.expr("substring(line, at + 1)")))
-    without = scratch.materialize(at.select("hash", "first", "at", rest.alias("rest")), "rests")
+    return at.select("hash", "first", "at", rest.alias("rest"))
+
+
+def _without_word(known: DataFrame) -> DataFrame:
+    """Every line's hash without each of its words."""
+    words = known.select("hash", "first", F.split("line", " ").alias("words"))
+    at = words.select("*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at"))
+    rest = F.xxhash64(F.expr("concat_ws(' ', slice(words, 1, at - 1), slice(words, at + 1, size(words)))"))
+    return at.select("hash", "first", "at", rest.alias("rest"))
+
+
+def _later_in_crowds(known: DataFrame, without: DataFrame) -> DataFrame:
+    """Lines that differ from an earlier one by one part, found without pairs.
+
+    ``without`` has every line's hash without each of its parts. Lines with the
+    same rest at the same position differ in that part only; a line that equals
+    another's rest lacks one part of it.
+    """
     earliest = without.groupBy("at", "rest").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
     changed = without.join(earliest, ["at", "rest"]).where("earliest < first").select("hash", F.col("earliest.id").alias("source"))
     shorter = known.select(F.col("hash").alias("rest"), F.col("first").alias("short_first"))
@@ -131,25 +171,30 @@ def _later_in_crowds(known: DataFrame, scratch: Scratch) -> DataFrame:
     return changed.unionByName(met.select(later.alias("hash"), F.least("short_first", "first")["id"].alias("source")))
 
 
-def _repeats(texts: DataFrame, scratch: Scratch, edits: int) -> DataFrame:
+def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> DataFrame:
     """``id``, ``number`` and ``size`` of every line that repeats an earlier one, and the ``source`` that has it first."""
     texts = texts.where("id is not null")
     lines = _lines(texts)
     place = F.struct("id", "number")
     firsts = scratch.materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
-    close = scratch.materialize(_close(lines, edits), "close")
+    close = scratch.materialize(_close(lines, edits, words), "close")
+    worded, close = close.where("key & 1 = 1"), close.where("key & 1 = 0")
     crowds = close.groupBy("key").agg(F.count_distinct("hash").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.select("key").limit(0)
     crowds = scratch.materialize(crowds.select("key"), "crowds")
     pairs = scratch.materialize(_pairs(close.join(crowds, "key", "left_anti")), "pairs")
-    crowded = close.join(crowds, "key", "left_semi").select("hash", F.lit(True).alias("crowded"))
+    crowded = close.join(crowds, "key", "left_semi").select("hash", F.lit(True).alias("crowded"), F.lit(False).alias("worded"))
 
     # The texts of the lines that met, fetched from their first places.
-    paired = pairs.select(F.explode(F.array("one", "two")).alias("hash"), F.lit(False).alias("crowded"))
-    sought = paired.unionByName(crowded).groupBy("hash").agg(F.max("crowded").alias("crowded")).join(firsts, "hash")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded")).alias("wanted"))
+    paired = pairs.select(F.explode(F.array("one", "two")).alias("hash"), F.lit(False).alias("crowded"), F.lit(False).alias("worded"))
+    worded = worded.select("hash", F.lit(False).alias("crowded"), F.lit(True).alias("worded"))
+    sought = paired.unionByName(crowded).unionByName(worded).groupBy("hash").agg(F.max("crowded").alias("crowded"), F.max("worded").alias("worded")).join(firsts, "hash")
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded", "worded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    known = scratch.materialize(held.select("w.hash", "w.crowded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
-    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(known.where("crowded"), scratch))
+    known = scratch.materialize(held.select("w.hash", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    crowded, worded = known.where("crowded"), known.where("worded")
+    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(crowded, scratch.materialize(_without_character(crowded), "rests")))
+    if words:
+        later = later.unionByName(_later_in_crowds(worded, scratch.materialize(_without_word(worded), "word-rests")))
     later = later.groupBy("hash").agg(F.min("source").alias("source"))
 
     changed = firsts.join(later, "hash", "left").where("n > 1 or source is not null").select("hash", "first", "source")
@@ -157,12 +202,13 @@ def _repeats(texts: DataFrame, scratch: Scratch, edits: int) -> DataFrame:
     return gone.select("id", "number", "size", F.coalesce("source", "first.id").alias("source"))
 
 
-def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS) -> DataFrame:
+def repeated_lines(texts: DataFrame, scratch: Scratch, edits: int = EDITS, words: bool = False) -> DataFrame:
     """``id`` and ``gone``: the numbers of each document's lines that repeat earlier ones.
 
-    ``texts`` has the columns ``id`` and ``text``.
+    ``texts`` has the columns ``id`` and ``text``. With ``words``, a line also
+    repeats one that differs by a whole word.
     """
-    return _repeats(texts, scratch, edits).groupBy("id").agg(F.collect_set("number").alias("gone"))
+    return _repeats(texts, scratch, edits, words).groupBy("id").agg(F.collect_set("number").alias("gone"))
 
 
 def _kept(gone: str = "gone") -> Column:
@@ -182,14 +228,14 @@ def _shingles(text: Column) -> Column:
     return F.transform(F.array(words), runs)[0]
 
 
-def _without_copies(texts: DataFrame, scratch: Scratch, edits: int, alike: float) -> DataFrame:
+def _without_copies(texts: DataFrame, scratch: Scratch, edits: int, words: bool, alike: float) -> DataFrame:
     """As :func:`repeated_lines`, but copies keep the lines that they share with their original.
 
     The original is the document that most of the repeated text comes from. Lines
     that both repeat from elsewhere go from both, so the two are compared, and
     returned, without them.
     """
-    by_source = _repeats(texts, scratch, edits).groupBy("id", "source").agg(F.sum("size").alias("size"), F.collect_set("number").alias("numbers"))
+    by_source = _repeats(texts, scratch, edits, words).groupBy("id", "source").agg(F.sum("size").alias("size"), F.collect_set("number").alias("numbers"))
     most = F.max_by(F.struct("source", "size", "numbers"), F.when(F.col("source") != F.col("id"), F.struct("size", "source")))
     gone = by_source.groupBy("id").agg(F.flatten(F.collect_list("numbers")).alias("gone"), F.sum("size").alias("lost"), most.alias("most"))
     gone = scratch.materialize(gone.withColumn("others", F.array_except("gone", "most.numbers")), "gone")
@@ -210,16 +256,23 @@ def _without_copies(texts: DataFrame, scratch: Scratch, edits: int, alike: float
     return gone.join(near, "id", "left").select("id", F.when(F.col("copy"), F.col("others")).otherwise(F.col("gone")).alias("gone"))
 
 
-def dedup_lines(docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id", copies_from: float | None = None) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, scratch: Scratch, edits: int = EDITS, key: str = "doc_id", copies_from: float | None = None, words: bool = False
+) -> DataFrame:
     """``docs`` without repeated lines, and without documents of which nothing else is left.
 
+    With ``words``, a line also repeats one that differs by a whole word.
+
     With ``copies_from``, a document that shares at least this part of its
     five-word shingles with the earlier one that most of its repeated lines come
     from keeps those lines: it is a copy as a whole, for removal of
     near-duplicate documents to find. All others lose every repeated line.
     """
     texts = docs.select(docs[key].alias("id"), docs["text"])
-    gone = repeated_lines(texts, scratch, edits) if copies_from is None else _without_copies(texts.where("id is not null"), scratch, edits, copies_from)
+    if copies_from is None:
+        gone = repeated_lines(texts, scratch, edits, words)
+    else:
+        gone = _without_copies(texts.where("id is not null"), scratch, edits, words, copies_from)
     row = docs.select(docs[key].alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     found = row.join(gone, "id", "left").withColumn("lines", F.split("row.text", "\n", -1))
     found = found.withColumn("left", F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(_kept(), "\n")))
@@ -231,7 +284,7 @@ def line_report(spark: SparkSession, location: str) -> DataFrame:
     """Lines of every document under ``location``, those removed, and a digest of what stays."""
     docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    found = texts.join(repeated_lines(texts, Scratch(spark)), "id", "left").withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
+    found = texts.join(repeated_lines(texts, Scratch(spark), words=True), "id", "left").withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     kept = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(_kept(), "\n"))
     removed = F.coalesce(F.array_size("gone"), F.lit(0)).cast("bigint")
     return found.select(F.col("id").alias("doc_id"), F.size("lines").cast("bigint").alias("n_lines"), removed.alias("n_removed"), F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256"))

@@ -27,12 +27,12 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes out lines that repeat an earlier one, exactly or within an edit.
+    """Takes out lines that repeat an earlier one, exactly or but for a word.
 
     A near copy of a whole document keeps the lines it shares with it, so that
     the next stage finds the two alike and drops one.
     """
-    return line_dedup.dedup_lines(docs, Scratch(spark), copies_from=ALIKE_PERCENT / 100)
+    return line_dedup.dedup_lines(docs, Scratch(spark), copies_from=ALIKE_PERCENT / 100, words=True)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

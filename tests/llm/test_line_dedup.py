@@ -94,3 +94,14 @@ def test_report_has_documents_without_an_id(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: (r.n_lines, r.n_removed) for r in dedup.line_report(spark, str(tmp_path)).collect()}
     assert got == {None: (1, 0), 3: (1, 0), 9: (2, 1)}
+
+
+def test_lines_that_differ_by_a_word(spark, tmp_path):
+    words = [f"w{i}" for i in range(14)]
+    at = lambda i, *new: " ".join([*words[:i], *new, *words[i + 1 :]])
+    near = [at(i % 14, f"changed{i}") for i in range(40)] + [at(3), at(13), at(5, "w5", "added")]
+    other = [at(2, "some", "other", "words"), "one two three four five", "one two three four changed"]
+    rows = [(1, " ".join(words)), *[(i, f"{line}\nown {i}") for i, line in enumerate(near, 2)], *[(i, line) for i, line in enumerate(other, 100)]]
+    spark.createDataFrame(rows, "doc_id int, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r.n_removed for r in dedup.line_report(spark, str(tmp_path)).collect()}
+    assert got == {i: int(2 <= i < 100) for i, _ in rows}
