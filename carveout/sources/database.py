@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carveout.sources import fs
 
@@ -84,6 +84,45 @@ def _same_shape(actual: StructType, declared: StructType) -> bool:
     return a == d
 
 
+# A value for each kind of column; all other kinds are numbers.
+_FILLERS = {
+    "string": "''",
+    "binary": "X''",
+    "boolean": "false",
+    "date": "DATE '2000-01-01'",
+    "timestamp": "TIMESTAMP '2000-01-01 00:00:00'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '2000-01-01 00:00:00'",
+}
+
+
+def files_without_columns(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """``file`` and ``absent``: the Parquet files under ``path`` that lack declared columns, and which.
+
+    A column that a file lacks reads as null, or as the column's default where
+    the schema has one. So the first row of each file is read both ways: only an
+    absent column is null one way and filled the other. The files are read in
+    tasks, and only those that differ are returned. Files without rows have
+    nothing to lose and are not listed.
+    """
+
+    def filler(f: StructField) -> str:
+        kind = f.dataType.simpleString()
+        return _FILLERS.get(kind, f"CAST(0 AS {kind})")
+
+    filled = StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": filler(f)}) for f in declared.fields])
+
+    def first_rows(schema: StructType) -> DataFrame:
+        rows = spark.read.schema(schema).parquet(path).where("_metadata.row_index = 0")
+        held = F.array(*[F.col(f"`{name}`").isNotNull() for name in declared.names])
+        return rows.select(F.col("_metadata.file_path").alias("file"), held.alias("held"))
+
+    bare = first_rows(declared).withColumnRenamed("held", "bare")
+    both = bare.join(first_rows(filled), "file")
+    names = F.array(*[F.lit(name) for name in declared.names])
+    absent = F.filter(names, lambda _, i: F.get("held", i) & ~F.get("bare", i))
+    return both.select("file", absent.alias("absent")).where("size(absent) > 0")
+
+
 def list_tables(spark: SparkSession, location: str) -> dict[str, str]:
     """Table name -> path for every table stored in ``location``.
 
@@ -117,7 +156,8 @@ def scan_database(
     ``tables`` limits the scan to the names given (missing ones are left
     out; see :func:`carveout.plans.strip_run.validate_inputs`). When a
     declaration is given for a table, the stored columns and types must equal
-    it, or the scan fails naming the table.
+    it, or the scan fails naming the table. With ``every_file`` that holds for
+    each of its files.
     """
     found = list_tables(spark, location)
     by_lower = {n.lower(): n for n in found}
@@ -136,6 +176,9 @@ def scan_database(
                     f"table {name!r} at {found[name]} has schema {df.schema.simpleString()}, "
                     f"declared {schema.simpleString()}"
                 )
+            if schema is not None and every_file and fmt == "parquet":
+                for file, absent in files_without_columns(spark, found[name], schema).take(1):
+                    raise SchemaMismatch(f"file {file} of table {name!r} lacks the declared columns {', '.join(absent)}")
             return df
 
         return run
