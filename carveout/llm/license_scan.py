@@ -5,7 +5,8 @@ position of a document the minima of eight hash functions over as many shingles
 are one-row bands that retrieve template windows: a window that shares two
 thirds of its joint shingles with a template's (four fifths of each side) meets
 it with a probability above 0.999. A retrieved template counts only if the text
-around the place holds at least four fifths of its shingles.
+around the place holds at least four fifths of its shingles. Where several match
+one place, the one with the largest share counts, and of equal ones the longest.
 
 Templates are few and short, so they travel with the task; documents are
 scanned once, without a shuffle. Words are lower-cased alphanumeric runs.
@@ -52,6 +53,16 @@ def _sliding_minima(values: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(out[: len(values) - length + 1], out[length - span :])
 
 
+def _best(found: list[tuple[int, int, int, str, float]]) -> list[tuple[int, int, int, str, float]]:
+    """The notices without those that overlap one with a larger share of its template."""
+    kept: dict[int, list[tuple[int, int, int, str, float]]] = defaultdict(list)
+    for notice in sorted(found, key=lambda n: (-n[4], n[1] - n[2], n)):
+        row, start, stop = notice[:3]
+        if all(stop <= other[1] or other[2] <= start for other in kept[row]):
+            kept[row].append(notice)
+    return sorted(notice for notices in kept.values() for notice in notices)
+
+
 class Templates:
     """Template shingles, and their window minima by shingle and window length."""
 
@@ -99,7 +110,7 @@ class Templates:
                         places[template].add(at - offset)
             for template, starts in places.items():
                 found += self._verified(words, shingles, inside, template, sorted(starts))
-        return sorted(found)
+        return _best(found)
 
     def _verified(self, words, shingles, inside, template: int, starts: list[int]) -> Iterator[tuple[int, int, int, str, float]]:
         """Each stretch near the retrieved places that holds enough of the template."""

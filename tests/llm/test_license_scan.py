@@ -35,3 +35,10 @@ def test_notices_at_text_ends_do_not_join(spark):
     docs = spark.createDataFrame([(1, "x All rights"), (2, "reserved. y"), (3, "All rights reserved")], "doc_id int, text string").coalesce(1)
     assert {r.doc_id: len(r.notices) for r in scan_licenses(docs).collect()} == {1: 0, 2: 0, 3: 1}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_one_place_has_one_license(spark):
+    docs = spark.createDataFrame([(i, f"start {text} end") for i, (_, text) in enumerate(TEMPLATES)], "doc_id int, text string")
+    got = {r.doc_id: {n.license for n in r.notices} for r in scan_licenses(docs).collect()}
+    assert got == {i: {name} for i, (name, _) in enumerate(TEMPLATES)}
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"} <= {name for name, _ in TEMPLATES}
