@@ -72,12 +72,12 @@ def _fitting(person: DataFrame, practice: DataFrame, policy: Policy) -> DataFram
 
 def filter_cohort(person: DataFrame, practice: DataFrame, policy: Policy, practice_id: str, slot: int) -> DataFrame:
     """Persons of one listed practice who fit one slot, with or without activity."""
-    cohort = next(c for c in policy.cohorts if c.slot == slot)
-    dob = strict_yyyymmdd(policy.birth_date)
-    sexn = F.upper(code_norm(policy.sex))
+    slots = F.expr(slots_sql(policy, "_dob", "_sx"))
     return (
         listed_persons(person, practice, policy)
-        .where((code_norm(policy.tenant_key) == F.lit(practice_id.rstrip())) & cohort_condition(cohort, dob, sexn))
+        .where(code_norm(policy.tenant_key) == F.lit(practice_id.rstrip()))
+        .withColumns({"_dob": strict_yyyymmdd(policy.birth_date), "_sx": F.upper(code_norm(policy.sex))})
+        .where(F.array_contains(slots, slot))
         .select(policy.root_key, policy.tenant_key, policy.birth_date, policy.sex)
     )
 
