@@ -24,10 +24,11 @@ by digest; a table without rows has no root and returns no rows.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carveout.sources.scratch import Scratch
@@ -49,6 +50,17 @@ def leaf_digest(values: list[Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
+def digested(table: DataFrame, part: str, key: str, fields: Sequence[str], now: Mapping[str, str] | None = None) -> DataFrame:
+    """Rows of a table as :func:`manifest` takes them, each with a digest of its ``fields``.
+
+    ``now`` names, for fields that may have changed since, the columns that hold
+    their present values; ``found`` is the digest with those.
+    """
+    now = now or {}
+    leaf, found = (leaf_digest([table[c] for c in columns]) for columns in (fields, [now.get(c, c) for c in fields]))
+    return table.select(table[part].cast("string").alias("part"), table[key].alias("key"), leaf.alias("leaf"), found.alias("found"))
+
+
 class _Block:
     """A block of nodes raised by some levels; parents keep their state before each child."""
 
@@ -209,17 +221,3 @@ def manifest(rows: DataFrame, scratch: Scratch) -> DataFrame:
     schema = f"key {kind}, leaf string, subroot string, root string, proof_sha256 string, folded_root string"
     found = _grouped(leaves).cogroup(above.groupBy(*_GROUP, "pos")).applyInArrow(_proofs, schema)
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
-
-
-FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
-
-
-def manifest_report(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's proof by language, tried on a copy in which one row in seven has a wrong length."""
-    docs = spark.read.parquet(f"{location}/documents.parquet")
-    wrong = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
-    length = F.when(wrong, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
-    leaf = leaf_digest([F.col(c) for c in FIELDS])
-    changed = leaf_digest([length if c == "n_chars" else F.col(c) for c in FIELDS])
-    rows = docs.select(F.col("lang").alias("part"), F.col("doc_id").alias("key"), leaf.alias("leaf"), F.when(wrong, changed).otherwise(leaf).alias("found"))
-    return manifest(rows, Scratch(spark)).withColumnRenamed("key", "doc_id")

@@ -64,10 +64,16 @@ def corpus():
 SCHEMA = "doc_id long, source string, lang string, n_chars long, text string"
 
 
-def test_proofs_equal_those_of_one_plain_tree(spark, tmp_path):
+def proofs(spark, docs):
+    """Proofs of all documents; some lengths are falsified for the test."""
+    now = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    rows = merkle.digested(docs.withColumn("now", now), "lang", "doc_id", ["doc_id", "source", "lang", "n_chars", "text"], {"n_chars": "now"})
+    return [tuple(r) for r in merkle.manifest(rows, Scratch(spark)).collect()]
+
+
+def test_proofs_equal_those_of_one_plain_tree(spark):
     rows = corpus()
-    spark.createDataFrame(rows, SCHEMA).select("text", "n_chars", "lang", "doc_id", "source").write.parquet(str(tmp_path / "documents.parquet"))
-    got = [tuple(r) for r in merkle.manifest_report(spark, str(tmp_path)).collect()]
+    got = proofs(spark, spark.createDataFrame(rows, SCHEMA).select("text", "n_chars", "lang", "doc_id", "source"))
     assert sorted(got, key=str) == sorted(brute(rows), key=str)
 
 
@@ -86,10 +92,8 @@ def test_a_part_of_several_blocks(spark):
     assert all(r.verified == (r.key % 7 != 0) for r in got)
 
 
-def test_no_rows_and_clashing_columns(spark, tmp_path):
+def test_no_rows_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "s", "en", 3, "abc", "x", 9)], SCHEMA + ", root string, pos int")
-    docs.write.parquet(str(tmp_path / "one" / "documents.parquet"))
-    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
-    (row,) = merkle.manifest_report(spark, str(tmp_path / "one")).collect()
-    assert row.leaf == row.subroot == row.root and row.proof_sha256 == H() and row.verified
-    assert merkle.manifest_report(spark, str(tmp_path / "none")).collect() == []
+    ((_, leaf, subroot, root, proof, _, verified),) = proofs(spark, docs)
+    assert leaf == subroot == root and proof == H() and verified
+    assert proofs(spark, docs.limit(0)) == []
