@@ -23,7 +23,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,7 +60,9 @@ BLOCKS = APART | ARTICLES | HEADINGS | frozenset(
     """address blockquote body caption center dd details div dl dt fieldset figcaption figure header hgroup hr html
     legend li ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+# Elements whose content is no markup.
+RAW = frozenset("script style title textarea iframe noscript".split())
 
 # What pages call, in classes, ids and roles, the parts that are no article, and those that are.
 OTHER_PARTS = frozenset("""
@@ -71,6 +73,9 @@ subscribe subscription toolbar topbar widget
 """.split())
 ARTICLE_PARTS = frozenset("article articlebody content entry main post story".split())
 
+_MARK = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>""")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORDS = re.compile(r"\w+")
 _COMMENTS = re.compile(r"(\d+ )?(reader |user )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(?\d+\)?)?:?", re.IGNORECASE)
@@ -95,19 +100,45 @@ class _Open:
     inside: int
 
 
-class _Page(HTMLParser):
+class _Page:
     """Cuts a page into blocks and notes what part of the page each lies in."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [_Open("", False, 0)]
         self.unseen, self.links = "", 0
         self.texts: list[str] = []
         self.linked = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.unseen and tag != "body":
+    def read(self, html: str) -> None:
+        """Reads markup once from the left; what never ends hides the rest, as in a browser."""
+        at = 0
+        while mark := _MARK.search(html, at):
+            self._text(html[at : mark.start()])
+            if mark[0] == "<!--":
+                at = html.find("-->", mark.start() + 2) + 3
+            elif mark[0] in ("<!", "<?"):
+                at = html.find(">", mark.end()) + 1
+            else:
+                tag = _TAG.match(html, mark.start())
+                if not tag:
+                    return
+                at, name = tag.end(), tag[2].lower()
+                if tag[1]:
+                    self._end(name)
+                else:
+                    self._start(name, tag[3])
+                    if name in RAW:
+                        end = re.compile(f"</{name}(?![^\\s/>])", re.IGNORECASE).search(html, at)
+                        if not end:
+                            return
+                        at = end.start()
+            if at <= mark.start():
+                return
+        self._text(html[at:])
+
+    def _start(self, tag: str, attrs: str) -> None:
+        if self.unseen and not (self.unseen == "head" and tag in BLOCKS):
             return
         if tag in UNSEEN:
             self.unseen = tag
@@ -118,21 +149,16 @@ class _Page(HTMLParser):
         elif tag in BLOCKS:
             self.unseen = ""
             self.end_block()
-            if tag not in VOID:
-                self.open.append(self._part(tag, dict(attrs)))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        # Outside of drawings a slash does not close an element.
-        if tag not in UNSEEN:
-            self.handle_starttag(tag, attrs)
+            if tag != "hr":
+                self.open.append(self._part(tag, {a[1].lower(): a[2] or a[3] or a[4] or "" for a in _ATTRIBUTE.finditer(attrs)}))
 
-    def _part(self, tag: str, attrs: dict[str, str | None]) -> _Open:
+    def _part(self, tag: str, attrs: dict[str, str]) -> _Open:
         while tag in ("p", "li", "td", "th", "tr", "dd", "dt") and self.open[-1].tag in ("p", tag):
             self.open.pop()
         around = self.open[-1]
-        named = " ".join(attrs.get(a) or "" for a in ("class", "id", "role"))
+        named = " ".join(attrs.get(a, "") for a in ("class", "id", "role"))
         names = {n.lower() for n in _NAMES.findall(named)}
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
+        hidden = "hidden" in attrs or "display:none" in attrs.get("style", "").replace(" ", "")
         if tag in ARTICLES or tag in ("html", "body"):
             # These may mention their parts by name; single comments can be articles.
             other = "comment" in named.split()
@@ -143,7 +169,7 @@ class _Page(HTMLParser):
         inside = 2 if tag in ARTICLES else 1 if tag in ("div", "section", "td") and names & ARTICLE_PARTS else 0
         return _Open(tag, around.apart or apart, max(around.inside, inside))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self.unseen:
             self.unseen = "" if tag == self.unseen else self.unseen
         elif tag == "a":
@@ -154,8 +180,9 @@ class _Page(HTMLParser):
             if at:
                 del self.open[at:]
 
-    def handle_data(self, data: str) -> None:
-        if not self.unseen:
+    def _text(self, data: str) -> None:
+        if data and not self.unseen:
+            data = unescape(data)
             self.texts.append(data)
             self.linked += self.links * len(data)
 
@@ -173,10 +200,7 @@ class _Page(HTMLParser):
 def page_blocks(html: str) -> list[Block]:
     """The blocks of a page in its order."""
     page = _Page()
-    # A comment that never ends hides the rest of the page.
-    unended = html.find("<!--", html.rfind("-->") + 1)
-    page.feed(html if unended < 0 else html[:unended])
-    page.close()
+    page.read(html)
     page.end_block()
     return page.blocks
 
