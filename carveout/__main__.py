@@ -6,7 +6,8 @@
     spark-submit -m carveout validate --source SRC [--target DST]
 
 Every command takes ``--policy FILE`` with a policy as JSON; the default is
-the clinic preset.
+the clinic preset. ``--free-text`` also masks the representatives' values inside
+the preset's notes, messages and event texts.
 
 (or ``python -m carveout ...`` with PySpark installed). Intermediate results
 go under ``spark.checkpoint.dir``, which must be set for the session.
@@ -41,6 +42,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--policy", help="policy as JSON (see policy_to_json); default: the clinic preset")
         if name in ("strip", "mask"):
             p.add_argument("--target", required=True, help="separate folder for the output")
+            p.add_argument("--free-text", action="store_true", help="also mask notes, messages and event texts")
         if name == "validate":
             p.add_argument("--target", help="intended output folder, checked for overlap")
         if name == "strip":
@@ -50,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"carveout-{args.command}").getOrCreate()
-    policy = policy_from_json(fs.read_text(spark, args.policy)) if args.policy else clinic_policy()
+    policy = policy_from_json(fs.read_text(spark, args.policy)) if args.policy else clinic_policy(getattr(args, "free_text", False))
     if args.command == "validate":
         validate_inputs(spark, args.source, policy, args.target).show(truncate=False)
         return

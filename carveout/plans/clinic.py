@@ -26,6 +26,7 @@ from carveout.policy import (
     Policy,
     PurgeRule,
     SeedRow,
+    TextRule,
 )
 
 D = dt.date
@@ -134,6 +135,13 @@ CLINIC_MASKS = (
     ),
 )
 
+# Free text that names the patient it belongs to.
+CLINIC_TEXTS = (
+    TextRule("chart_notes", "note_text", "pt_id"),
+    TextRule("sig_events", "description"),
+    TextRule("intrf_queue", "payload"),
+)
+
 KEEP_SET_TABLE = "persons_to_keep"
 
 # Tables the person pass never cuts, besides the keep set itself.
@@ -271,8 +279,8 @@ CLINIC_BACKUP_RULE = BackupRule(
 )
 
 
-def clinic_policy() -> Policy:
-    """The clinic preset as a policy."""
+def clinic_policy(free_text: bool = False) -> Policy:
+    """The clinic preset as a policy; ``free_text`` also masks notes, messages and event texts."""
     return Policy(
         root_table="person",
         root_key="person_id",
@@ -298,4 +306,5 @@ def clinic_policy() -> Policy:
         cleared_columns=(("person", "image_id"),),
         generated_columns=("row_timestamp",),
         backup_rule=CLINIC_BACKUP_RULE,
+        texts=CLINIC_TEXTS if free_text else (),
     )

@@ -10,11 +10,14 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carveout.operators import masking as mk
+from carveout.operators.free_text import mask_text
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.plans.mask_run import mask_database as run_mask_database
+from carveout.plans.mask_run import text_values
 from carveout.policy import MaskRule, Policy
 from carveout.sources.schemas import CLINIC_TABLES
 from carveout.sources.scratch import Scratch
@@ -55,6 +58,22 @@ def mask_person(spark: SparkSession, location: str) -> DataFrame:
     return _mask_extract_table(spark, location, "person")
 
 
+def mask_free_text(spark: SparkSession, location: str) -> DataFrame:
+    """Notes, event texts and messages without the real values of representatives.
+
+    One row per row of the three tables, with the table's name and its own key.
+    """
+    rows = {"chart_notes": "note_id", "sig_events": "event_id", "intrf_queue": "queue_id"}
+    policy, scratch = clinic_policy(free_text=True), Scratch(spark)
+    db = open_extract(spark, location, (*SELECTION_TABLES, *rows))
+    known = text_values(db, policy, mk.identities(run_selection(db, policy, scratch).reps), scratch)
+    parts = [
+        mask_text(db[rule.table], known, rule).select(F.lit(rule.table).alias("table_name"), F.col(rows[rule.table]).cast("string").alias("row_key"), F.col(rule.column).alias("text"))
+        for rule in policy.texts
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mask_appointments(spark: SparkSession, location: str) -> DataFrame:
     """Appointments with representatives' names, address and phones replaced."""
     return _mask_extract_table(spark, location, "appointments")

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from carveout.operators import masking as mk
 from carveout.functions.frames import literal_frame
+from carveout.operators import masking as mk
+from carveout.operators.free_text import known_values, mask_text
 from carveout.plans.extract import Selection, run_selection
 from carveout.policy import Policy
 from carveout.sources.database import Database, refuse_overlap, run_concurrently, table_sizes
@@ -55,8 +56,14 @@ def require_mask_targets(db: Database, policy: Policy) -> None:
         raise KeyError(f"mask targets {missing} are not in the extract; restrict the policy to leave them out")
 
 
-def mask_tables(db: Database, policy: Policy, selection: Selection) -> MaskedDatabase:
-    """Mask every mask target and flag the root table.
+def text_values(db: Database, policy: Policy, ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """Representatives' original values and their replacements, written once for every text column."""
+    rule = next(m for m in policy.masks if m.table.lower() == policy.root_table.lower())
+    return scratch.materialize(known_values(db[policy.root_table], ids, rule), "text_values")
+
+
+def mask_tables(db: Database, policy: Policy, selection: Selection, scratch: Scratch) -> MaskedDatabase:
+    """Mask every mask target, then the free text that the policy names, and flag the root table.
 
     Tables keep marker columns (:data:`masking.MATCHED`,
     :data:`masking.FLAGGED`) so that a writer can count them in passing.
@@ -74,6 +81,13 @@ def mask_tables(db: Database, policy: Policy, selection: Selection) -> MaskedDat
     if policy.root_table in db and not any(t.lower() == policy.root_table.lower() for t in out):
         flagged = mk.flag_with_marker(db[policy.root_table], selection.keep, policy)
         out[db.stored_name(policy.root_table)] = flagged.withColumn(mk.MATCHED, F.lit(False))
+    texts = [rule for rule in policy.texts if rule.table in db]
+    known = text_values(db, policy, ids, scratch) if texts else None
+    for rule in texts:
+        name = db.stored_name(rule.table)
+        before = out.get(name, db[name].withColumns({mk.MATCHED: F.lit(False), mk.FLAGGED: F.lit(False)}))
+        changed = mask_text(before.withColumnRenamed(mk.MATCHED, "_before"), known, rule)
+        out[name] = changed.withColumn(mk.MATCHED, F.col(mk.MATCHED) | F.col("_before")).drop("_before")
     return MaskedDatabase(out, selection, ids)
 
 
@@ -113,7 +127,7 @@ def mask_database(db: Database, policy: Policy, target: str, scratch: Scratch |
     require_mask_targets(db, policy)
     scratch = scratch or Scratch(spark)
     selection = run_selection(db, policy, scratch)
-    masked = mask_tables(db, policy, selection)
+    masked = mask_tables(db, policy, selection, scratch)
     rows_in = {name: r["n"] for name, r in db_counts(db, list(masked.tables)).items()}
 
     def write(name: str, df: DataFrame):

@@ -174,7 +174,7 @@ def plan_strip(db: Database, policy: Policy, as_of: dt.datetime, scratch: Scratc
     names = [n for n in db if n.lower() != policy.catalog_table.lower() and n not in omitted]
 
     selection = run_selection(db, policy, scratch)
-    masked = mask_tables(db, policy, selection)
+    masked = mask_tables(db, policy, selection, scratch)
     state = {n: masked.table(n) if n in masked.tables else db[n] for n in names}
 
     emptied = {t.lower() for t in policy.emptied_tables}

@@ -67,6 +67,15 @@ class MaskRule:
     key: str = "person_id"
 
 
+@dataclass(frozen=True)
+class TextRule:
+    """Replace the owner's identifying values inside a free-text column."""
+
+    table: str
+    column: str
+    key: str = "person_id"
+
+
 @dataclass(frozen=True)
 class KeyRule:
     """One subsetting pass: child columns that must reference a parent key.
@@ -151,6 +160,7 @@ class Policy:
     catalog_table: str = "catalog_columns"
     # First name in the root table, carried into the keep set for pinned records.
     given_name: str = "first_name"
+    texts: tuple[TextRule, ...] = ()
 
     def mask_targets(self) -> tuple[str, ...]:
         return tuple(m.table for m in self.masks)
@@ -166,6 +176,7 @@ class Policy:
 _NESTED = {
     "cohorts": Cohort,
     "masks": MaskRule,
+    "texts": TextRule,
     "key_rules": KeyRule,
     "purges": PurgeRule,
     "seeds": SeedRow,
