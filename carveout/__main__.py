@@ -2,6 +2,7 @@
 
     spark-submit -m carveout strip    --source SRC --target DST [--as-of 2024-01-01T10:00:00]
     spark-submit -m carveout mask     --source SRC --target DST
+    spark-submit -m carveout everyone --source SRC --target DST
     spark-submit -m carveout estimate --source SRC [--fraction 0.1]
     spark-submit -m carveout validate --source SRC [--target DST]
 
@@ -9,6 +10,9 @@ Every command takes ``--policy FILE`` with a policy as JSON; the default is
 the clinic preset. ``--free-text`` also masks the representatives' values inside
 the preset's notes, messages and event texts.
 
+``everyone`` writes persons, appointments and claims under invented identities;
+the secret key comes from the environment variable CARVEOUT_SECRET.
+
 (or ``python -m carveout ...`` with PySpark installed). Intermediate results
 go under ``spark.checkpoint.dir``, which must be set for the session.
 """
@@ -17,6 +21,7 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +30,7 @@ from carveout.operators import subset as sb
 from carveout.plans.clinic import clinic_policy
 from carveout.policy import policy_from_json
 from carveout.plans.extract import open_extract, run_selection
+from carveout.plans.mask_everyone import mask_everyone
 from carveout.plans.mask_run import mask_database
 from carveout.plans.strip_run import strip_database, subset_table_tests, validate_inputs
 from carveout.sources import fs
@@ -35,13 +41,14 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run one command."""
     parser = argparse.ArgumentParser(prog="carveout", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("strip", "mask", "estimate", "validate"):
+    for name in ("strip", "mask", "everyone", "estimate", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--source", required=True, help="folder of Parquet tables, one per name")
         p.add_argument("--tables", help="comma-separated tables to read; default: all in the folder")
         p.add_argument("--policy", help="policy as JSON (see policy_to_json); default: the clinic preset")
-        if name in ("strip", "mask"):
+        if name in ("strip", "mask", "everyone"):
             p.add_argument("--target", required=True, help="separate folder for the output")
+        if name in ("strip", "mask"):
             p.add_argument("--free-text", action="store_true", help="also mask notes, messages and event texts")
         if name == "validate":
             p.add_argument("--target", help="intended output folder, checked for overlap")
@@ -56,6 +63,9 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "validate":
         validate_inputs(spark, args.source, policy, args.target).show(truncate=False)
         return
+    if args.command == "everyone":
+        mask_everyone(open_extract(spark, args.source, ("person", "appointments", "claims")), args.target, os.environ["CARVEOUT_SECRET"])
+        return
     tables = args.tables.split(",") if args.tables else None
     db = open_extract(spark, args.source, tables)
     if tables:  # the caller leaves the other tables out on purpose
