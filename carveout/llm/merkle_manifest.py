@@ -28,9 +28,10 @@ from collections.abc import Mapping, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carveout.functions.numbering import numbered
 from carveout.sources.scratch import Scratch
 
 FAN_OUT = 2
@@ -154,23 +155,6 @@ def _proofs(table: pa.Table, above: pa.Table) -> pa.Table:
     })
 
 
-def _numbered(nodes: DataFrame, scratch: Scratch, name: str) -> DataFrame:
-    """``nodes`` with their position ``pos`` by key in their part, and the part's ``total``.
-
-    Rows are dealt to tasks by ranges of part and key and numbered there; each
-    range starts where the ones before it end. The numbered rows are written, as
-    another run could draw the ranges differently.
-    """
-    order = [*_GROUP, "key", "node"]
-    dealt = nodes.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
-    dealt = scratch.materialize(dealt, name).withColumn("range", F.shiftright("at", 33))
-    part = Window.partitionBy(*_GROUP)
-    ranges = dealt.groupBy(*_GROUP, "range").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    before = F.sum("n").over(part.orderBy("range")) - F.col("n") - F.col("first")
-    ranges = ranges.select(*_GROUP, "range", before.alias("shift"), F.sum("n").over(part).alias("total"))
-    return dealt.join(ranges, [*_GROUP, "range"]).withColumn("pos", F.col("at") + F.col("shift")).drop("at", "range", "shift")
-
-
 def _grouped(tier: DataFrame):
     return tier.groupBy(*_GROUP, F.floor(F.col("pos") / _BLOCK).cast("bigint").alias("block"))
 
@@ -204,10 +188,10 @@ def manifest(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """
     nodes = rows.select(F.col("part").isNotNull().alias("known"), F.coalesce("part", F.lit("")).alias("part"), "key", F.col("leaf").alias("node"), "found")
     # Digests are written first: dealing rows by ranges reads its input twice.
-    leaves = _numbered(scratch.materialize(nodes, "leaves"), scratch, "dealt")
+    leaves = numbered(scratch.materialize(nodes, "leaves"), ("key", "node"), scratch, "dealt", within=_GROUP)
     lower = _tiers(leaves, scratch, "tier")
     subroots = lower[-1].select(F.lit(True).alias("known"), F.lit("").alias("part"), F.struct("known", "part").alias("key"), "node")
-    upper = _tiers(_numbered(subroots, scratch, "subroots"), scratch, "upper")
+    upper = _tiers(numbered(subroots, ("key", "node"), scratch, "subroots", within=_GROUP), scratch, "upper")
 
     none = F.array().cast("array<string>")
     top = upper[-1].select(*_GROUP, "pos", none.alias("lefts"), none.alias("rights"), F.lit("").alias("subroot"), F.col("node").alias("root"))
