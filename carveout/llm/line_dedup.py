@@ -8,16 +8,14 @@ one segment unchanged, shifted by no more than the difference in length. So
 2. every distinct line is indexed by its segments, and probes that index with
    its own substrings of the lengths and at the positions where a segment of a
    line up to ``edits`` shorter can stand;
-3. the lines that meet are verified by edit distance, within a band as wide as
-   the threshold;
-4. where more than ``CROWD`` lines share a segment, comparing them all would grow
-   with the square of their number. For one edit they are grouped instead by
-   what is left of them without one character: lines that are equal but for the
-   same character, or equal once it is gone, meet there and need no pairs;
-5. lines of at least ``LEAST_WORDS`` words also repeat each other if one word is
+3. the lines that meet are verified. One edit is verified without pairs: lines
+   are grouped by what is left and right of each character, so a thousand lines
+   that share a segment cost no more than a thousand others, and a line of any
+   length takes time in proportion to it. More edits are verified in pairs by edit
+   distance, within a band as wide as the threshold;
+4. lines of at least ``LEAST_WORDS`` words also repeat each other if one word is
    changed, added or missing, however long it is. The same segments, cut in words,
-   find the lines in question; all of them are grouped by what is left without one
-   word, so lines made from one template cost no pairs either.
+   find the lines in question, and the same grouping, by words, verifies them.
 
 A line goes if an earlier line (smaller document id, or earlier in the same
 document) is equal, within the edits or, where asked for, within a word. Lines shorter than ``SHORTEST``
@@ -34,7 +32,9 @@ they are. All columns are kept, whatever their names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carveout.sources.scratch import Scratch
@@ -48,10 +48,6 @@ SHORTEST = 20
 LEAST_WORDS = 10
 """Words from which a line may differ from its repeat by a whole word."""
 
-CROWD = 30
-"""Most lines that are compared in pairs because they share a segment."""
-
-
 def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last segments take the remainder."""
     parts = edits + 1
@@ -66,15 +62,12 @@ def _hashed(line: Column, start: Column, size: Column, i: int, length: Column) -
     return F.xxhash64(F.substring(line, start + 1, size), F.lit(i), length)
 
 
-def _index_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    return [_hashed(line, *_segment(i, length, edits), i, length) for i in range(edits + 1)]
-
-
-def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """Keys under which a line finds those that are no longer than itself.
+def _character_keys(line: Column, length: Column, edits: int) -> list[tuple[Column, bool]]:
+    """Keys of a line's own segments, and those under which it finds lines no longer than itself.
 
-    Segment ``i`` can have moved by at most ``i`` edits on its left and by the
-    edits that its right side leaves, given the difference in length.
+    Segment ``i`` of another line can have moved by at most ``i`` edits on its left
+    and by the edits that its right side leaves, given the difference in length.
+    Own keys are marked; they find the other lines that have them, too.
     """
     keys = []
     for less in range(edits + 1):
@@ -84,46 +77,41 @@ def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
             for shift in range(max(-i, less - (edits - i)), min(i, less + (edits - i)) + 1):
                 at = start + shift
                 fits = (at >= 0) & (at + size <= length)
-                keys.append(F.when(fits, _hashed(line, at, size, i, other)))
-    return keys
-
+                keys.append((F.when(fits, _hashed(line, at, size, i, other)), not less and not shift))
+    return [(key.bitwiseAND(F.lit(-2)), own) for key, own in keys]
 
-def _word_keys(line: Column) -> tuple[Column, Column]:
-    """Keys of a line's two halves in words, and those under which it finds lines as long or a word shorter."""
 
-    def keys(words: Column) -> Column:
-        count = F.size(words)
-        half = lambda i, other, shift: F.xxhash64(F.slice(words, (at := _segment(i, other, 1))[0] + 1 + shift, at[1]), F.lit(i), other)
-        own = F.array(half(0, count, 0), half(1, count, 0))
-        return F.when(count >= LEAST_WORDS, F.struct(own.alias("own"), F.array(half(0, count - 1, 0), half(1, count - 1, 1)).alias("shorter")))
-
-    found = F.transform(F.array(F.split(line, " ")), keys)[0]
-    none = F.array().cast("array<bigint>")
-    return F.coalesce(found["own"], none), F.coalesce(found["shorter"], none)
+def _word_keys(line: Column, count: Column) -> list[tuple[Column, bool]]:
+    """As above for the halves of a line in words, for lines as long or a word shorter."""
+    keys = []
+    for other, own in ((count, True), (count - 1, False)):
+        first = F.floor(other / 2).cast("int")
+        for i, words in enumerate((first, first - other)):
+            part = F.call_function("substring_index", line, F.lit(" "), words)
+            keys.append((F.when(count >= LEAST_WORDS, F.xxhash64(part, F.lit(i), other).bitwiseOR(F.lit(1))), own))
+    return keys
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """``hash``, ``id``, ``number`` and ``line`` of every line that is more than spaces."""
+    """``hash`` (128 bits), ``id``, ``number``, ``line`` and ``size`` of every line that is more than spaces."""
     split = texts.select("id", F.posexplode(F.split("text", "\n", -1)).alias("number", "line")).where("trim(line) != ''")
-    return split.select(F.xxhash64("line").alias("hash"), "id", "number", "line", F.length("line").alias("size"))
+    return split.select(F.unhex(F.md5("line")).alias("hash"), "id", "number", "line", F.length("line").alias("size"))
 
 
-def _close(lines: DataFrame, edits: int, words: bool) -> DataFrame:
+def _close(lines: DataFrame, scratch: Scratch, edits: int, words: bool) -> DataFrame:
     """``key``, ``hash`` and ``indexed`` of the distinct lines that share a segment with another.
 
-    Keys of segments in words are odd, those of segments in characters even.
+    Keys of segments in words are odd, those of segments in characters even. The
+    keys that two lines have are found first, and written, as they are few; the
+    lines' keys are then computed again, which costs less than storing them all.
     """
     line, size = F.col("line"), F.col("size")
-    own, sought = _index_keys(line, size, edits), F.array_compact(F.array(*_probe_keys(line, size, edits)))
-    own, sought = (F.transform(keys, lambda key: key.bitwiseAND(F.lit(-2))) for keys in (F.array(*own), sought))
-    if words:
-        halves, shorter = (F.transform(keys, lambda key: key.bitwiseOR(F.lit(1))) for keys in _word_keys(line))
-        own, sought = F.concat(own, halves), F.concat(sought, halves, shorter)
-    keyed = lines.where(size >= SHORTEST).select("hash", own.alias("own"), F.explode(F.array_distinct(sought)).alias("key"))
-    keyed = keyed.select("hash", "key", F.array_contains("own", F.col("key")).alias("indexed"))
-    # A line finds itself; only keys that a second line has too are worth a join.
-    shared = keyed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low != high").select("key")
-    return keyed.join(shared, "key").distinct()
+    counted = lines.where(size >= SHORTEST).withColumn("words", size - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
+    keys = _character_keys(line, size, edits) + (_word_keys(line, F.col("words")) if words else [])
+    keyed = counted.select("hash", F.stack(F.lit(len(keys)), *[c for key, own in keys for c in (key, F.lit(own))]).alias("key", "indexed")).where("key is not null")
+    line_id = F.xxhash64("hash")
+    shared = keyed.groupBy("key").agg(F.min(line_id).alias("low"), F.max(line_id).alias("high")).where("low != high").select("key")
+    return keyed.join(scratch.materialize(shared, "shared"), "key").distinct()
 
 
 def _pairs(close: DataFrame) -> DataFrame:
@@ -141,34 +129,48 @@ def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame
     return near.select(later.alias("hash"), F.least("line_one.first", "line_two.first")["id"].alias("source"))
 
 
-def _without_character(known: DataFrame) -> DataFrame:
-    """Every line's hash without each of its characters."""
-    at = known.select("hash", "first", "line", F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at"))
-    rest = F.xxhash64(F.concat(F.expr("left(line, at - 1)"), F.expr("substring(line, at + 1)")))
-    return at.select("hash", "first", "at", rest.alias("rest"))
-
-
-def _without_word(known: DataFrame) -> DataFrame:
-    """Every line's hash without each of its words."""
-    words = known.select("hash", "first", F.split("line", " ").alias("words"))
-    at = words.select("*", F.explode(F.sequence(F.lit(1), F.size("words"))).alias("at"))
-    rest = F.xxhash64(F.expr("concat_ws(' ', slice(words, 1, at - 1), slice(words, at + 1, size(words)))"))
-    return at.select("hash", "first", "at", rest.alias("rest"))
+def _gaps(known: DataFrame, separator: str) -> DataFrame:
+    """Every line without each of its parts, and as it is around each place between them.
 
-
-def _later_in_crowds(known: DataFrame, without: DataFrame) -> DataFrame:
+    ``place`` and the hashes ``a`` and ``b`` stand for what is left and right of
+    a gap. Parts count from the start of a line on its left and from the end on its
+    right, so a running combination of their hashes gives all gaps of a line in
+    time that grows with its length. ``lacks`` tells whether a part is left out.
+    """
+    parts = known.select("hash", "first", F.split("line", separator).alias("parts"))
+    parts = parts.select("hash", "first", F.size("parts").alias("n"), F.posexplode("parts").alias("at", "part"))
+    line = Window.partitionBy("hash")
+    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = {}
+    for name in ("a", "b"):
+        left, right = F.xxhash64(F.lit(f"{name} left"), "at", "part"), F.xxhash64(F.lit(f"{name} right"), F.col("n") - F.col("at"), "part")
+        columns |= {f"{name}_left": left, f"{name}_right": right}
+    parts = parts.select("*", *[c.alias(name) for name, c in columns.items()])
+    parts = parts.select("*", *[F.bit_xor(c).over(before).alias(f"{c}_so_far") for c in columns], *[F.bit_xor(c).over(line).alias(f"{c}_all") for c in columns])
+
+    def gap(place: Column, lacks: bool, left: str, right: list[str]) -> Column:
+        sides = [reduce(Column.bitwiseXOR, [F.col(f"{name}_{c}") for c in left.split() + right]).alias(name) for name in ("a", "b")]
+        return F.struct(place.alias("place"), F.lit(lacks).alias("lacks"), *sides)
+
+    at = F.col("at")
+    without = gap(at, True, "left_so_far left", ["right_all", "right_so_far"])
+    between = gap(at, False, "left_so_far left", ["right_all", "right_so_far", "right"])
+    end = F.when(at == F.col("n") - 1, gap(F.col("n"), False, "left_all", []))
+    return parts.select("hash", "first", F.inline(F.array_compact(F.array(without, between, end))))
+
+
+def _later_by_part(known: DataFrame, separator: str, scratch: Scratch, name: str) -> DataFrame:
     """Lines that differ from an earlier one by one part, found without pairs.
 
-    ``without`` has every line's hash without each of its parts. Lines with the
-    same rest at the same position differ in that part only; a line that equals
-    another's rest lacks one part of it.
+    Lines that agree without the part at one place differ in that part only; a
+    line that agrees so with another as it is around that place lacks the part.
     """
-    earliest = without.groupBy("at", "rest").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    changed = without.join(earliest, ["at", "rest"]).where("earliest < first").select("hash", F.col("earliest.id").alias("source"))
-    shorter = known.select(F.col("hash").alias("rest"), F.col("first").alias("short_first"))
-    met = without.join(shorter, "rest")
-    later = F.when(F.col("short_first") < F.col("first"), F.col("hash")).otherwise(F.col("rest"))
-    return changed.unionByName(met.select(later.alias("hash"), F.least("short_first", "first")["id"].alias("source")))
+    gaps = scratch.materialize(_gaps(known, separator), name)
+    gap = ["place", "a", "b"]
+    earliest = gaps.groupBy(*gap).agg(F.min(F.when(F.col("lacks"), F.col("first"))).alias("lacking"), F.min(F.when(~F.col("lacks"), F.col("first"))).alias("whole"), F.count("*").alias("n"))
+    earliest = scratch.materialize(earliest.where("n > 1 and lacking is not null").drop("n"), f"{name}-earliest")
+    source = F.when(F.col("lacks"), F.least("lacking", "whole")).otherwise(F.col("lacking"))
+    return gaps.join(earliest, gap).where(source < F.col("first")).select("hash", source["id"].alias("source"))
 
 
 def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> DataFrame:
@@ -177,24 +179,19 @@ def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> Dat
     lines = _lines(texts)
     place = F.struct("id", "number")
     firsts = scratch.materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
-    close = scratch.materialize(_close(lines, edits, words), "close")
-    worded, close = close.where("key & 1 = 1"), close.where("key & 1 = 0")
-    crowds = close.groupBy("key").agg(F.count_distinct("hash").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.select("key").limit(0)
-    crowds = scratch.materialize(crowds.select("key"), "crowds")
-    pairs = scratch.materialize(_pairs(close.join(crowds, "key", "left_anti")), "pairs")
-    crowded = close.join(crowds, "key", "left_semi").select("hash", F.lit(True).alias("crowded"), F.lit(False).alias("worded"))
-
+    close = scratch.materialize(_close(lines, scratch, edits, words), "close")
     # The texts of the lines that met, fetched from their first places.
-    paired = pairs.select(F.explode(F.array("one", "two")).alias("hash"), F.lit(False).alias("crowded"), F.lit(False).alias("worded"))
-    worded = worded.select("hash", F.lit(False).alias("crowded"), F.lit(True).alias("worded"))
-    sought = paired.unionByName(crowded).unionByName(worded).groupBy("hash").agg(F.max("crowded").alias("crowded"), F.max("worded").alias("worded")).join(firsts, "hash")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded", "worded")).alias("wanted"))
+    by_word = F.col("key").bitwiseAND(F.lit(1)) == 1
+    sought = close.groupBy("hash").agg(F.bool_or(~by_word).alias("spelled"), F.bool_or(by_word).alias("worded")).join(firsts, "hash")
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "spelled", "worded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    known = scratch.materialize(held.select("w.hash", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
-    crowded, worded = known.where("crowded"), known.where("worded")
-    later = _later_of_pairs(pairs, known, edits).unionByName(_later_in_crowds(crowded, scratch.materialize(_without_character(crowded), "rests")))
+    known = scratch.materialize(held.select("w.hash", "w.spelled", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    if edits == 1:
+        later = _later_by_part(known.where("spelled"), "", scratch, "characters")
+    else:
+        later = _later_of_pairs(scratch.materialize(_pairs(close.where(~by_word)), "pairs"), known, edits)
     if words:
-        later = later.unionByName(_later_in_crowds(worded, scratch.materialize(_without_word(worded), "word-rests")))
+        later = later.unionByName(_later_by_part(known.where("worded"), " ", scratch, "words"))
     later = later.groupBy("hash").agg(F.min("source").alias("source"))
 
     changed = firsts.join(later, "hash", "left").where("n > 1 or source is not null").select("hash", "first", "source")

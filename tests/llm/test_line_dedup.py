@@ -56,9 +56,8 @@ def corpus():
     return [*rows, (1, None), (2, ""), (3, "\n\n"), (4, "z" * 20_000), (5, "z" * 20_001), (6, rows[0][1])]
 
 
-@pytest.mark.parametrize("edits,crowd", [(1, dedup.CROWD), (1, 1), (2, dedup.CROWD)])
-def test_kept_lines_equal_all_pairs(spark, monkeypatch, edits, crowd):
-    monkeypatch.setattr(dedup, "CROWD", crowd)
+@pytest.mark.parametrize("edits", [1, 2])
+def test_kept_lines_equal_all_pairs(spark, edits):
     rows = corpus()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, gone string")
     got = dedup.dedup_lines(docs, Scratch(spark), edits)
@@ -105,3 +104,38 @@ def test_lines_that_differ_by_a_word(spark, tmp_path):
     spark.createDataFrame(rows, "doc_id int, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.n_removed for r in dedup.line_report(spark, str(tmp_path)).collect()}
     assert got == {i: int(2 <= i < 100) for i, _ in rows}
+
+
+def test_one_changed_word_against_all_pairs(spark):
+    """Lines of one template in every variant, and pairs by plain comparison."""
+    rng = random.Random(2)
+    base = [[rng.choice("abcdef") * 3 for _ in range(n)] for n in (9, 10, 11, 12) for _ in range(3)]
+    lines = []
+    for _ in range(150):
+        words = list(rng.choice(base))
+        for _ in range(rng.choice([0, 1, 1, 2])):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice([[], [rng.choice("xyz") * 4]])
+        lines.append(" ".join(words))
+    first = {line: i for i, line in reversed(list(enumerate(lines)))}
+
+    def apart(a, b):
+        a, b = sorted((a.split(" "), b.split(" ")), key=len)
+        if len(a) == len(b):
+            return sum(x != y for x, y in zip(a, b)) <= 1
+        return len(b) - len(a) == 1 and any(b[:i] + b[i + 1 :] == a for i in range(len(b)))
+
+    long = lambda line: len(line.split(" ")) >= dedup.LEAST_WORDS
+    near = lambda a, b: distance(a, b) <= 1 or (long(a) and long(b) and apart(a, b))
+    want = {i for i, line in enumerate(lines) if first[line] < i or any(first[other] < i and near(other, line) for other in first if other != line)}
+    texts = spark.createDataFrame(list(enumerate(lines)), "id int, text string")
+    got = dedup.repeated_lines(texts, Scratch(spark), words=True).collect()
+    assert {r.id for r in got} == want
+
+
+def test_very_long_lines_take_linear_time(spark):
+    """Texts on one line each: equal but for a word, but for a character, and unlike."""
+    words = [f"w{i}" for i in range(100_000)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:70_000], "other", *words[70_001:]])), (3, " ".join(words[:-1])), (4, " ".join(reversed(words))), (5, "z" * 300_000), (6, "z" * 299_999)]
+    texts = spark.createDataFrame(rows, "id int, text string")
+    assert {r.id for r in dedup.repeated_lines(texts, Scratch(spark), words=True).collect()} == {2, 3, 6}
