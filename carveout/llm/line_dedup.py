@@ -8,11 +8,10 @@ one segment unchanged, shifted by no more than the difference in length. So
 2. every distinct line is indexed by its segments, and probes that index with
    its own substrings of the lengths and at the positions where a segment of a
    line up to ``edits`` shorter can stand;
-3. the lines that meet are verified. One edit is verified without pairs: lines
-   are grouped by what is left and right of each character, so a thousand lines
-   that share a segment cost no more than a thousand others, and a line of any
-   length takes time in proportion to it. More edits are verified in pairs by edit
-   distance, within a band as wide as the threshold;
+3. the lines that meet are verified in pairs by edit distance, within a band as
+   wide as the threshold; for one edit by their common beginning and end. Where
+   more than ``CROWD`` lines share a segment, one edit is verified without pairs, to
+   the same result: lines are grouped by what is left and right of each character;
 4. lines of at least ``LEAST_WORDS`` words also repeat each other if one word is
    changed, added or missing, however long it is. The same segments, cut in words,
    find the lines in question, and the same grouping, by words, verifies them.
@@ -32,9 +31,7 @@ they are. All columns are kept, whatever their names.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.sources.scratch import Scratch
@@ -48,6 +45,10 @@ SHORTEST = 20
 LEAST_WORDS = 10
 """Words from which a line may differ from its repeat by a whole word."""
 
+CROWD = 30
+"""Most lines that are compared in pairs because they share a segment."""
+
+
 def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last segments take the remainder."""
     parts = edits + 1
@@ -121,42 +122,71 @@ def _pairs(close: DataFrame) -> DataFrame:
     return met.select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct()
 
 
+def _one_edit(one: Column, two: Column) -> Column:
+    """Whether two texts are one edit apart, from the length of their common beginning.
+
+    It is found by halving steps, so even texts of a million characters are
+    compared in a few passes.
+    """
+    least = F.least(F.length(one), F.length(two))
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(least + 1)).cast("int")), lambda i: F.pow(F.lit(2.0), F.ceil(F.log2(least + 1)) - i).cast("int"))
+    longer = lambda at, step: (at + step <= least) & (F.substring(one, at + 1, step) == F.substring(two, at + 1, step))
+    same = F.aggregate(steps, F.lit(0), lambda at, step: F.when(longer(at, step), at + step).otherwise(at))
+    rest = lambda text, other, at: F.substring(text, at + 1 + (F.length(text) >= F.length(other)).cast("int"), F.length(text))
+    return (F.abs(F.length(one) - F.length(two)) <= 1) & F.transform(F.array(same), lambda at: rest(one, two, at) == rest(two, one, at))[0]
+
+
 def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """The later line of every pair within the edits, and the document of the earlier."""
     one, two = (known.select(F.col("hash").alias(n), F.struct("first", "line").alias(f"line_{n}")) for n in ("one", "two"))
-    near = pairs.join(one, "one").join(two, "two").where(F.levenshtein("line_one.line", "line_two.line", edits) >= 0)
+    a, b = F.col("line_one.line"), F.col("line_two.line")
+    near = pairs.join(one, "one").join(two, "two").where(_one_edit(a, b) if edits == 1 else F.levenshtein(a, b, edits) >= 0)
     later = F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one"))
     return near.select(later.alias("hash"), F.least("line_one.first", "line_two.first")["id"].alias("source"))
 
 
+def _all_of(hashes: Column) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
+
+
+def _first_of(hashes: Column) -> Column:
+    """The combined hashes of the first 0, 1, 2 ... elements.
+
+    Summed in blocks of about the square root of their number, so that a line of
+    a hundred thousand words takes seconds. Arrays of one element name a value.
+    """
+    size, step = F.size(hashes), F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(hashes))).cast("int"))
+
+    def by_blocks(v: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor(v["size"] / v["step"]).cast("int"))
+        whole = F.transform(blocks, lambda k: _all_of(F.slice(v["hashes"], k * v["step"] + 1, v["step"])))
+        before = F.transform(F.array(whole), lambda sums: F.transform(blocks, lambda k: _all_of(F.slice(sums, F.lit(1), k))))[0]
+
+        def places(before: Column) -> Column:
+            block = lambda i: F.floor(i / v["step"]).cast("int")
+            return F.transform(F.sequence(F.lit(0), v["size"]), lambda i: before[block(i)].bitwiseXOR(_all_of(F.slice(v["hashes"], block(i) * v["step"] + 1, i % v["step"]))))
+
+        return F.transform(F.array(before), places)[0]
+
+    return F.transform(F.array(F.struct(hashes.alias("hashes"), size.alias("size"), step.alias("step"))), by_blocks)[0]
+
+
 def _gaps(known: DataFrame, separator: str) -> DataFrame:
     """Every line without each of its parts, and as it is around each place between them.
 
     ``place`` and the hashes ``a`` and ``b`` stand for what is left and right of
-    a gap. Parts count from the start of a line on its left and from the end on its
-    right, so a running combination of their hashes gives all gaps of a line in
-    time that grows with its length. ``lacks`` tells whether a part is left out.
+    a gap: parts count from the start of a line on its left and from the end on
+    its right. ``lacks`` tells whether a part is left out.
     """
-    parts = known.select("hash", "first", F.split("line", separator).alias("parts"))
-    parts = parts.select("hash", "first", F.size("parts").alias("n"), F.posexplode("parts").alias("at", "part"))
-    line = Window.partitionBy("hash")
-    before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {}
+    parts = known.select("hash", "first", F.split("line", separator).alias("parts")).withColumn("n", F.size("parts"))
     for name in ("a", "b"):
-        left, right = F.xxhash64(F.lit(f"{name} left"), "at", "part"), F.xxhash64(F.lit(f"{name} right"), F.col("n") - F.col("at"), "part")
-        columns |= {f"{name}_left": left, f"{name}_right": right}
-    parts = parts.select("*", *[c.alias(name) for name, c in columns.items()])
-    parts = parts.select("*", *[F.bit_xor(c).over(before).alias(f"{c}_so_far") for c in columns], *[F.bit_xor(c).over(line).alias(f"{c}_all") for c in columns])
-
-    def gap(place: Column, lacks: bool, left: str, right: list[str]) -> Column:
-        sides = [reduce(Column.bitwiseXOR, [F.col(f"{name}_{c}") for c in left.split() + right]).alias(name) for name in ("a", "b")]
-        return F.struct(place.alias("place"), F.lit(lacks).alias("lacks"), *sides)
-
-    at = F.col("at")
-    without = gap(at, True, "left_so_far left", ["right_all", "right_so_far"])
-    between = gap(at, False, "left_so_far left", ["right_all", "right_so_far", "right"])
-    end = F.when(at == F.col("n") - 1, gap(F.col("n"), False, "left_all", []))
-    return parts.select("hash", "first", F.inline(F.array_compact(F.array(without, between, end))))
+        left = F.transform("parts", lambda part, i: F.xxhash64(F.lit(f"{name} left"), i, part))
+        right = F.transform("parts", lambda part, i: F.xxhash64(F.lit(f"{name} right"), F.col("n") - i, part))
+        parts = parts.withColumn(f"{name}_left", _first_of(left)).withColumn(f"{name}_right", _first_of(right))
+    parts = parts.drop("parts").withColumn("place", F.explode(F.sequence(F.lit(0), "n"))).withColumn("lacks", F.explode(F.array(F.lit(False), F.lit(True)))).where("place < n or not lacks")
+    after = F.col("place") + F.col("lacks").cast("int")
+    side = lambda name: F.get(f"{name}_left", F.col("place")).bitwiseXOR(F.get(f"{name}_right", F.col("n"))).bitwiseXOR(F.get(f"{name}_right", after))
+    return parts.select("hash", "first", "place", "lacks", side("a").alias("a"), side("b").alias("b"))
 
 
 def _later_by_part(known: DataFrame, separator: str, scratch: Scratch, name: str) -> DataFrame:
@@ -180,16 +210,18 @@ def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> Dat
     place = F.struct("id", "number")
     firsts = scratch.materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
     close = scratch.materialize(_close(lines, scratch, edits, words), "close")
-    # The texts of the lines that met, fetched from their first places.
     by_word = F.col("key").bitwiseAND(F.lit(1)) == 1
-    sought = close.groupBy("hash").agg(F.bool_or(~by_word).alias("spelled"), F.bool_or(by_word).alias("worded")).join(firsts, "hash")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "spelled", "worded")).alias("wanted"))
+    crowds = close.where(~by_word).groupBy("key").agg(F.count_distinct("hash").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.limit(0)
+    crowds = scratch.materialize(crowds.select("key"), "crowds")
+    pairs = scratch.materialize(_pairs(close.where(~by_word).join(crowds, "key", "left_anti")), "pairs")
+    crowded = close.join(crowds.withColumn("crowded", F.lit(True)), "key", "left")
+
+    # The texts of the lines that met, fetched from their first places.
+    sought = crowded.groupBy("hash").agg(F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded"), F.bool_or(by_word).alias("worded")).join(firsts, "hash")
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded", "worded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    known = scratch.materialize(held.select("w.hash", "w.spelled", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
-    if edits == 1:
-        later = _later_by_part(known.where("spelled"), "", scratch, "characters")
-    else:
-        later = _later_of_pairs(scratch.materialize(_pairs(close.where(~by_word)), "pairs"), known, edits)
+    known = scratch.materialize(held.select("w.hash", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    later = _later_of_pairs(pairs, known, edits).unionByName(_later_by_part(known.where("crowded"), "", scratch, "characters"))
     if words:
         later = later.unionByName(_later_by_part(known.where("worded"), " ", scratch, "words"))
     later = later.groupBy("hash").agg(F.min("source").alias("source"))
