@@ -100,7 +100,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 
 def _close(lines: DataFrame, scratch: Scratch, edits: int, words: bool) -> DataFrame:
-    """``key``, ``hash`` and ``indexed`` of the distinct lines that share a segment with another.
+    """``key``, ``short`` (64 bits of the hash) and ``indexed`` of the distinct lines that share a segment with another.
 
     Keys of segments in words are odd, those of segments in characters even. The
     keys that two lines have are found first, and written, as they are few; the
@@ -109,17 +109,18 @@ def _close(lines: DataFrame, scratch: Scratch, edits: int, words: bool) -> DataF
     line, size = F.col("line"), F.col("size")
     counted = lines.where(size >= SHORTEST).withColumn("words", size - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1)
     keys = _character_keys(line, size, edits) + (_word_keys(line, F.col("words")) if words else [])
-    keyed = counted.select("hash", F.stack(F.lit(len(keys)), *[c for key, own in keys for c in (key, F.lit(own))]).alias("key", "indexed")).where("key is not null")
-    line_id = F.xxhash64("hash")
-    shared = keyed.groupBy("key").agg(F.min(line_id).alias("low"), F.max(line_id).alias("high")).where("low != high").select("key")
+    # Keys are columns first, as only there Spark computes what they have in common once.
+    columns = counted.select(F.xxhash64("hash").alias("short"), *[key.alias(f"key_{i}") for i, (key, _) in enumerate(keys)])
+    keyed = columns.select("short", F.stack(F.lit(len(keys)), *[c for i, (_, own) in enumerate(keys) for c in (F.col(f"key_{i}"), F.lit(own))]).alias("key", "indexed")).where("key is not null")
+    shared = keyed.groupBy("key").agg(F.min("short").alias("low"), F.max("short").alias("high")).where("low != high").select("key")
     return keyed.join(scratch.materialize(shared, "shared"), "key").distinct()
 
 
 def _pairs(close: DataFrame) -> DataFrame:
-    """Pairs of lines, by hash, where one finds a segment of the other."""
-    other = close.where("indexed").select("key", F.col("hash").alias("other"))
-    met = close.select("key", "hash").join(other, "key").where("hash != other")
-    return met.select(F.least("hash", "other").alias("one"), F.greatest("hash", "other").alias("two")).distinct()
+    """Pairs of lines, by short hash, where one finds a segment of the other."""
+    other = close.where("indexed").select("key", F.col("short").alias("other"))
+    met = close.select("key", "short").join(other, "key").where("short != other")
+    return met.select(F.least("short", "other").alias("one"), F.greatest("short", "other").alias("two")).distinct()
 
 
 def _one_edit(one: Column, two: Column) -> Column:
@@ -138,10 +139,10 @@ def _one_edit(one: Column, two: Column) -> Column:
 
 def _later_of_pairs(pairs: DataFrame, known: DataFrame, edits: int) -> DataFrame:
     """The later line of every pair within the edits, and the document of the earlier."""
-    one, two = (known.select(F.col("hash").alias(n), F.struct("first", "line").alias(f"line_{n}")) for n in ("one", "two"))
+    one, two = (known.select(F.col("short").alias(n), F.struct("hash", "first", "line").alias(f"line_{n}")) for n in ("one", "two"))
     a, b = F.col("line_one.line"), F.col("line_two.line")
     near = pairs.join(one, "one").join(two, "two").where(_one_edit(a, b) if edits == 1 else F.levenshtein(a, b, edits) >= 0)
-    later = F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("two")).otherwise(F.col("one"))
+    later = F.when(F.col("line_one.first") < F.col("line_two.first"), F.col("line_two.hash")).otherwise(F.col("line_one.hash"))
     return near.select(later.alias("hash"), F.least("line_one.first", "line_two.first")["id"].alias("source"))
 
 
@@ -211,16 +212,17 @@ def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> Dat
     firsts = scratch.materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")), "lines")
     close = scratch.materialize(_close(lines, scratch, edits, words), "close")
     by_word = F.col("key").bitwiseAND(F.lit(1)) == 1
-    crowds = close.where(~by_word).groupBy("key").agg(F.count_distinct("hash").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.limit(0)
+    crowds = close.where(~by_word).groupBy("key").agg(F.count_distinct("short").alias("n")).where(F.col("n") > CROWD) if edits == 1 else close.limit(0)
     crowds = scratch.materialize(crowds.select("key"), "crowds")
     pairs = scratch.materialize(_pairs(close.where(~by_word).join(crowds, "key", "left_anti")), "pairs")
     crowded = close.join(crowds.withColumn("crowded", F.lit(True)), "key", "left")
 
     # The texts of the lines that met, fetched from their first places.
-    sought = crowded.groupBy("hash").agg(F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded"), F.bool_or(by_word).alias("worded")).join(firsts, "hash")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "crowded", "worded")).alias("wanted"))
+    sought = crowded.groupBy("short").agg(F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded"), F.bool_or(by_word).alias("worded"))
+    sought = firsts.withColumn("short", F.xxhash64("hash")).join(sought, "short")
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "short", "crowded", "worded")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    known = scratch.materialize(held.select("w.hash", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    known = scratch.materialize(held.select("w.hash", "w.short", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
     later = _later_of_pairs(pairs, known, edits).unionByName(_later_by_part(known.where("crowded"), "", scratch, "characters"))
     if words:
         later = later.unionByName(_later_by_part(known.where("worded"), " ", scratch, "words"))
