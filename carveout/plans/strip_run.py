@@ -418,11 +418,15 @@ def strip_with_outcomes(db: Database, policy: Policy, target: str, as_of: dt.dat
     """A strip run that reports what became of every table, those left out included.
 
     Adds the written rows that carry a representative's fake identity, counted
-    in the target. The report is written last.
+    in the target. The report is written last; a target that has it is complete
+    and only read.
     """
     spark, target = db.spark, target.rstrip("/")
     if db.location is not None:
         refuse_overlap(spark, db.location, target)
+    if fs.exists(spark, f"{target}/{OUTCOMES}"):
+        _check_marker(db, target, as_of, policy)
+        return spark.read.parquet(f"{target}/{OUTCOMES}")
     plan = plan_strip(db, policy, as_of, scratch)
     execute_strip(plan, target, write_report=False)
     done = finished_tables(spark, target)
