@@ -17,7 +17,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from carveout.sources import fs
 
@@ -30,6 +30,9 @@ T = TypeVar("T")
 # commits another table's files.
 CONCURRENT_WRITES = 8
 
+# Footers read at once; each read mostly waits for the store.
+CONCURRENT_FOOTERS = 32
+
 
 def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = CONCURRENT_WRITES) -> dict[str, T]:
     """Run independent Spark actions from a thread pool; results by name.
@@ -84,43 +87,20 @@ def _same_shape(actual: StructType, declared: StructType) -> bool:
     return a == d
 
 
-# A value for each kind of column; all other kinds are numbers.
-_FILLERS = {
-    "string": "''",
-    "binary": "X''",
-    "boolean": "false",
-    "date": "DATE '2000-01-01'",
-    "timestamp": "TIMESTAMP '2000-01-01 00:00:00'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '2000-01-01 00:00:00'",
-}
-
-
-def files_without_columns(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """``file`` and ``absent``: the Parquet files under ``path`` that lack declared columns, and which.
+def file_without_columns(spark: SparkSession, path: str, declared: StructType) -> tuple[str, list[str]] | None:
+    """A Parquet file under ``path`` that lacks declared columns, and which; None when all files have them.
 
-    A column that a file lacks reads as null, or as the column's default where
-    the schema has one. So the first row of each file is read both ways: only an
-    absent column is null one way and filled the other. The files are read in
-    tasks, and only those that differ are returned. Files without rows have
-    nothing to lose and are not listed.
+    Only footers are read, a few kilobytes a file whatever its rows, so files
+    without rows are covered too.
     """
 
-    def filler(f: StructField) -> str:
-        kind = f.dataType.simpleString()
-        return _FILLERS.get(kind, f"CAST(0 AS {kind})")
-
-    filled = StructType([StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": filler(f)}) for f in declared.fields])
-
-    def first_rows(schema: StructType) -> DataFrame:
-        rows = spark.read.schema(schema).parquet(path).where("_metadata.row_index = 0")
-        held = F.array(*[F.col(f"`{name}`").isNotNull() for name in declared.names])
-        return rows.select(F.col("_metadata.file_path").alias("file"), held.alias("held"))
+    def absent(file: str) -> list[str]:
+        held = {name.lower() for name in fs.parquet_columns(spark, file)}
+        return [name for name in declared.names if name.lower() not in held]
 
-    bare = first_rows(declared).withColumnRenamed("held", "bare")
-    both = bare.join(first_rows(filled), "file")
-    names = F.array(*[F.lit(name) for name in declared.names])
-    absent = F.filter(names, lambda _, i: F.get("held", i) & ~F.get("bare", i))
-    return both.select("file", absent.alias("absent")).where("size(absent) > 0")
+    files = fs.data_files(spark, path)
+    with ThreadPoolExecutor(CONCURRENT_FOOTERS) as pool:
+        return next(((file, names) for file, names in zip(files, pool.map(absent, files), strict=True) if names), None)
 
 
 def list_tables(spark: SparkSession, location: str) -> dict[str, str]:
@@ -177,8 +157,9 @@ def scan_database(
                     f"declared {schema.simpleString()}"
                 )
             if schema is not None and every_file and fmt == "parquet":
-                for file, absent in files_without_columns(spark, found[name], schema).take(1):
-                    raise SchemaMismatch(f"file {file} of table {name!r} lacks the declared columns {', '.join(absent)}")
+                lacking = file_without_columns(spark, found[name], schema)
+                if lacking is not None:
+                    raise SchemaMismatch(f"file {lacking[0]} of table {name!r} lacks the declared columns {', '.join(lacking[1])}")
             return df
 
         return run

@@ -43,6 +43,28 @@ def children(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     return [(str(s.getPath().getName()), bool(s.isDirectory()), int(s.getLen())) for s in fs.listStatus(p)]
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """URIs of the files at or under ``path``, without those that Spark takes for hidden."""
+    fs, p = _fs_and_path(spark, path)
+    root = str(fs.makeQualified(p).toString())
+    found, files = fs.listFiles(p, True), []
+    while found.hasNext():
+        files.append(str(found.next().getPath().toString()))
+    return [f for f in files if not any(part.startswith(("_", ".")) for part in f[len(root) :].split("/"))]
+
+
+def parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """Names of the top-level columns in the footer of a Parquet file."""
+    jvm = _jvm(spark)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(file), conf)
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return [str(field.getName()) for field in reader.getFileMetaData().getSchema().getFields()]
+    finally:
+        reader.close()
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Size, file and folder counts and modification time of ``path``.
 

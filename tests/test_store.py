@@ -144,13 +144,14 @@ def test_scan_finds_drift_in_a_later_file(spark, sf001, tmp_path):
             open_extract(spark, str(tmp_path / name), every_file=True)
 
 
-def test_scan_finds_a_file_that_lacks_a_column(spark, sf001, tmp_path):
+@pytest.mark.parametrize("rows", [0, 5])
+def test_scan_finds_a_file_that_lacks_a_column(spark, sf001, tmp_path, rows):
     practice = spark.read.parquet(f"{sf001}/practice.parquet")
     path = str(tmp_path / "practice.parquet")
     practice.write.parquet(path)
     practice.withColumn("practice_name", F.lit(None).cast("string")).write.mode("append").parquet(path)
     assert "practice" in open_extract(spark, str(tmp_path), every_file=True)  # null is not absent
-    practice.drop("create_timestamp").write.mode("append").parquet(path)
+    practice.drop("create_timestamp").limit(rows).write.mode("append").parquet(path)
     with pytest.raises(dbs.SchemaMismatch, match="lacks the declared columns create_timestamp"):
         open_extract(spark, str(tmp_path), every_file=True)
 
