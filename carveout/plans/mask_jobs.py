@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carveout.operators import masking as mk
+from carveout.operators.birth_spans import coarsen_births
 from carveout.operators.free_text import mask_text
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
@@ -130,3 +131,15 @@ def strip_report(spark: SparkSession, location: str) -> DataFrame:
     _, report = _mask_run(spark, location)
     return report
 
+
+
+LEAST_ALIKE = 5
+"""Persons who share each combination of practice, sex and birth span."""
+
+
+def coarsen_birth_dates(spark: SparkSession, location: str, least: int = LEAST_ALIKE) -> DataFrame:
+    """The birth span of every person, read from a written person table that has it in place of the date."""
+    policy = clinic_policy()
+    person = open_extract(spark, location, ("person",))["person"]
+    coarse = coarsen_births(person, least, policy.tenant_key, policy.sex, policy.birth_date)
+    return Scratch(spark).materialize(coarse, "person").select("person_id", "birth_from", "birth_to", "group_size")

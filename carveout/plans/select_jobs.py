@@ -7,8 +7,10 @@ and returns a DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carveout.operators import selection as sel
+from carveout.operators.rare_cases import cover_cases, shown_cases
 from carveout.plans.clinic import clinic_policy
 from carveout.plans.extract import open_extract, run_selection
 from carveout.sources.scratch import Scratch
@@ -113,3 +115,22 @@ def select_by_visit_practice(spark: SparkSession, location: str) -> DataFrame:
     """Representatives chosen among each practice's visitors, as if persons named no practice."""
     db, policy = _inputs(spark, location)
     return sel.select_representatives(db["person"].drop(policy.tenant_key), db["practice"], db["patient_encounter"], policy)
+
+
+# Person key and columns of each table whose values a test copy should show.
+CASES = {
+    "patient_encounter": ("person_id", ("practice_id", "rendering_provider_id", "location_name", "enc_status")),
+    "claims": ("person_id", ("claim_status",)),
+    "transactions": ("person_id", ("tran_type",)),
+    "chart_notes": ("pt_id", ("note_type",)),
+}
+
+
+def select_rare_cases(spark: SparkSession, location: str) -> DataFrame:
+    """Few patients who together show every provider, practice, place, status and type in use."""
+    policy = clinic_policy()
+    db = open_extract(spark, location, ("person", *CASES))
+    person = db[policy.root_table]
+    tests = sel.match_test_records(person, policy).select(policy.root_key)
+    candidates = person.join(tests, policy.root_key, "left_anti").select(F.col(policy.root_key).alias("person_id"))
+    return cover_cases(candidates, shown_cases(db, CASES), Scratch(spark))
