@@ -49,6 +49,10 @@ CROWD = 30
 """Most lines that are compared in pairs because they share a segment."""
 
 
+FIRST_HALF, LAST_HALF = 1, 3
+"""Lowest two bits of keys of a line's halves in words; those of segments in characters are even."""
+
+
 def _segment(i: int, length: Column, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and length of segment ``i`` of a line; the last segments take the remainder."""
     parts = edits + 1
@@ -83,13 +87,16 @@ def _character_keys(line: Column, length: Column, edits: int) -> list[tuple[Colu
 
 
 def _word_keys(line: Column, count: Column) -> list[tuple[Column, bool]]:
-    """As above for the halves of a line in words, for lines as long or a word shorter."""
+    """As above for the halves of a line in words, for lines as long or a word shorter.
+
+    The lowest two bits of a key tell which half it stands for, see ``FIRST_HALF``.
+    """
     keys = []
     for other, own in ((count, True), (count - 1, False)):
         first = F.floor(other / 2).cast("int")
         for i, words in enumerate((first, first - other)):
             part = F.call_function("substring_index", line, F.lit(" "), words)
-            keys.append((F.when(count >= LEAST_WORDS, F.xxhash64(part, F.lit(i), other).bitwiseOR(F.lit(1))), own))
+            keys.append((F.when(count >= LEAST_WORDS, F.xxhash64(part, other).bitwiseAND(F.lit(-4)).bitwiseOR(F.lit((FIRST_HALF, LAST_HALF)[i]))), own))
     return keys
 
 
@@ -178,13 +185,19 @@ def _gaps(known: DataFrame, separator: str) -> DataFrame:
     ``place`` and the hashes ``a`` and ``b`` stand for what is left and right of
     a gap: parts count from the start of a line on its left and from the end on
     its right. ``lacks`` tells whether a part is left out.
+
+    A line differs from one with the same first half only from its middle on, and
+    from one with the same last half only up to there. ``starts`` and ``ends`` tell
+    whether there is such a line; places that cannot matter are left out.
     """
-    parts = known.select("hash", "first", F.split("line", separator).alias("parts")).withColumn("n", F.size("parts"))
+    parts = known.select("hash", "first", "starts", "ends", F.split("line", separator).alias("parts")).withColumn("n", F.size("parts"))
+    lowest = F.when(F.col("ends"), 0).otherwise(F.floor((F.col("n") - 1) / 2).cast("int"))
+    highest = F.when(F.col("starts"), F.col("n")).otherwise(F.floor(F.col("n") / 2).cast("int"))
     for name in ("a", "b"):
         left = F.transform("parts", lambda part, i: F.xxhash64(F.lit(f"{name} left"), i, part))
         right = F.transform("parts", lambda part, i: F.xxhash64(F.lit(f"{name} right"), F.col("n") - i, part))
         parts = parts.withColumn(f"{name}_left", _first_of(left)).withColumn(f"{name}_right", _first_of(right))
-    parts = parts.drop("parts").withColumn("place", F.explode(F.sequence(F.lit(0), "n"))).withColumn("lacks", F.explode(F.array(F.lit(False), F.lit(True)))).where("place < n or not lacks")
+    parts = parts.drop("parts").withColumn("place", F.explode(F.sequence(lowest, highest))).withColumn("lacks", F.explode(F.array(F.lit(False), F.lit(True)))).where("place < n or not lacks")
     after = F.col("place") + F.col("lacks").cast("int")
     side = lambda name: F.get(f"{name}_left", F.col("place")).bitwiseXOR(F.get(f"{name}_right", F.col("n"))).bitwiseXOR(F.get(f"{name}_right", after))
     return parts.select("hash", "first", "place", "lacks", side("a").alias("a"), side("b").alias("b"))
@@ -196,10 +209,13 @@ def _later_by_part(known: DataFrame, separator: str, scratch: Scratch, name: str
     Lines that agree without the part at one place differ in that part only; a
     line that agrees so with another as it is around that place lacks the part.
     """
-    gaps = scratch.materialize(_gaps(known, separator), name)
     gap = ["place", "a", "b"]
-    earliest = gaps.groupBy(*gap).agg(F.min(F.when(F.col("lacks"), F.col("first"))).alias("lacking"), F.min(F.when(~F.col("lacks"), F.col("first"))).alias("whole"), F.count("*").alias("n"))
-    earliest = scratch.materialize(earliest.where("n > 1 and lacking is not null").drop("n"), f"{name}-earliest")
+    gaps = scratch.materialize(_gaps(known, separator).withColumn("short", F.xxhash64(*gap)), name)
+    # Hardly any gap occurs twice. Those that may are found by a short hash, and only they are grouped in full.
+    twice = gaps.groupBy("short").agg(F.count("*").alias("n"), F.count_if("lacks").alias("lacking")).where("n > 1 and lacking > 0").select("short")
+    gaps = scratch.materialize(gaps.join(scratch.materialize(twice, f"{name}-twice"), "short"), f"{name}-shared")
+    earliest = gaps.groupBy(*gap).agg(F.min(F.when(F.col("lacks"), F.col("first"))).alias("lacking"), F.min(F.when(~F.col("lacks"), F.col("first"))).alias("whole"))
+    earliest = scratch.materialize(earliest.where("lacking is not null"), f"{name}-earliest")
     source = F.when(F.col("lacks"), F.least("lacking", "whole")).otherwise(F.col("lacking"))
     return gaps.join(earliest, gap).where(source < F.col("first")).select("hash", source["id"].alias("source"))
 
@@ -218,14 +234,16 @@ def _repeats(texts: DataFrame, scratch: Scratch, edits: int, words: bool) -> Dat
     crowded = close.join(crowds.withColumn("crowded", F.lit(True)), "key", "left")
 
     # The texts of the lines that met, fetched from their first places.
-    sought = crowded.groupBy("short").agg(F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded"), F.bool_or(by_word).alias("worded"))
+    half = F.col("key").bitwiseAND(F.lit(3))
+    halves = [F.bool_or(half == bits).alias(name) for name, bits in (("starts", FIRST_HALF), ("ends", LAST_HALF))]
+    sought = crowded.groupBy("short").agg(F.coalesce(F.bool_or("crowded"), F.lit(False)).alias("crowded"), *halves)
     sought = firsts.withColumn("short", F.xxhash64("hash")).join(sought, "short")
-    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "short", "crowded", "worded")).alias("wanted"))
+    listed = sought.groupBy("first.id").agg(F.collect_list(F.struct(F.col("first.number").alias("number"), "hash", "short", "crowded", "starts", "ends")).alias("wanted"))
     held = texts.join(listed, "id").select(F.split("text", "\n", -1).alias("lines"), "id", F.explode("wanted").alias("w"))
-    known = scratch.materialize(held.select("w.hash", "w.short", "w.crowded", "w.worded", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
-    later = _later_of_pairs(pairs, known, edits).unionByName(_later_by_part(known.where("crowded"), "", scratch, "characters"))
+    known = scratch.materialize(held.select("w.hash", "w.short", "w.crowded", "w.starts", "w.ends", F.struct("id", "w.number").alias("first"), F.expr("lines[w.number]").alias("line")), "known")
+    later = _later_of_pairs(pairs, known, edits).unionByName(_later_by_part(known.where("crowded").withColumns({"starts": F.lit(True), "ends": F.lit(True)}), "", scratch, "characters"))
     if words:
-        later = later.unionByName(_later_by_part(known.where("worded"), " ", scratch, "words"))
+        later = later.unionByName(_later_by_part(known.where("starts or ends"), " ", scratch, "words"))
     later = later.groupBy("hash").agg(F.min("source").alias("source"))
 
     changed = firsts.join(later, "hash", "left").where("n > 1 or source is not null").select("hash", "first", "source")
