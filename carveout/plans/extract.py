@@ -18,8 +18,8 @@ from carveout.sources.scratch import Scratch
 def open_extract(spark: SparkSession, location: str, tables: Iterable[str] | None = None, every_file: bool = False) -> Database:
     """Every table in the folder, or those named; declared ones are checked against their schema.
 
-    ``every_file`` checks all files instead of one per table, on the executors,
-    and so finds columns that only some files add, retype or lack.
+    ``every_file`` checks the footers of all files instead of one per table, and
+    so finds columns that only some files add, retype or lack.
     """
     return scan_database(spark, location, tables, {t: declared_schema(t) for t in CLINIC_TABLES}, every_file=every_file)
 
