@@ -8,9 +8,9 @@ high recall therefore propose further spans, which may overlap. Boosted trees
 score them from their format and context, and a threshold for each kind,
 calibrated on candidates known to be wrong, selects those to add.
 
-The trees are trained on a bounded sample of the corpus's own candidates: those
-that pass the checks, and a damaged twin of each (a changed check digit, lost
-digits, a lost host). They are applied as SQL expressions, so a document never
+The trees and thresholds are learnt from all of the corpus's own candidates that
+pass the checks, and a damaged twin of each (a changed check digit, lost digits,
+a lost host). They are applied as SQL expressions, so a document never
 leaves its task and no Python runs on the executors.
 
 All patterns are linear in the text: what a repeated class matches is never
@@ -28,7 +28,7 @@ from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carveout.sources.scratch import Scratch
@@ -55,9 +55,6 @@ GENERATORS = (
 
 CUES = r"(?i)\b(?:phone|tel|fax|call|mobile|card|visa|pay|mail|contact|reach|write)\b"
 
-TRAINING_DOCUMENTS = 50_000
-"""Expected bound on the documents whose candidates the trees are trained on."""
-
 FEWEST_CANDIDATES = 20
 FEATURES = ("is_card", "is_phone", "is_email", "n_digits", "luhn", "n_separators", "has_plus", "n_hosts", "glued", "cued")
 CONTEXT = 24
@@ -129,21 +126,24 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
 
 def _training_rows(texts: DataFrame) -> DataFrame:
-    """Features and labels of sampled candidates that pass their check, and of a damaged twin of each."""
-    rows = None
-    found = _candidates(texts)
-    for i, (kind, _) in enumerate(GENERATORS):
-        good = found.select(F.explode(f"proposed_{i}").alias("span")).where(_passes(kind, F.col("span")["value"]))
-        value = F.col("span")["value"]
-        damaged = {
-            "card": F.concat(F.expr("left(span.value, length(span.value) - 1)"), ((F.right(value, F.lit(1)).cast("int") + 1) % 10).cast("string")),
-            "phone": F.expr("left(span.value, length(span.value) - 5)"),
-            "email": F.regexp_replace(value, "dot.*", ""),
-        }[kind]
-        both = good.select(F.explode(F.array(F.struct(F.lit(1.0).alias("label"), "span"), F.struct(F.lit(0.0).alias("label"), F.col("span").withField("value", damaged).alias("span")))).alias("row"))
-        part = both.select(F.lit(kind).alias("kind"), F.col("row.label").alias("label"), *[c.alias(n) for n, c in _features(kind, F.col("row.span")).items()])
-        rows = part if rows is None else rows.unionByName(part)
-    return rows
+    """Features and labels of all candidates that pass their check, and of a damaged twin of each, with their number.
+
+    Features take few values, so equal examples are counted before they move.
+    """
+    damage = {
+        "card": lambda v: F.concat(F.left(v, F.length(v) - 1), ((F.right(v, F.lit(1)).cast("int") + 1) % 10).cast("string")),
+        "phone": lambda v: F.left(v, F.length(v) - 5),
+        "email": lambda v: F.regexp_replace(v, "dot.*", ""),
+    }
+
+    def examples(kind: str, spans: Column) -> Column:
+        example = lambda label, s: F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), *[c.alias(n) for n, c in _features(kind, s).items()])
+        both = lambda s: F.array(example(1.0, s), example(0.0, s.withField("value", damage[kind](s["value"]))))
+        return F.flatten(F.transform(_passing(kind, spans), both))
+
+    every = F.concat(*[examples(kind, F.col(f"proposed_{i}")) for i, (kind, _) in enumerate(GENERATORS)])
+    rows = _candidates(texts).select(F.explode(every).alias("row")).select("row.*")
+    return rows.groupBy("kind", "label", *FEATURES).agg(F.count(F.lit(1)).alias("examples"))
 
 
 def _tree(node) -> tuple | float:
@@ -168,16 +168,16 @@ def _margin(trees: list[tuple[float, tuple | float]], features: Column) -> Colum
 
 def train(texts: DataFrame, scratch: Scratch) -> tuple[list, dict[str, float]] | None:
     """Weighted trees and each kind's threshold, or None without enough candidates."""
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, texts.count()))
-    sampled = texts.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = scratch.materialize(_training_rows(sampled), "candidates").coalesce(4)
-    if rows.count() < FEWEST_CANDIDATES:
+    rows = scratch.materialize(_training_rows(texts), "candidates").coalesce(4)
+    if (rows.agg(F.sum("examples")).first()[0] or 0) < FEWEST_CANDIDATES:
         return None
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    model = GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.5, seed=1).fit(assembled)
+    model = GBTClassifier(maxIter=5, maxDepth=3, stepSize=0.5, seed=1, weightCol="examples").fit(assembled)
     trees = [(float(w), _tree(tree._call_java("rootNode"))) for w, tree in zip(model.treeWeights, model.trees)]
-    wrong = rows.where("label = 0").select("kind", _margin(trees, F.struct(*FEATURES)).alias("margin"))
-    limits = wrong.groupBy("kind").agg(F.percentile_approx("margin", 0.995).alias("limit")).collect()
+    wrong = rows.where("label = 0").select("kind", "examples", _margin(trees, F.struct(*FEATURES)).alias("margin"))
+    of_kind = Window.partitionBy("kind")
+    ranked = wrong.select("kind", "margin", F.sum("examples").over(of_kind.orderBy("margin")).alias("up_to"), F.sum("examples").over(of_kind).alias("total"))
+    limits = ranked.where(F.col("up_to") >= 0.995 * F.col("total")).groupBy("kind").agg(F.min("margin").alias("limit")).collect()
     return trees, {r.kind: max(0.0, r.limit) for r in limits}
 
 

@@ -71,5 +71,15 @@ def test_trees_add_numbers_that_stand_together(spark):
     assert got[101] == [("phone", 4, after)] and got[102] == []
 
 
+def test_trees_learn_from_candidates_in_every_document(spark):
+    rng = random.Random(8)
+    texts = {i * 25_000: f"call +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} or pay with {card(rng)}, thanks" for i in range(7)}
+    texts[199_999] = f"see +1 (212) 555-0123 {card(rng)} here"
+    rare = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    docs = spark.range(200_000).withColumnRenamed("id", "doc_id").join(rare, "doc_id", "left")
+    got = find_personal_data(docs, Scratch(spark)).where("doc_id = 199999").first()
+    assert not got.base and [s.kind for s in got.spans] == ["phone", "card"]
+
+
 def test_no_rows(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string"), Scratch(spark)).count() == 0
