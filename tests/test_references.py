@@ -52,6 +52,15 @@ def test_residual_identity_matches_whole_values_only(spark):
     assert got == [("notes", "text", "first_name", 1, 1), ("notes", "text", "last_name", 3, 2)]
 
 
+def test_residual_identity_splits_original_values_among_tasks(spark):
+    person = spark.createDataFrame([("A", "Smith", "Ann", "123", None, None, None, None, None)], PERSON)
+    notes = spark.createDataFrame([("a", "Ann Smith")], "pt_id string, text string")
+    plan = residual_identity({"notes": notes}, person, clinic_policy())._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+    # Hits are dealt anew after the join, so one person's rows may be split.
+    assert plan[: plan.index("ShuffledHashJoin")].count("Exchange") == 2
+
+
 def test_candidates_come_from_the_practice_they_visit(spark):
     person = spark.createDataFrame([("A", "19700101", "M"), ("B", "19700101", "M")], "person_id string, date_of_birth string, sex string")
     practice = spark.createDataFrame([("1",), ("2",), ("3",)], "practice_id string")
